@@ -57,3 +57,25 @@ def top_n(df: DataFrame, order: list[Column], n: int, name: str = "rank_no") ->
     """
     best = df.orderBy(*order).limit(n)
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def global_running_sum(df: DataFrame, order: list[Column], value: str, name: str,
+                       checkpoint: bool = True) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over this row and every row before it in ``order``.
+
+    Same layout as ``global_row_number``: range partitions are summed in
+    place, and each partition adds the totals of the partitions before it.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ranged.withColumn("_rid", F.monotonically_increasing_id())
+    if checkpoint and df.sparkSession.sparkContext.getCheckpointDir():
+        tagged = tagged.checkpoint(eager=True)
+    tagged = tagged.withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
+    sums = tagged.groupBy("_part").agg(F.sum(value).alias("_psum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.withColumn("_offset", F.sum("_psum").over(before)).select("_part", "_offset")
+    within = Window.partitionBy("_part").orderBy("_rid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = tagged.join(F.broadcast(offsets), "_part")
+    running = F.sum(value).over(within)
+    return summed.withColumn(name, F.when(F.col("_offset").isNull(), running)
+                             .otherwise(F.col("_offset") + running)).drop("_rid", "_part", "_offset")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import sales
+from shopledger.operators import growth, lookups, ranking, sales
 from shopledger.plans import reports, views
 from shopledger.plans.views import Views
 from shopledger.sources.tables import RetailTables
@@ -173,3 +173,129 @@ def approx_order_value_quantiles(spark, root) -> DataFrame:
 
 def restock_exposure(spark, root) -> DataFrame:
     return sales.restock_exposure(_t(spark, root))
+
+
+# Join analyses and lookups
+def recent_orders(spark, root) -> DataFrame:
+    return lookups.recent_orders(_t(spark, root))
+
+
+def customers_without_orders(spark, root) -> DataFrame:
+    return lookups.customers_without_orders(_t(spark, root))
+
+
+def order_lines_with_payment(spark, root) -> DataFrame:
+    return lookups.order_lines_with_payment(_t(spark, root))
+
+
+def products_never_sold(spark, root) -> DataFrame:
+    return lookups.products_never_sold(_t(spark, root))
+
+
+def uncollected_orders(spark, root) -> DataFrame:
+    return lookups.uncollected_orders(_t(spark, root))
+
+
+def booked_vs_cash(spark, root) -> DataFrame:
+    return lookups.booked_vs_cash(_t(spark, root))
+
+
+def product_pairs(spark, root) -> DataFrame:
+    return lookups.product_pairs(_t(spark, root))
+
+
+def category_month_grid(spark, root) -> DataFrame:
+    return lookups.category_month_grid(spark, _t(spark, root))
+
+
+def order_detail(spark, root) -> DataFrame:
+    return lookups.order_detail(_t(spark, root))
+
+
+def product_margins(spark, root) -> DataFrame:
+    return lookups.product_margins(_t(spark, root))
+
+
+def revenue_in_range(spark, root) -> DataFrame:
+    return lookups.revenue_in_range(_t(spark, root))
+
+
+def customer_order_history(spark, root) -> DataFrame:
+    return lookups.customer_order_history(_t(spark, root))
+
+
+def customer_order_totals(spark, root) -> DataFrame:
+    return lookups.customer_order_totals(_t(spark, root))
+
+
+def orders_in_year(spark, root) -> DataFrame:
+    return lookups.orders_in_year(_t(spark, root))
+
+
+def product_buyers(spark, root) -> DataFrame:
+    return lookups.product_buyers(_t(spark, root))
+
+
+def orders_by_status_or_date(spark, root) -> DataFrame:
+    return lookups.orders_by_status_or_date(_t(spark, root))
+
+
+def customer_lifetime_value(spark, root) -> DataFrame:
+    return lookups.customer_lifetime_value(_t(spark, root))
+
+
+def revenue_between(spark, root) -> DataFrame:
+    return lookups.revenue_between(_t(spark, root))
+
+
+# Growth, ranking, retention and segmentation
+def monthly_growth(spark, root) -> DataFrame:
+    return growth.monthly_growth(_t(spark, root))
+
+
+def yoy_growth(spark, root) -> DataFrame:
+    return growth.yoy_growth(_t(spark, root))
+
+
+def repeat_purchase_gaps(spark, root) -> DataFrame:
+    return growth.repeat_purchase_gaps(_t(spark, root))
+
+
+def first_vs_repeat(spark, root) -> DataFrame:
+    return growth.first_vs_repeat(_t(spark, root))
+
+
+def new_vs_returning(spark, root) -> DataFrame:
+    return growth.new_vs_returning(_t(spark, root))
+
+
+def cohort_retention(spark, root) -> DataFrame:
+    return growth.cohort_retention(_t(spark, root))
+
+
+def biggest_order_per_customer(spark, root) -> DataFrame:
+    return growth.biggest_order_per_customer(_t(spark, root))
+
+
+def outsized_orders(spark, root) -> DataFrame:
+    return growth.outsized_orders(_t(spark, root))
+
+
+def customer_ranking(spark, root) -> DataFrame:
+    return ranking.customer_ranking(_t(spark, root))
+
+
+def top_products_per_category(spark, root) -> DataFrame:
+    return ranking.top_products_per_category(_t(spark, root))
+
+
+def pareto(spark, root) -> DataFrame:
+    return ranking.pareto(_t(spark, root))
+
+
+def rfm_scores(spark, root) -> DataFrame:
+    return ranking.rfm_scores(_t(spark, root))
+
+
+def rfm_segments(spark, root) -> DataFrame:
+    return ranking.rfm_segments(_t(spark, root))

@@ -10,10 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import growth, lookups, ranking, sales
-from shopledger.plans import reports, views
+from shopledger.operators import changes, growth, history, lookups, placement, quality, ranking, sales
+from shopledger.plans import load, pipeline, reports, views
 from shopledger.plans.views import Views
+from shopledger.session import new_run_dir
+from shopledger.sources import sinks
 from shopledger.sources.tables import RetailTables
+from shopledger.streaming import jobs as streams
+from shopledger.streaming.store import KeyedStore, read_feed
 
 
 def _views(spark: SparkSession, root: str) -> Views:
@@ -299,3 +303,208 @@ def rfm_scores(spark, root) -> DataFrame:
 
 def rfm_segments(spark, root) -> DataFrame:
     return ranking.rfm_segments(_t(spark, root))
+
+
+# Data quality
+def check_not_null(spark, root) -> DataFrame:
+    return quality.check_not_null(_t(spark, root))
+
+
+def check_unique(spark, root) -> DataFrame:
+    return quality.check_unique(_t(spark, root))
+
+
+def check_foreign_keys(spark, root) -> DataFrame:
+    return quality.check_foreign_keys(_t(spark, root))
+
+
+def check_rules(spark, root) -> DataFrame:
+    return quality.check_rules(_t(spark, root))
+
+
+def check_lengths(spark, root) -> DataFrame:
+    return quality.check_lengths(_t(spark, root))
+
+
+def orphan_order_items(spark, root) -> DataFrame:
+    return quality.orphan_order_items(_t(spark, root))
+
+
+def orphan_payments(spark, root) -> DataFrame:
+    return quality.orphan_payments(_t(spark, root))
+
+
+def header_vs_lines(spark, root) -> DataFrame:
+    return quality.header_vs_lines(_t(spark, root))
+
+
+def orders_without_lines(spark, root) -> DataFrame:
+    return quality.orders_without_lines(_t(spark, root))
+
+
+def email_collisions(spark, root) -> DataFrame:
+    return quality.email_collisions(_t(spark, root))
+
+
+def revenue_consistency_checks(spark, root) -> DataFrame:
+    return quality.revenue_consistency_checks(_t(spark, root))
+
+
+# Change jobs (each returns the changed table; the catalogue files are not touched)
+def refresh_order_totals(spark, root) -> DataFrame:
+    return changes.refresh_order_totals(_t(spark, root))
+
+
+def record_payments(spark, root) -> DataFrame:
+    return changes.record_payments(_t(spark, root))
+
+
+def set_order_status(spark, root) -> DataFrame:
+    return changes.set_order_status(_t(spark, root))
+
+
+def consume_stock(spark, root) -> DataFrame:
+    return changes.consume_stock(_t(spark, root))
+
+
+def reprice_unsold(spark, root) -> DataFrame:
+    return changes.reprice_unsold(_t(spark, root))
+
+
+def restock(spark, root) -> DataFrame:
+    return changes.restock(_t(spark, root))
+
+
+def _write_all(frames: dict, out: str) -> None:
+    for name, df in frames.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+
+
+def delete_orders(spark, root) -> DataFrame:
+    """Remove the default orders and customers; write the four tables; count rows per table."""
+    t = _t(spark, root)
+    out = new_run_dir(spark, "delete_orders")
+    after = changes.delete_orders(t)
+    _write_all(after, out)
+    before = {"payments": t.payments_raw, "order_items": t.items_raw, "order_headers": t.orders,
+              "customers": t.customers}
+    rows = []
+    for name in ["customers", "order_headers", "order_items", "payments"]:
+        b = before[name].count()
+        a = spark.read.parquet(f"{out}/{name}").count()
+        rows.append((name, b, b - a, a))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
+
+
+def order_status_audit(spark, root) -> DataFrame:
+    """Apply logged statuses; write the orders and the extended log; return the audit rows."""
+    out = new_run_dir(spark, "order_status_audit")
+    res = history.order_status_audit(_t(spark, root))
+    res["audit"].write.mode("overwrite").parquet(f"{out}/audit")
+    res["order_headers"].write.mode("overwrite").parquet(f"{out}/order_headers")
+    res["order_status_history"].write.mode("overwrite").parquet(f"{out}/order_status_history")
+    return spark.read.parquet(f"{out}/audit")
+
+
+def order_status_timeline(spark, root) -> DataFrame:
+    return history.order_status_timeline(_t(spark, root))
+
+
+def price_history_scd2(spark, root) -> DataFrame:
+    """Build the price history; write versions and repriced products; return the versions."""
+    out = new_run_dir(spark, "price_history_scd2")
+    res = history.price_history_scd2(_t(spark, root))
+    res["versions"].write.mode("overwrite").parquet(f"{out}/dim_product_scd2")
+    res["products"].write.mode("overwrite").parquet(f"{out}/products")
+    return spark.read.parquet(f"{out}/dim_product_scd2")
+
+
+def place_orders(spark, root) -> DataFrame:
+    """Settle every order request; write new orders, lines, payments, stock and rejects."""
+    out = new_run_dir(spark, "place_orders")
+    res = placement.place_orders(_t(spark, root))
+    _write_all(res, out)
+    return spark.read.parquet(f"{out}/outcome")
+
+
+# Sinks and pipelines
+def materialize_monthly_revenue(spark, root) -> DataFrame:
+    path = new_run_dir(spark, "monthly_revenue")
+    return sinks.materialize_monthly_revenue(spark, _t(spark, root).orders, path)
+
+
+def partition_orders_by_year(spark, root) -> DataFrame:
+    return sinks.partition_orders_by_year(spark, _t(spark, root).orders, new_run_dir(spark, "orders_by_year"))
+
+
+def cluster_tables(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    tables = {"order_headers": t.orders, "order_items": t.items_raw, "payments": t.payments_raw,
+              "customers": t.customers, "products": t.products}
+    return sinks.cluster_tables(spark, tables, new_run_dir(spark, "clustered"))
+
+
+def load_raw_tables(spark, root) -> DataFrame:
+    return load.load_raw_tables(spark, root, new_run_dir(spark, "clean"))
+
+
+def report_pack_export(spark, root) -> DataFrame:
+    """Load and clean the raw tables, then write the report pack from the clean tables."""
+    out = new_run_dir(spark, "report_pack")
+    load.load_raw_tables(spark, root, f"{out}/clean")
+    from shopledger.sources.tables import FrameTables
+    t = FrameTables(spark, load.clean_frames(spark, f"{out}/clean"))
+    return pipeline.report_pack_export(spark, t, f"{out}/reports")
+
+
+def daily_close(spark, root) -> DataFrame:
+    return pipeline.daily_close(spark, root, new_run_dir(spark, "daily_close"))
+
+
+# Streaming jobs: the whole table read as a stream, run until it is processed
+def payments_stream_ingest(spark, root) -> DataFrame:
+    out = new_run_dir(spark, "payments_ingest")
+    q = streams.payments_ingest_stream(spark, read_feed(spark, root, "payments", "payments.parquet"), out,
+                                       f"{out}/_checkpoint")
+    q.awaitTermination()
+    return streams.read_ingested_payments(spark, out)
+
+
+def payments_stream_daily_cash(spark, root) -> DataFrame:
+    out = new_run_dir(spark, "daily_cash")
+    store = KeyedStore(spark, f"{out}/table", "payment_date", streams.DAILY_CASH)
+    store.initialize()
+    q = streams.daily_cash_stream(spark, read_feed(spark, root, "payments", "payments.parquet"), store,
+                                  f"{out}/_checkpoint")
+    q.awaitTermination()
+    return streams.read_daily_cash(store)
+
+
+def status_stream_current(spark, root) -> DataFrame:
+    out = new_run_dir(spark, "status_current")
+    store = KeyedStore(spark, f"{out}/table", "order_id", streams.CURRENT_STATUS)
+    store.initialize()
+    feed = read_feed(spark, root, "order_status_history", "order_status_history.parquet")
+    q = streams.status_current_stream(spark, feed, store, f"{out}/_checkpoint")
+    q.awaitTermination()
+    return store.read()
+
+
+def order_totals_stream_refresh(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    out = new_run_dir(spark, "order_totals")
+    store = KeyedStore(spark, f"{out}/table", "order_id", streams.ORDER_TOTALS)
+    store.initialize(t.orders)
+    q = streams.order_totals_stream(spark, read_feed(spark, root, "order_items", "order_items.parquet"), store,
+                                    f"{out}/_checkpoint")
+    q.awaitTermination()
+    return store.read()
+
+
+def place_orders_stream(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    out = new_run_dir(spark, "place_orders_stream")
+    feed = read_feed(spark, root, "order_requests", "order_requests.parquet", max_files_per_trigger=1)
+    q = streams.place_orders_stream(spark, t, feed, f"{out}/batches", f"{out}/_checkpoint")
+    q.awaitTermination()
+    return streams.read_stream_outcomes(spark, f"{out}/batches")

@@ -15,7 +15,7 @@ can reject anything, so only their lines take part in the rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions import money as M
@@ -97,13 +97,19 @@ def static_checks(requests: DataFrame, customers: DataFrame, products: DataFrame
     return r.select("request_id", reason.alias("reason"))
 
 
-def _running_before(lines: DataFrame, value: str, name: str) -> DataFrame:
-    """Add ``name`` = sum of ``value`` over earlier requests' lines of the same product.
+#: Contested lines up to this many rows are summed with a per-product window;
+#: beyond it the range-partitioned running sum spreads a popular product.
+WINDOW_LIMIT = 2_000_000
 
-    A running sum over (product, request) in one global order, minus the
-    running sum where the product's lines begin, so a popular product is
-    spread over range partitions instead of one window task.
-    """
+
+def _running_before(lines: DataFrame, value: str, name: str, small: bool) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over earlier requests' lines of the same product."""
+    if small:
+        w = (Window.partitionBy("product_id").orderBy("request_id")
+             .rowsBetween(Window.unboundedPreceding, -1))
+        return lines.withColumn(name, F.coalesce(F.sum(value).over(w), F.lit(0)))
+    # A running sum over (product, request) in one global order, minus the sum
+    # where the product's lines begin: a popular product spans range partitions.
     run = global_running_sum(lines, [F.col("product_id").asc(), F.col("request_id").asc()], value, "_g")
     run = run.withColumn("_before_row", F.col("_g") - F.col(value))
     base = run.groupBy("product_id").agg(F.min("_before_row").alias("_base"))
@@ -111,38 +117,37 @@ def _running_before(lines: DataFrame, value: str, name: str) -> DataFrame:
         .drop("_g", "_before_row", "_base")
 
 
-def settle_stock(spark: SparkSession, lines: DataFrame, stock: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def _freeze(spark: SparkSession, df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else df.cache()
+
+
+def settle_stock(spark: SparkSession, lines: DataFrame, stock: DataFrame) -> DataFrame:
     """Decide requests whose lines compete for stock; returns (request_id, accepted).
 
-    ``lines`` holds (request_id, product_id, quantity) of stock-checkable
-    requests; ``stock`` holds (product_id, stock).
+    ``lines`` holds (request_id, product_id, quantity) of requests that
+    passed every other check; ``stock`` holds (product_id, stock).
     """
+    lines = _freeze(spark, lines.join(stock, "product_id"))
+    small = lines.count() <= WINDOW_LIMIT
     state = lines.select("request_id").distinct().withColumn("_state", F.lit("U"))
     decided = spark.createDataFrame([], "request_id bigint, accepted boolean")
-    rounds = 0
     while True:
-        live = lines.join(state, "request_id").join(stock, "product_id")
-        if live.isEmpty():
-            break
+        live = lines.join(state, "request_id")
         live = live.withColumn("_acc_qty", F.when(F.col("_state") == "A", F.col("quantity")).otherwise(F.lit(0)))
-        live = _running_before(live, "quantity", "_before_all")
-        live = _running_before(live, "_acc_qty", "_before_acc")
+        live = _running_before(live, "quantity", "_before_all", small)
+        live = _running_before(live, "_acc_qty", "_before_acc", small)
         verdict = (live.groupBy("request_id", "_state")
                    .agg(F.min(F.col("quantity") + F.col("_before_all") <= F.col("stock")).alias("_fits_all"),
                         F.max(F.col("quantity") + F.col("_before_acc") > F.col("stock")).alias("_fails_acc")))
-        verdict = verdict.withColumn("_next", F.when(F.col("_state") == "A", "A")
-                                     .when(F.col("_fits_all"), "A")
-                                     .when(F.col("_fails_acc"), "R").otherwise("U"))
-        verdict = verdict.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else verdict.cache()
-        rejected = verdict.where(F.col("_next") == "R").select("request_id", F.lit(False).alias("accepted"))
-        decided = decided.unionByName(rejected)
+        verdict = _freeze(spark, verdict.withColumn(
+            "_next", F.when(F.col("_state") == "A", "A").when(F.col("_fits_all"), "A")
+            .when(F.col("_fails_acc"), "R").otherwise("U")))
+        decided = decided.unionByName(
+            verdict.where(F.col("_next") == "R").select("request_id", F.lit(False).alias("accepted")))
         # Rejected requests leave the competition; accepted ones keep claiming their stock.
         state = verdict.where(F.col("_next") != "R").select("request_id", F.col("_next").alias("_state"))
-        rounds += 1
         if state.where(F.col("_state") == "U").isEmpty():
             break
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"stock settlement did not finish in {max_rounds} rounds")
     accepted = state.where(F.col("_state") == "A").select("request_id", F.lit(True).alias("accepted"))
     return decided.unionByName(accepted)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopledger.functions import money as M
 from shopledger.functions.dates import days_between, month_start
 from shopledger.functions.ordering import top_n
+from shopledger.functions.sqltext import ITEMS, NET, PAYS, money_mean, pct, ratio, rnd
 from shopledger.sources.tables import RetailTables
 
 COMPLETED = "COMPLETED"
@@ -268,3 +269,134 @@ def restock_exposure(t: RetailTables, as_of=None, days: int = 90, weeks: int = 1
     kept = p.where((F.col("units") > 0) & (F.col("stock").cast("bigint") * weeks < F.col("units") * 4))
     weekly = M.rounded_ratio(M.gross_amount("units", "price"), F.lit(weeks), 2, type_=M.SUM_MONEY)
     return kept.select("product_id", "product_name", "stock", "units", weekly.alias("weekly_revenue_at_risk"))
+
+
+# Reference SQL (DuckDB) restating each analysis over the raw tables, for tests.
+
+_DONE_LINES = f"""{ITEMS} i JOIN order_headers o ON o.order_id = i.order_id AND o.status = 'COMPLETED'
+    JOIN products p ON p.product_id = i.product_id"""
+
+HEADLINE_KPIS_SQL = f"""
+SELECT count(*) AS total_orders, count(*) FILTER (WHERE status = 'COMPLETED') AS completed_orders,
+       count(DISTINCT customer_id) AS buying_customers,
+       CAST(sum(total_amount) FILTER (WHERE status = 'COMPLETED') AS DECIMAL(22,2)) AS revenue,
+       {money_mean("sum(total_amount) FILTER (WHERE status = 'COMPLETED')",
+                   "count(*) FILTER (WHERE status = 'COMPLETED')")} AS avg_order_value,
+       min(total_amount) FILTER (WHERE status = 'COMPLETED') AS smallest_order,
+       max(total_amount) FILTER (WHERE status = 'COMPLETED') AS largest_order,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM order_headers"""
+
+REVENUE_BY_MONTH_SQL = f"""
+SELECT CAST(year(order_date) AS INT) AS year, CAST(month(order_date) AS INT) AS month, count(*) AS orders,
+       count(DISTINCT customer_id) AS customers, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue,
+       {money_mean("sum(total_amount)", "count(*)")} AS avg_order_value
+FROM order_headers WHERE status = 'COMPLETED' GROUP BY 1, 2"""
+
+CATEGORY_PERFORMANCE_SQL = f"""
+SELECT p.category, count(DISTINCT i.order_id) AS orders, CAST(sum(i.quantity) AS BIGINT) AS units_sold,
+       {rnd(f"sum({NET})")} AS revenue, {rnd("sum(i.quantity * p.cost_price)")} AS cost_of_goods,
+       {rnd(f"sum({NET}) - sum(i.quantity * p.cost_price)")} AS gross_profit,
+       {pct(f"sum({NET}) - sum(i.quantity * p.cost_price)", f"sum({NET})")} AS gross_margin_pct
+FROM {_DONE_LINES} GROUP BY p.category"""
+
+CATEGORY_REVENUE_SQL = f"""
+SELECT p.category, CAST(sum({NET}) AS DECIMAL(38,6)) AS revenue FROM {_DONE_LINES} GROUP BY p.category"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rev DESC, product_name, category NULLS FIRST) AS INT) AS rank_no,
+       product_name, category, units_sold, orders, {rnd("rev")} AS revenue,
+       {pct("disc", "n")} AS avg_discount_pct
+FROM (SELECT p.product_name, p.category, CAST(sum(i.quantity) AS BIGINT) AS units_sold,
+             count(DISTINCT i.order_id) AS orders, sum({NET}) AS rev, sum(i.discount_pct) AS disc, count(*) AS n
+      FROM {_DONE_LINES} GROUP BY 1, 2)
+ORDER BY rank_no LIMIT 10"""
+
+SLOW_MOVERS_SQL = f"""
+SELECT p.product_name, p.category, p.stock, CAST(sum(i.quantity) AS BIGINT) AS units_sold,
+       {rnd(f"sum({NET})")} AS revenue
+FROM {_DONE_LINES} GROUP BY 1, 2, 3 HAVING sum(i.quantity) < 30"""
+
+TOP_CUSTOMERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rev DESC, c.customer_id) AS INT) AS rank_no, c.customer_id, c.name, c.city,
+       n AS orders, CAST(rev AS DECIMAL(22,2)) AS lifetime_revenue, {money_mean("rev", "n")} AS avg_order_value,
+       first_order, last_order, CAST(last_order - first_order AS INT) AS active_span_days
+FROM (SELECT customer_id, count(*) AS n, sum(total_amount) AS rev, min(order_date) AS first_order,
+             max(order_date) AS last_order FROM order_headers WHERE status = 'COMPLETED' GROUP BY 1) x
+JOIN customers c ON c.customer_id = x.customer_id
+ORDER BY rank_no LIMIT 15"""
+
+GEOGRAPHY_REVENUE_SQL = f"""
+SELECT c.state, c.city, count(DISTINCT o.customer_id) AS customers, count(*) AS orders,
+       CAST(sum(o.total_amount) AS DECIMAL(22,2)) AS revenue,
+       {money_mean("sum(o.total_amount)", "count(*)")} AS avg_order_value,
+       {money_mean("sum(o.total_amount)", "count(DISTINCT o.customer_id)")} AS revenue_per_customer
+FROM order_headers o JOIN customers c ON c.customer_id = o.customer_id
+WHERE o.status = 'COMPLETED' GROUP BY 1, 2 HAVING count(*) >= 10"""
+
+CHANNEL_MIX_SQL = f"""
+SELECT channel, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue,
+       {money_mean("sum(total_amount)", "count(*)")} AS avg_order_value,
+       {pct("sum(total_amount)", "sum(sum(total_amount)) OVER ()")} AS revenue_share_pct
+FROM order_headers WHERE status = 'COMPLETED' GROUP BY channel"""
+
+STATUS_BREAKDOWN_SQL = f"""
+SELECT status, count(*) AS orders, {pct("count(*)", "sum(count(*)) OVER ()", 2)} AS pct_of_orders,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS order_value,
+       {money_mean("sum(total_amount)", "count(*)")} AS avg_order_value
+FROM order_headers GROUP BY status"""
+
+PAYMENT_HEALTH_SQL = f"""
+SELECT method, count(*) AS attempts, count(*) FILTER (WHERE payment_status = 'PAID') AS paid,
+       count(*) FILTER (WHERE payment_status = 'FAILED') AS failed,
+       count(*) FILTER (WHERE payment_status = 'PENDING') AS pending,
+       count(*) FILTER (WHERE payment_status = 'REFUNDED') AS refunded,
+       {pct("count(*) FILTER (WHERE payment_status = 'FAILED')", "count(*)", 2)} AS failure_rate_pct,
+       CAST(sum(amount) FILTER (WHERE payment_status = 'PAID') AS DECIMAL(22,2)) AS collected,
+       CAST(sum(amount) FILTER (WHERE payment_status = 'REFUNDED') AS DECIMAL(22,2)) AS refunded_value
+FROM {PAYS} GROUP BY method"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+SELECT lines_in_order, count(*) AS orders, {ratio("sum(units)", "count(*)", 2)} AS avg_units,
+       {money_mean("sum(o.total_amount)", "count(*)")} AS avg_order_value,
+       CAST(sum(o.total_amount) AS DECIMAL(22,2)) AS revenue
+FROM (SELECT order_id, count(*) AS lines_in_order, sum(quantity) AS units FROM {ITEMS} GROUP BY 1) l
+JOIN order_headers o ON o.order_id = l.order_id AND o.status = 'COMPLETED'
+GROUP BY lines_in_order"""
+
+DISCOUNT_BANDS_SQL = f"""
+SELECT band AS discount_band, count(*) AS order_lines, CAST(sum(quantity) AS BIGINT) AS units_sold,
+       {ratio("sum(quantity)", "count(*)", 2)} AS avg_units_per_line, {rnd("sum(net)")} AS revenue,
+       {rnd("sum(disc)")} AS discount_given, {pct("sum(net) - sum(cost)", "sum(net)")} AS gross_margin_pct
+FROM (SELECT i.quantity, {NET} AS net, i.quantity * i.unit_price * i.discount_pct AS disc,
+             i.quantity * p.cost_price AS cost,
+             CASE WHEN i.discount_pct = 0 THEN '0% (full price)' WHEN i.discount_pct <= 0.05 THEN '1-5%'
+                  WHEN i.discount_pct <= 0.10 THEN '6-10%' WHEN i.discount_pct <= 0.15 THEN '11-15%'
+                  ELSE '16%+' END AS band
+      FROM {_DONE_LINES}) GROUP BY band"""
+
+REVENUE_ROLLUP_SQL = f"""
+SELECT CASE WHEN grouping(yr) = 1 THEN 'ALL YEARS' ELSE yr END AS year,
+       CASE WHEN grouping(category) = 1 THEN 'ALL CATEGORIES' ELSE category END AS category,
+       count(DISTINCT order_id) AS orders, {rnd("sum(net)")} AS revenue
+FROM (SELECT CAST(year(o.order_date) AS VARCHAR) AS yr, p.category, i.order_id, {NET} AS net FROM {_DONE_LINES})
+GROUP BY ROLLUP (yr, category)"""
+
+RESTOCK_EXPOSURE_SQL = f"""
+SELECT p.product_id, p.product_name, p.stock, u.units,
+       {ratio("u.units * p.price", "13", 2, as_type="DECIMAL(22,2)")} AS weekly_revenue_at_risk
+FROM products p JOIN (SELECT i.product_id, CAST(sum(i.quantity) AS BIGINT) AS units FROM {ITEMS} i
+                      JOIN order_headers o ON o.order_id = i.order_id AND o.status = 'COMPLETED'
+                      AND o.order_date >= DATE '2026-09-04' - INTERVAL 90 DAY GROUP BY 1) u
+  ON u.product_id = p.product_id
+WHERE p.is_active AND u.units > 0 AND p.stock * 13 < 4 * u.units"""
+
+REFERENCE_SQL = {
+    "headline_kpis": HEADLINE_KPIS_SQL, "revenue_by_month": REVENUE_BY_MONTH_SQL,
+    "category_performance": CATEGORY_PERFORMANCE_SQL, "category_revenue": CATEGORY_REVENUE_SQL,
+    "top_products": TOP_PRODUCTS_SQL, "slow_movers": SLOW_MOVERS_SQL, "top_customers": TOP_CUSTOMERS_SQL,
+    "geography_revenue": GEOGRAPHY_REVENUE_SQL, "channel_mix": CHANNEL_MIX_SQL,
+    "status_breakdown": STATUS_BREAKDOWN_SQL, "payment_health": PAYMENT_HEALTH_SQL,
+    "basket_size_distribution": BASKET_SIZE_DISTRIBUTION_SQL, "discount_bands": DISCOUNT_BANDS_SQL,
+    "revenue_rollup": REVENUE_ROLLUP_SQL, "restock_exposure": RESTOCK_EXPOSURE_SQL,
+}

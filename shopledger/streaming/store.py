@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shopledger.sources.schemas import SCHEMAS
 
@@ -49,9 +49,11 @@ class KeyedStore:
         (rows.select(*self.schema.fieldNames()).withColumn("_bucket", self._bucket())
          .write.mode("overwrite").partitionBy("_bucket").parquet(self.path))
 
+    def _stored_schema(self) -> StructType:
+        return StructType(list(self.schema.fields) + [StructField("_bucket", IntegerType())])
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema.add("_bucket", "int")).parquet(self.path) \
-            .select(*self.schema.fieldNames())
+        return self.spark.read.schema(self._stored_schema()).parquet(self.path).select(*self.schema.fieldNames())
 
     def upsert(self, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the rows of the keys in ``updates`` by ``merge(old_rows, updates)``.
@@ -63,8 +65,7 @@ class KeyedStore:
         touched = [r["_bucket"] for r in updates.select("_bucket").distinct().collect()]  # at most `buckets` values
         if not touched:
             return
-        full = StructType(self.schema.fields).add("_bucket", "int")
-        old = self.spark.read.schema(full).parquet(self.path).where(F.col("_bucket").isin(touched))
+        old = self.spark.read.schema(self._stored_schema()).parquet(self.path).where(F.col("_bucket").isin(touched))
         merged = merge(old.drop("_bucket"), updates.drop("_bucket")).select(*self.schema.fieldNames())
         merged = merged.withColumn("_bucket", self._bucket())
         if self.spark.sparkContext.getCheckpointDir():

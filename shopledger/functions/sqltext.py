@@ -21,8 +21,8 @@ def month(col: str) -> str:
 
 def ratio(num: str, den: str, places: int, factor: int = 1, as_type: str = "DOUBLE") -> str:
     """SQL for factor * num / den rounded half away from zero; NULL when den is 0 or NULL."""
-    n = f"CAST(({num}) * 1000000 AS HUGEINT) * {factor}"
-    d = f"CAST(({den}) * 1000000 AS HUGEINT)"
+    n = f"CAST(CAST(({num}) AS DECIMAL(38,6)) * 1000000 AS HUGEINT) * {factor}"
+    d = f"CAST(CAST(({den}) AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"
     q = f"((abs({n}) * {2 * 10 ** places} + abs({d})) // NULLIF(2 * abs({d}), 0))"
     signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
     unit = f"CAST('{10 ** -places:.{places}f}' AS DECIMAL(18,{places}))"

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from shopledger.functions import money as M
 from shopledger.functions.dates import as_date, date_lit
 from shopledger.functions.ordering import global_row_number, top_n
-from shopledger.plans.views import Views
+from shopledger.functions.sqltext import money_mean, pct, ratio
+from shopledger.plans.views import (V_CUSTOMER_VALUE_SQL, V_MONTHLY_REVENUE_SQL, V_ORDER_LINES_SQL,
+                                    V_ORDER_SUMMARY_SQL, V_PAYMENT_RECONCILIATION_SQL, V_PRODUCT_PERFORMANCE_SQL,
+                                    Views)
 from shopledger.sources.schemas import DEFAULT_AS_OF
 
 REPORT_NAMES = [
@@ -219,3 +222,114 @@ def build_report(v: Views, name: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     if name in ("r05_underperforming_stock", "r12_recent_90_days", "r13_reorder_alert"):
         return fn(v, as_of=as_of)
     return fn(v)
+
+
+# Reference SQL (DuckDB) for the reports at the default parameters, for tests.
+R01_EXECUTIVE_KPIS_SQL = f"""
+SELECT count(*) AS total_orders, count(DISTINCT customer_id) AS buying_customers,
+       count(*) FILTER (WHERE status = 'COMPLETED') AS completed_orders,
+       CAST(sum(total_amount) FILTER (WHERE status = 'COMPLETED') AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(gross_profit) FILTER (WHERE status = 'COMPLETED') AS DECIMAL(23,2)) AS gross_profit,
+       {pct("sum(gross_profit) FILTER (WHERE status = 'COMPLETED')", "sum(total_amount) FILTER (WHERE status = 'COMPLETED')")}
+         AS gross_margin_pct,
+       {money_mean("sum(total_amount) FILTER (WHERE status = 'COMPLETED')", "count(*) FILTER (WHERE status = 'COMPLETED')")}
+         AS avg_order_value,
+       {pct("count(*) FILTER (WHERE status = 'CANCELLED')", "count(*)", 2)} AS cancellation_rate_pct,
+       {pct("count(*) FILTER (WHERE status = 'RETURNED')", "count(*)", 2)} AS return_rate_pct,
+       CAST(sum(net_collected) AS DECIMAL(23,2)) AS net_cash_collected
+FROM ({V_ORDER_SUMMARY_SQL})"""
+
+R02_MONTHLY_TREND_SQL = f"SELECT * FROM ({V_MONTHLY_REVENUE_SQL}) ORDER BY order_month"
+
+R03_CATEGORY_SCORECARD_SQL = f"""
+SELECT category, count(*) AS products, count(*) FILTER (WHERE units_sold > 0) AS products_with_sales,
+       CAST(sum(units_sold) AS BIGINT) AS units_sold, CAST(sum(revenue) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(gross_profit) AS DECIMAL(22,2)) AS gross_profit, {pct("sum(gross_profit)", "sum(revenue)")} AS gross_margin_pct,
+       {pct("sum(revenue)", "sum(sum(revenue)) OVER ()")} AS revenue_share_pct
+FROM ({V_PRODUCT_PERFORMANCE_SQL}) GROUP BY category"""
+
+R04_TOP_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INT) AS rank_no, product_id, product_name,
+       category, units_sold, orders, distinct_buyers, revenue, gross_profit, gross_margin_pct, avg_discount_pct,
+       last_sold_on
+FROM ({V_PRODUCT_PERFORMANCE_SQL}) WHERE units_sold > 0 ORDER BY rank_no LIMIT 15"""
+
+R05_UNDERPERFORMING_STOCK_SQL = f"""
+SELECT product_id, product_name, category, price, stock, is_active, units_sold, revenue, last_sold_on,
+       CAST(round(stock * cost_price, 2) AS DECIMAL(22,2)) AS capital_tied_up,
+       CASE WHEN units_sold = 0 THEN 'NEVER SOLD'
+            WHEN last_sold_on < DATE '2026-09-04' - INTERVAL 180 DAY THEN 'STALE - no sale in 6 months'
+            ELSE 'LOW VELOCITY' END AS flag
+FROM ({V_PRODUCT_PERFORMANCE_SQL}) WHERE units_sold < 25"""
+
+R06_CUSTOMER_SEGMENTS_SQL = f"""
+SELECT buyer_type, count(*) AS customers, {pct("count(*)", "sum(count(*)) OVER ()")} AS pct_of_customers,
+       CAST(sum(completed_orders) AS BIGINT) AS orders, CAST(sum(lifetime_revenue) AS DECIMAL(22,2)) AS revenue,
+       {pct("sum(lifetime_revenue)", "sum(sum(lifetime_revenue)) OVER ()")} AS revenue_share_pct,
+       {money_mean("sum(lifetime_revenue)", "count(*)")} AS avg_lifetime_value,
+       {ratio("sum(days_since_last_order)", "count(days_since_last_order)", 0)} AS avg_days_since_last_order
+FROM ({V_CUSTOMER_VALUE_SQL}) GROUP BY buyer_type"""
+
+R07_TOP_CUSTOMERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY lifetime_revenue DESC, customer_id) AS INT) AS rank_no, customer_id, name,
+       city, state, signup_date, completed_orders, lifetime_revenue, avg_order_value, first_order_date,
+       last_order_date, days_since_last_order, buyer_type
+FROM ({V_CUSTOMER_VALUE_SQL}) WHERE completed_orders > 0 ORDER BY rank_no LIMIT 20"""
+
+R08_CITY_PERFORMANCE_SQL = f"""
+SELECT state, city, count(*) AS customers, CAST(sum(completed_orders) AS BIGINT) AS orders,
+       CAST(sum(lifetime_revenue) AS DECIMAL(22,2)) AS revenue,
+       {money_mean("sum(lifetime_revenue)", "sum(completed_orders)")} AS avg_order_value,
+       {money_mean("sum(lifetime_revenue)", "count(*)")} AS revenue_per_customer
+FROM ({V_CUSTOMER_VALUE_SQL}) GROUP BY state, city HAVING sum(completed_orders) > 0"""
+
+R09_CHANNEL_PERFORMANCE_SQL = f"""
+SELECT channel, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue, {money_mean("sum(total_amount)", "count(*)")} AS avg_order_value,
+       CAST(sum(gross_profit) AS DECIMAL(23,2)) AS gross_profit, {pct("sum(gross_profit)", "sum(total_amount)")} AS gross_margin_pct,
+       {pct("sum(total_amount)", "sum(sum(total_amount)) OVER ()")} AS revenue_share_pct
+FROM ({V_ORDER_SUMMARY_SQL}) WHERE status = 'COMPLETED' GROUP BY channel"""
+
+R10_PAYMENT_RECONCILIATION_SQL = f"SELECT * FROM ({V_PAYMENT_RECONCILIATION_SQL}) ORDER BY order_month"
+
+R11_LOSS_ANALYSIS_SQL = f"""
+SELECT category, count(DISTINCT order_id) FILTER (WHERE order_status = 'CANCELLED') AS cancelled_orders,
+       count(DISTINCT order_id) FILTER (WHERE order_status = 'RETURNED') AS returned_orders,
+       CAST(sum(line_revenue) FILTER (WHERE order_status = 'CANCELLED') AS DECIMAL(22,2)) AS cancelled_value,
+       CAST(sum(line_revenue) FILTER (WHERE order_status = 'RETURNED') AS DECIMAL(22,2)) AS returned_value,
+       CAST(sum(line_revenue) FILTER (WHERE order_status IN ('CANCELLED', 'RETURNED')) AS DECIMAL(22,2)) AS total_lost_value,
+       {pct("sum(line_revenue) FILTER (WHERE order_status IN ('CANCELLED', 'RETURNED'))", "sum(line_revenue)")}
+         AS loss_rate_pct
+FROM ({V_ORDER_LINES_SQL}) GROUP BY category"""
+
+R12_RECENT_90_DAYS_SQL = f"""
+SELECT DATE '2026-06-06' AS window_start, DATE '2026-09-04' AS window_end, count(*) AS orders,
+       count(DISTINCT customer_id) AS active_customers, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue,
+       {money_mean("sum(total_amount)", "count(*)")} AS avg_order_value,
+       CAST(sum(gross_profit) AS DECIMAL(23,2)) AS gross_profit
+FROM ({V_ORDER_SUMMARY_SQL})
+WHERE order_date >= DATE '2026-06-06' AND status IN ('COMPLETED', 'SHIPPED', 'PLACED')"""
+
+R13_REORDER_ALERT_SQL = f"""
+WITH u AS (SELECT product_id, sum(quantity) AS units FROM ({V_ORDER_LINES_SQL})
+           WHERE order_status = 'COMPLETED' AND order_date >= DATE '2026-06-06' GROUP BY 1),
+     a AS (SELECT p.product_id, p.product_name, p.category, p.stock, CAST(coalesce(u.units, 0) AS BIGINT) AS units
+           FROM products p LEFT JOIN u ON u.product_id = p.product_id WHERE p.is_active)
+SELECT row_number() OVER (ORDER BY CASE WHEN units = 0 THEN 9999.0 ELSE CAST(stock * 13 AS DOUBLE) / units END,
+                                   product_name, product_id) AS sort_no,
+       product_id, product_name, category, stock, units AS units_last_90d, {ratio("units", "13", 2)} AS units_per_week,
+       {ratio("stock * 13", "units", 1)} AS weeks_of_cover,
+       CASE WHEN units = 0 THEN 'NO RECENT DEMAND' WHEN stock = 0 THEN 'STOCKOUT - reorder now'
+            WHEN stock * 13 < 4 * units THEN 'REORDER' WHEN stock * 13 < 12 * units THEN 'MONITOR'
+            ELSE 'SUFFICIENT' END AS action
+FROM a"""
+
+REFERENCE_SQL = {
+    "r01_executive_kpis": R01_EXECUTIVE_KPIS_SQL, "r02_monthly_trend": R02_MONTHLY_TREND_SQL,
+    "r03_category_scorecard": R03_CATEGORY_SCORECARD_SQL, "r04_top_products": R04_TOP_PRODUCTS_SQL,
+    "r05_underperforming_stock": R05_UNDERPERFORMING_STOCK_SQL, "r06_customer_segments": R06_CUSTOMER_SEGMENTS_SQL,
+    "r07_top_customers": R07_TOP_CUSTOMERS_SQL, "r08_city_performance": R08_CITY_PERFORMANCE_SQL,
+    "r09_channel_performance": R09_CHANNEL_PERFORMANCE_SQL,
+    "r10_payment_reconciliation": R10_PAYMENT_RECONCILIATION_SQL, "r11_loss_analysis": R11_LOSS_ANALYSIS_SQL,
+    "r12_recent_90_days": R12_RECENT_90_DAYS_SQL, "r13_reorder_alert": R13_REORDER_ALERT_SQL,
+}

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions import money as M
 from shopledger.functions.dates import date_lit, days_between, month_start
+from shopledger.functions.sqltext import ITEMS, NET, PAYS, money_mean, month, pct, rnd
 from shopledger.sources.schemas import DEFAULT_AS_OF
 from shopledger.sources.tables import RetailTables
 
@@ -263,3 +264,90 @@ def register_views(spark: SparkSession, views: Views) -> DataFrame:
 def drop_views(spark: SparkSession) -> list[str]:
     """Remove the six published views; returns the names that existed."""
     return [name for name in VIEW_NAMES if spark.catalog.dropTempView(name)]
+
+
+# Reference SQL (DuckDB) for each view, for tests; the views nest as in Spark.
+V_ORDER_LINES_SQL = f"""
+SELECT i.order_item_id, i.order_id, o.order_date, {month("o.order_date")} AS order_month, o.status AS order_status,
+       o.channel, o.customer_id, c.name AS customer_name, c.city, c.state, i.product_id, p.product_name,
+       p.category, i.quantity, i.unit_price, i.discount_pct, {rnd(NET)} AS line_revenue,
+       {rnd("i.quantity * p.cost_price")} AS line_cost, {rnd(f"{NET} - i.quantity * p.cost_price")} AS line_profit,
+       {rnd("i.quantity * i.unit_price * i.discount_pct")} AS line_discount
+FROM {ITEMS} i JOIN order_headers o ON o.order_id = i.order_id JOIN customers c ON c.customer_id = o.customer_id
+JOIN products p ON p.product_id = i.product_id"""
+
+V_ORDER_SUMMARY_SQL = f"""
+WITH l AS (SELECT i.order_id, count(*) AS line_count, sum(i.quantity) AS units, sum(i.quantity * p.cost_price) AS cost
+           FROM {ITEMS} i JOIN products p ON p.product_id = i.product_id GROUP BY 1),
+     y AS (SELECT order_id, sum(amount) FILTER (WHERE payment_status = 'PAID') AS paid,
+                  sum(amount) FILTER (WHERE payment_status = 'REFUNDED') AS refunded,
+                  bool_or(payment_status = 'PENDING') AS pending, bool_or(payment_status = 'FAILED') AS failed
+           FROM {PAYS} GROUP BY 1),
+     s AS (SELECT o.*, c.name AS customer_name, c.city, c.state, l.line_count, l.units, {rnd("l.cost")} AS cost_r,
+                  CAST(coalesce(y.paid, 0) AS DECIMAL(22,2)) AS paid_amount,
+                  CAST(coalesce(y.refunded, 0) AS DECIMAL(22,2)) AS refunded_amount, y.pending, y.failed
+           FROM order_headers o JOIN customers c ON c.customer_id = o.customer_id JOIN l ON l.order_id = o.order_id
+           LEFT JOIN y ON y.order_id = o.order_id)
+SELECT order_id, order_date, {month("order_date")} AS order_month, status, channel, customer_id, customer_name, city,
+       state, CAST(line_count AS BIGINT) AS line_count, CAST(units AS BIGINT) AS units, total_amount, cost_r AS cost,
+       CAST(total_amount - cost_r AS DECIMAL(23,2)) AS gross_profit, paid_amount, refunded_amount,
+       CAST(paid_amount - refunded_amount AS DECIMAL(23,2)) AS net_collected,
+       CASE WHEN refunded_amount > 0 THEN 'REFUNDED' WHEN paid_amount > 0 THEN 'COLLECTED'
+            WHEN coalesce(pending, false) THEN 'AWAITING_PAYMENT' WHEN coalesce(failed, false) THEN 'PAYMENT_FAILED'
+            ELSE 'NO_PAYMENT_RECORD' END AS payment_state
+FROM s"""
+
+V_MONTHLY_REVENUE_SQL = f"""
+WITH m AS (SELECT order_month, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+                  CAST(sum(units) AS BIGINT) AS units, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue,
+                  CAST(sum(gross_profit) AS DECIMAL(23,2)) AS gross_profit
+           FROM ({V_ORDER_SUMMARY_SQL}) WHERE status = 'COMPLETED' GROUP BY 1)
+SELECT order_month, orders, customers, units, revenue, gross_profit, {money_mean("revenue", "orders")} AS avg_order_value,
+       CAST(sum(revenue) OVER (ORDER BY order_month) AS DECIMAL(22,2)) AS running_revenue,
+       {pct("revenue - lag(revenue) OVER (ORDER BY order_month)", "lag(revenue) OVER (ORDER BY order_month)")}
+         AS mom_growth_pct
+FROM m"""
+
+V_PRODUCT_PERFORMANCE_SQL = f"""
+WITH s AS (SELECT product_id, sum(quantity) AS units, count(DISTINCT order_id) AS orders,
+                  count(DISTINCT customer_id) AS buyers, sum(line_revenue) AS rev, sum(line_profit) AS profit,
+                  sum(discount_pct) AS disc, count(*) AS n, max(order_date) AS last_sold_on
+           FROM ({V_ORDER_LINES_SQL}) WHERE order_status = 'COMPLETED' GROUP BY 1)
+SELECT p.product_id, p.product_name, p.category, p.price, p.cost_price, p.stock, p.is_active,
+       CAST(coalesce(s.units, 0) AS BIGINT) AS units_sold, coalesce(s.orders, 0) AS orders,
+       coalesce(s.buyers, 0) AS distinct_buyers, CAST(coalesce(s.rev, 0) AS DECIMAL(22,2)) AS revenue,
+       CAST(coalesce(s.profit, 0) AS DECIMAL(22,2)) AS gross_profit, {pct("s.profit", "s.rev")} AS gross_margin_pct,
+       coalesce({pct("s.disc", "s.n")}, 0.0) AS avg_discount_pct, s.last_sold_on
+FROM products p LEFT JOIN s ON s.product_id = p.product_id"""
+
+V_CUSTOMER_VALUE_SQL = f"""
+WITH a AS (SELECT customer_id, count(*) AS total, count(*) FILTER (WHERE status = 'COMPLETED') AS done,
+                  count(*) FILTER (WHERE status = 'CANCELLED') AS cancelled,
+                  count(*) FILTER (WHERE status = 'RETURNED') AS returned,
+                  sum(total_amount) FILTER (WHERE status = 'COMPLETED') AS rev,
+                  min(order_date) FILTER (WHERE status = 'COMPLETED') AS first_order_date,
+                  max(order_date) FILTER (WHERE status = 'COMPLETED') AS last_order_date
+           FROM ({V_ORDER_SUMMARY_SQL}) GROUP BY 1)
+SELECT c.customer_id, c.name, c.email, c.city, c.state, c.signup_date, coalesce(a.total, 0) AS total_orders,
+       coalesce(a.done, 0) AS completed_orders, coalesce(a.cancelled, 0) AS cancelled_orders,
+       coalesce(a.returned, 0) AS returned_orders, CAST(coalesce(a.rev, 0) AS DECIMAL(22,2)) AS lifetime_revenue,
+       coalesce({money_mean("a.rev", "a.done")}, CAST(0 AS DECIMAL(22,2))) AS avg_order_value,
+       a.first_order_date, a.last_order_date, CAST(DATE '2026-09-04' - a.last_order_date AS INT) AS days_since_last_order,
+       CASE WHEN coalesce(a.done, 0) = 0 THEN 'NEVER_PURCHASED' WHEN a.done = 1 THEN 'ONE_TIME'
+            WHEN a.done <= 4 THEN 'OCCASIONAL' ELSE 'REPEAT' END AS buyer_type
+FROM customers c LEFT JOIN a ON a.customer_id = c.customer_id"""
+
+V_PAYMENT_RECONCILIATION_SQL = f"""
+SELECT order_month, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(22,2)) AS booked_value,
+       CAST(sum(paid_amount) AS DECIMAL(22,2)) AS gross_collected, CAST(sum(refunded_amount) AS DECIMAL(22,2)) AS refunded,
+       CAST(sum(net_collected) AS DECIMAL(23,2)) AS net_collected,
+       CAST(sum(total_amount) FILTER (WHERE payment_state IN ('AWAITING_PAYMENT', 'PAYMENT_FAILED', 'NO_PAYMENT_RECORD'))
+            AS DECIMAL(22,2)) AS uncollected_value,
+       {pct("sum(net_collected)", "sum(total_amount)")} AS collection_rate_pct
+FROM ({V_ORDER_SUMMARY_SQL}) GROUP BY order_month"""
+
+REFERENCE_SQL = {
+    "v_order_lines": V_ORDER_LINES_SQL, "v_order_summary": V_ORDER_SUMMARY_SQL,
+    "v_monthly_revenue": V_MONTHLY_REVENUE_SQL, "v_product_performance": V_PRODUCT_PERFORMANCE_SQL,
+    "v_customer_value": V_CUSTOMER_VALUE_SQL, "v_payment_reconciliation": V_PAYMENT_RECONCILIATION_SQL,
+}

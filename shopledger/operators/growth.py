@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopledger.functions import money as M
 from shopledger.functions.dates import date_lit, days_between, month_start, months_between_months
 from shopledger.functions.ordering import top_n
+from shopledger.functions.sqltext import money_mean, month, pct, ratio
 from shopledger.operators.sales import completed_orders
 from shopledger.plans.views import monthly_growth_columns
 from shopledger.sources.schemas import DEFAULT_AS_OF
@@ -170,3 +171,86 @@ def outsized_orders(t: RetailTables, multiple=3, n: int = 15) -> DataFrame:
     return top.select("rank_no", "order_id", "customer_name", "order_date", "total_amount",
                       M.mean_money(total, count).alias("avg_order_value"),
                       M.mean_money(F.col("total_amount") * count - total, count).alias("amount_above_average"))
+
+
+# Reference SQL (DuckDB) at the default parameters, for tests.
+_DONE = "(SELECT * FROM order_headers WHERE status = 'COMPLETED')"
+
+MONTHLY_GROWTH_SQL = f"""
+WITH m AS (SELECT {month("order_date")} AS month, count(*) AS orders,
+                  CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue FROM {_DONE} GROUP BY 1)
+SELECT month, orders, revenue, CAST(sum(revenue) OVER (ORDER BY month) AS DECIMAL(22,2)) AS running_total,
+       lag(revenue) OVER (ORDER BY month) AS prev_month_revenue,
+       {pct("revenue - lag(revenue) OVER (ORDER BY month)", "lag(revenue) OVER (ORDER BY month)")} AS mom_growth_pct,
+       {money_mean("sum(revenue) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)",
+                   "count(*) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)")} AS revenue_3m_moving_avg
+FROM m"""
+
+YOY_GROWTH_SQL = f"""
+WITH m AS (SELECT CAST(year(order_date) AS INT) AS yr, CAST(month(order_date) AS INT) AS mth,
+                  CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue FROM {_DONE} GROUP BY 1, 2)
+SELECT yr, mth, revenue, lag(revenue) OVER (PARTITION BY mth ORDER BY yr) AS same_month_last_year,
+       {pct("revenue - lag(revenue) OVER (PARTITION BY mth ORDER BY yr)", "lag(revenue) OVER (PARTITION BY mth ORDER BY yr)")}
+         AS yoy_growth_pct
+FROM m"""
+
+REPEAT_PURCHASE_GAPS_SQL = f"""
+WITH g AS (SELECT o.customer_id, c.name, o.order_date,
+                  o.order_date - lag(o.order_date) OVER (PARTITION BY o.customer_id ORDER BY o.order_date, o.order_id)
+                    AS gap
+           FROM {_DONE} o JOIN customers c ON c.customer_id = o.customer_id),
+     a AS (SELECT customer_id, name, count(*) AS orders, sum(gap) AS gaps, min(gap) AS fastest, max(gap) AS longest,
+                  max(order_date) AS last_order_date FROM g GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT CAST(row_number() OVER (ORDER BY CAST(gaps AS DOUBLE) / (orders - 1), customer_id) AS INT) AS rank_no,
+       customer_id, name, orders, {ratio("gaps", "orders - 1", 1)} AS avg_days_between_orders,
+       CAST(fastest AS INT) AS fastest_repeat_days, CAST(longest AS INT) AS longest_gap_days, last_order_date,
+       CAST(DATE '2026-09-04' - last_order_date AS INT) AS days_since_last_order
+FROM a ORDER BY rank_no LIMIT 20"""
+
+FIRST_VS_REPEAT_SQL = f"""
+WITH r AS (SELECT *, CASE WHEN row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) = 1
+                          THEN 'FIRST ORDER' ELSE 'REPEAT ORDER' END AS order_type FROM {_DONE})
+SELECT order_type, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue, {money_mean("sum(total_amount)", "count(*)")} AS avg_order_value,
+       {pct("sum(total_amount)", "sum(sum(total_amount)) OVER ()")} AS revenue_share_pct
+FROM r GROUP BY order_type"""
+
+_CUSTOMER_MONTHS = f"""(SELECT customer_id, {month("order_date")} AS month, sum(total_amount) AS rev,
+       min({month("order_date")}) OVER (PARTITION BY customer_id) AS first_month
+  FROM {_DONE} GROUP BY customer_id, {month("order_date")})"""
+
+NEW_VS_RETURNING_SQL = f"""
+SELECT month, count(*) AS active_customers, count(*) FILTER (WHERE month = first_month) AS new_customers,
+       count(*) FILTER (WHERE month > first_month) AS returning_customers,
+       CAST(sum(rev) AS DECIMAL(22,2)) AS revenue
+FROM {_CUSTOMER_MONTHS} GROUP BY month"""
+
+COHORT_RETENTION_SQL = f"""
+WITH cm AS (SELECT *, CAST((year(month) - year(first_month)) * 12 + month(month) - month(first_month) AS INT)
+                       AS month_offset FROM {_CUSTOMER_MONTHS}),
+     size AS (SELECT first_month, count(*) AS cohort_size FROM cm WHERE month_offset = 0 GROUP BY 1)
+SELECT cm.first_month AS cohort_month, month_offset, any_value(cohort_size) AS cohort_size,
+       count(*) AS active_customers, {pct("count(*)", "any_value(cohort_size)")} AS retention_pct,
+       CAST(sum(rev) AS DECIMAL(22,2)) AS revenue
+FROM cm JOIN size ON size.first_month = cm.first_month WHERE month_offset <= 6 GROUP BY 1, 2"""
+
+BIGGEST_ORDER_PER_CUSTOMER_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY biggest_order DESC, c.customer_id) AS INT) AS rank_no, c.customer_id, c.name,
+       c.city, biggest_order, completed_orders
+FROM (SELECT customer_id, max(total_amount) AS biggest_order, count(*) AS completed_orders FROM {_DONE} GROUP BY 1) x
+JOIN customers c ON c.customer_id = x.customer_id ORDER BY rank_no LIMIT 10"""
+
+OUTSIZED_ORDERS_SQL = f"""
+WITH s AS (SELECT sum(total_amount) AS total, count(*) AS n FROM {_DONE})
+SELECT CAST(row_number() OVER (ORDER BY o.total_amount DESC, o.order_id) AS INT) AS rank_no, o.order_id,
+       c.name AS customer_name, o.order_date, o.total_amount, {money_mean("s.total", "s.n")} AS avg_order_value,
+       {money_mean("o.total_amount * s.n - s.total", "s.n")} AS amount_above_average
+FROM {_DONE} o JOIN customers c ON c.customer_id = o.customer_id CROSS JOIN s
+WHERE o.total_amount * s.n > 3 * s.total ORDER BY rank_no LIMIT 15"""
+
+REFERENCE_SQL = {
+    "monthly_growth": MONTHLY_GROWTH_SQL, "yoy_growth": YOY_GROWTH_SQL,
+    "repeat_purchase_gaps": REPEAT_PURCHASE_GAPS_SQL, "first_vs_repeat": FIRST_VS_REPEAT_SQL,
+    "new_vs_returning": NEW_VS_RETURNING_SQL, "cohort_retention": COHORT_RETENTION_SQL,
+    "biggest_order_per_customer": BIGGEST_ORDER_PER_CUSTOMER_SQL, "outsized_orders": OUTSIZED_ORDERS_SQL,
+}

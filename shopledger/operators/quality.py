@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions import money as M
+from shopledger.functions.sqltext import NET
 from shopledger.sources import schemas as S
 from shopledger.sources.tables import RetailTables
 
@@ -219,3 +220,83 @@ def revenue_consistency_checks(t: RetailTables) -> DataFrame:
         F.sum(F.when(F.col("side").isin("l", "a", "b"), F.col("value"))).cast(money).alias("left_value"),
         F.max(F.when(F.col("side") == "r", F.col("value"))).alias("right_value"))
     return paired.withColumn("passed", F.col("left_value").eqNullSafe(F.col("right_value")))
+
+
+# Reference SQL (DuckDB) for the checks, for tests.
+def _unpivot_sql(table: str, counts: dict[str, str]) -> str:
+    cols = ", ".join(f"CAST({expr} AS BIGINT) AS \"{name}\"" for name, expr in counts.items())
+    return f"SELECT check_name, bad_rows FROM (SELECT {cols} FROM {table}) UNPIVOT (bad_rows FOR check_name IN (*))"
+
+
+def _sql_list(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    _unpivot_sql(t, {f"{t}.{f.name}": f"count(*) FILTER (WHERE {f.name} IS NULL)"
+                     for f in S.SCHEMAS[t].fields if f.name not in S.NULLABLE.get(t, set())})
+    for t in S.CORE_TABLES)
+
+CHECK_UNIQUE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}.{','.join(cols)}' AS check_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS bad_rows FROM "
+    f"(SELECT count(*) AS n FROM {t} WHERE {' AND '.join(c + ' IS NOT NULL' for c in cols)} "
+    f"GROUP BY {', '.join(cols)} HAVING count(*) > 1)"
+    for t, cols in UNIQUE_KEYS)
+
+CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{child}.{col}' AS check_name, count(*) AS bad_rows FROM {child} c WHERE c.{col} IS NOT NULL "
+    f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{S.KEYS[parent]} = c.{col})"
+    for child, col, parent in FOREIGN_KEYS)
+
+_RULES_SQL = {
+    "customers": {"email_format": "email LIKE '%@%.%'", "signup_min": "signup_date >= DATE '2020-01-01'"},
+    "products": {"price_positive": "price > 0", "cost_non_negative": "cost_price >= 0",
+                 "cost_le_price": "cost_price <= price", "stock_non_negative": "stock >= 0"},
+    "order_headers": {"status_valid": f"status IN ({_sql_list(S.ORDER_STATUSES)})",
+                      "channel_valid": f"channel IN ({_sql_list(S.CHANNELS)})",
+                      "total_non_negative": "total_amount >= 0"},
+    "order_items": {"quantity_positive": "quantity > 0", "unit_price_non_negative": "unit_price >= 0",
+                    "discount_range": "discount_pct >= 0 AND discount_pct < 1"},
+    "payments": {"status_valid": f"payment_status IN ({_sql_list(S.PAYMENT_STATUSES)})",
+                 "method_valid": f"method IN ({_sql_list(S.PAYMENT_METHODS)})",
+                 "amount_non_negative": "amount >= 0"},
+}
+
+CHECK_RULES_SQL = " UNION ALL ".join(
+    _unpivot_sql(t, {f"{t}.{n}": f"count(*) FILTER (WHERE NOT ({r}))" for n, r in rules.items()})
+    for t, rules in _RULES_SQL.items())
+
+CHECK_LENGTHS_SQL = " UNION ALL ".join(
+    _unpivot_sql(t, {f"{t}.{c}": f"count(*) FILTER (WHERE length({c}) > {n})" for c, n in limits.items()})
+    for t, limits in S.LENGTH_LIMITS.items())
+
+ORPHAN_ORDER_ITEMS_SQL = """
+SELECT 'orphan_order_items' AS check_name, count(*) AS bad_rows FROM order_items i
+WHERE NOT EXISTS (SELECT 1 FROM order_headers o WHERE o.order_id = i.order_id)"""
+
+ORPHAN_PAYMENTS_SQL = """
+SELECT 'orphan_payments' AS check_name, count(*) AS bad_rows FROM payments y
+WHERE NOT EXISTS (SELECT 1 FROM order_headers o WHERE o.order_id = y.order_id)"""
+
+ORDERS_WITHOUT_LINES_SQL = """
+SELECT 'orders_without_lines' AS check_name, count(*) AS bad_rows FROM order_headers o
+WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = o.order_id)"""
+
+HEADER_VS_LINES_SQL = f"""
+SELECT o.order_id, o.total_amount, l.lines_total, CAST(o.total_amount - l.lines_total AS DECIMAL(23,2)) AS difference
+FROM order_headers o JOIN (SELECT order_id, CAST(sum(round({NET}, 2)) AS DECIMAL(22,2)) AS lines_total
+                           FROM order_items i GROUP BY 1) l ON l.order_id = o.order_id
+WHERE abs(o.total_amount - l.lines_total) > 0.01"""
+
+EMAIL_COLLISIONS_SQL = r"""
+SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_normalised, count(DISTINCT customer_id) AS accounts,
+       min(customer_id) AS first_customer_id
+FROM customers WHERE email IS NOT NULL GROUP BY 1 HAVING count(DISTINCT customer_id) >= 2"""
+
+REFERENCE_SQL = {
+    "check_not_null": CHECK_NOT_NULL_SQL, "check_unique": CHECK_UNIQUE_SQL,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL, "check_rules": CHECK_RULES_SQL,
+    "check_lengths": CHECK_LENGTHS_SQL, "orphan_order_items": ORPHAN_ORDER_ITEMS_SQL,
+    "orphan_payments": ORPHAN_PAYMENTS_SQL, "orders_without_lines": ORDERS_WITHOUT_LINES_SQL,
+    "header_vs_lines": HEADER_VS_LINES_SQL, "email_collisions": EMAIL_COLLISIONS_SQL,
+}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopledger.functions import money as M
 from shopledger.functions.dates import date_lit, days_between
 from shopledger.functions.ordering import global_row_number, global_running_sum, tile, top_n
+from shopledger.functions.sqltext import ITEMS, NET, money_mean, pct, ratio, rnd
 from shopledger.operators.sales import completed_orders, product_name_sales
 from shopledger.sources.schemas import DEFAULT_AS_OF
 from shopledger.sources.tables import RetailTables
@@ -145,3 +146,72 @@ def rfm_segments(t: RetailTables, as_of=DEFAULT_AS_OF, scores: DataFrame | None
                     M.rounded_ratio("_freq", "customers", 1, type_="double").alias("avg_orders"),
                     "revenue", M.mean_money("revenue", "customers").alias("avg_lifetime_value"),
                     share.alias("revenue_share_pct"))
+
+
+# Reference SQL (DuckDB) at the default parameters, for tests.
+_BUYERS = """(SELECT c.customer_id, c.name, c.city, x.orders, x.revenue, x.last_order FROM customers c
+  JOIN (SELECT customer_id, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue,
+               max(order_date) AS last_order FROM order_headers WHERE status = 'COMPLETED' GROUP BY 1) x
+  ON x.customer_id = c.customer_id)"""
+
+CUSTOMER_RANKING_SQL = f"""
+WITH r AS (SELECT customer_id, name, city, orders, revenue,
+                  CAST(rank() OVER (ORDER BY revenue DESC) AS INT) AS revenue_rank,
+                  CAST(dense_rank() OVER (ORDER BY revenue DESC) AS INT) AS dense_rank,
+                  CAST(row_number() OVER (ORDER BY revenue DESC, customer_id) AS INT) AS row_num,
+                  count(*) OVER () AS n,
+                  CAST(ntile(4) OVER (ORDER BY revenue DESC, customer_id) AS INT) AS revenue_quartile
+           FROM {_BUYERS}),
+     lower AS (SELECT a.customer_id, count(b.customer_id) AS below FROM r a LEFT JOIN r b ON b.revenue < a.revenue
+               WHERE a.row_num <= 20 GROUP BY 1)
+SELECT r.customer_id, name, city, orders, revenue, revenue_rank, dense_rank, row_num,
+       coalesce({pct("lower.below", "n - 1")}, 0.0) AS percentile, revenue_quartile
+FROM r JOIN lower ON lower.customer_id = r.customer_id WHERE row_num <= 20"""
+
+_NAME_SALES = f"""(SELECT p.category, p.product_name, CAST(sum(i.quantity) AS BIGINT) AS units, sum({NET}) AS rev
+  FROM {ITEMS} i JOIN order_headers o ON o.order_id = i.order_id AND o.status = 'COMPLETED'
+  JOIN products p ON p.product_id = i.product_id GROUP BY 1, 2)"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+SELECT category, rank_in_category, product_name, units, {rnd("rev")} AS revenue, {pct("rev", "cat")} AS pct_of_category
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY rev DESC, product_name) AS INT) AS rank_in_category,
+             sum(rev) OVER (PARTITION BY category) AS cat FROM {_NAME_SALES})
+WHERE rank_in_category <= 3"""
+
+PARETO_SQL = f"""
+WITH r AS (SELECT product_name, category, rev,
+                  row_number() OVER (ORDER BY rev DESC, product_name, category NULLS FIRST) AS rk,
+                  sum(rev) OVER (ORDER BY rev DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+                  sum(rev) OVER () AS total, count(*) OVER () AS groups FROM {_NAME_SALES})
+SELECT CAST(rk AS INT) AS rank, product_name, category, {rnd("rev")} AS revenue,
+       {pct("running", "total")} AS cumulative_revenue_pct, {pct("rk", "groups")} AS cumulative_product_pct,
+       CASE WHEN running * 100 <= 80 * total THEN 'CORE 80%' ELSE 'LONG TAIL' END AS pareto_band
+FROM r"""
+
+RFM_SCORES_SQL = f"""
+WITH b AS (SELECT customer_id, name, city, CAST(DATE '2026-09-04' - last_order AS INT) AS recency_days,
+                  orders AS frequency, revenue AS monetary FROM {_BUYERS}),
+     s AS (SELECT *, CAST(ntile(5) OVER (ORDER BY recency_days DESC, customer_id) AS INT) AS r_score,
+                  CAST(ntile(5) OVER (ORDER BY frequency, customer_id) AS INT) AS f_score,
+                  CAST(ntile(5) OVER (ORDER BY monetary, customer_id) AS INT) AS m_score FROM b)
+SELECT customer_id, name, city, recency_days, frequency, monetary, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_cell,
+       CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+            WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal'
+            WHEN r_score >= 4 AND f_score <= 2 THEN 'New / Promising'
+            WHEN r_score <= 2 AND f_score >= 4 THEN 'At Risk - was valuable'
+            WHEN r_score <= 2 AND m_score >= 4 THEN 'Cannot Lose Them'
+            WHEN r_score <= 2 THEN 'Hibernating' ELSE 'Needs Attention' END AS segment
+FROM s"""
+
+RFM_SEGMENTS_SQL = f"""
+SELECT segment, count(*) AS customers, {ratio("sum(recency_days)", "count(*)", 0)} AS avg_recency_days,
+       {ratio("sum(frequency)", "count(*)", 1)} AS avg_orders, CAST(sum(monetary) AS DECIMAL(22,2)) AS revenue,
+       {money_mean("sum(monetary)", "count(*)")} AS avg_lifetime_value,
+       {pct("sum(monetary)", "sum(sum(monetary)) OVER ()")} AS revenue_share_pct
+FROM ({RFM_SCORES_SQL}) GROUP BY segment"""
+
+REFERENCE_SQL = {
+    "customer_ranking": CUSTOMER_RANKING_SQL, "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL,
+    "pareto": PARETO_SQL, "rfm_scores": RFM_SCORES_SQL, "rfm_segments": RFM_SEGMENTS_SQL,
+}

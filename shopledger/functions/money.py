@@ -17,7 +17,6 @@ SUM_MONEY = "decimal(22,2)"
 #: Decimal type of a difference of two summed amounts.
 DIFF_MONEY = "decimal(23,2)"
 
-_ONE = F.lit(Decimal("1.0000"))
 # Integer scaling used before exact division: every operand has at most six places.
 _SCALE = 10 ** 6
 
@@ -28,7 +27,7 @@ def col(c) -> Column:
 
 def net_amount(quantity="quantity", unit_price="unit_price", discount="discount_pct") -> Column:
     """quantity * unit_price * (1 - discount), unrounded (six places)."""
-    return col(quantity).cast("decimal(10,0)") * col(unit_price) * (_ONE - col(discount))
+    return col(quantity).cast("decimal(10,0)") * col(unit_price) * (F.lit(Decimal("1.0000")) - col(discount))
 
 
 def gross_amount(quantity="quantity", unit_price="unit_price") -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions import money as M
 from shopledger.functions.ordering import global_row_number
+from shopledger.functions.sqltext import HIST, ITEMS, NET
 from shopledger.sources.schemas import DEFAULT_AS_OF, ORDER_HEADERS, PRODUCTS
 from shopledger.sources.tables import RetailTables
 
@@ -135,3 +136,68 @@ def delete_orders(t: RetailTables, order_ids: DataFrame | None = None,
         "order_headers": orders,
         "customers": t.customers.join(removable, "customer_id", "left_anti"),
     }
+
+
+# Reference SQL (DuckDB) at the default parameters, for tests.
+REFRESH_ORDER_TOTALS_SQL = f"""
+SELECT o.order_id, o.customer_id, o.order_date, o.status, o.channel,
+       CAST(CASE WHEN l.order_id IS NOT NULL THEN l.total ELSE o.total_amount END AS DECIMAL(22,2)) AS total_amount
+FROM order_headers o LEFT JOIN (SELECT order_id, sum(round({NET}, 2)) AS total FROM {ITEMS} i GROUP BY 1) l
+  ON l.order_id = o.order_id"""
+
+RECORD_PAYMENTS_SQL = """
+WITH todo AS (SELECT o.order_id, o.total_amount FROM order_headers o WHERE o.status = 'COMPLETED'
+              AND NOT EXISTS (SELECT 1 FROM payments y WHERE y.order_id = o.order_id))
+SELECT * FROM payments
+UNION ALL
+SELECT (SELECT max(payment_id) FROM payments) + row_number() OVER (ORDER BY order_id), order_id, DATE '2026-09-04',
+       total_amount, 'UPI', 'PAID' FROM todo"""
+
+_LATEST = f"""(SELECT order_id, arg_max(new_status, (changed_at, history_id)) AS new_status FROM {HIST} GROUP BY 1)"""
+
+SET_ORDER_STATUS_SQL = f"""
+SELECT o.order_id, o.customer_id, o.order_date, coalesce(h.new_status, o.status) AS status, o.channel, o.total_amount
+FROM order_headers o LEFT JOIN {_LATEST} h ON h.order_id = o.order_id"""
+
+CONSUME_STOCK_SQL = f"""
+SELECT p.product_id, p.product_name, p.category, p.price, p.cost_price,
+       CAST(CASE WHEN d.demand IS NOT NULL AND d.demand <= p.stock THEN p.stock - d.demand ELSE p.stock END AS INT) AS stock,
+       p.is_active
+FROM products p LEFT JOIN (SELECT product_id, sum(quantity) AS demand FROM {ITEMS} i
+                           WHERE order_id IN (SELECT order_id FROM order_headers WHERE status = 'PLACED') GROUP BY 1) d
+  ON d.product_id = p.product_id"""
+
+REPRICE_UNSOLD_SQL = """
+SELECT product_id, product_name, category,
+       CASE WHEN stock > 100 AND product_id NOT IN (SELECT product_id FROM order_items)
+            THEN CAST(round(price * 1.10, 2) AS DECIMAL(12,2)) ELSE price END AS price,
+       cost_price, stock, is_active
+FROM products"""
+
+RESTOCK_SQL = """
+SELECT p.product_id, p.product_name, p.category, p.price, p.cost_price,
+       CAST(CASE WHEN m.d IS NOT NULL AND p.stock + m.d >= 0 THEN p.stock + m.d ELSE p.stock END AS INT) AS stock,
+       p.is_active
+FROM products p LEFT JOIN (SELECT product_id, sum(delta) AS d FROM (SELECT DISTINCT * FROM stock_movements) GROUP BY 1) m
+  ON m.product_id = p.product_id"""
+
+DELETE_ORDERS_SQL = """
+WITH gone AS (SELECT order_id, customer_id FROM order_headers WHERE status = 'CANCELLED' AND order_date < DATE '2024-01-01'),
+     kept AS (SELECT * FROM order_headers WHERE order_id NOT IN (SELECT order_id FROM gone)),
+     lost AS (SELECT DISTINCT customer_id FROM gone WHERE customer_id NOT IN (SELECT customer_id FROM kept))
+SELECT 'customers' AS table_name, (SELECT count(*) FROM customers) AS rows_before,
+       (SELECT count(*) FROM customers WHERE customer_id IN (SELECT customer_id FROM lost)) AS rows_removed,
+       (SELECT count(*) FROM customers WHERE customer_id NOT IN (SELECT customer_id FROM lost)) AS rows_after
+UNION ALL SELECT 'order_headers', (SELECT count(*) FROM order_headers), (SELECT count(*) FROM gone), (SELECT count(*) FROM kept)
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items),
+       (SELECT count(*) FROM order_items WHERE order_id IN (SELECT order_id FROM gone)),
+       (SELECT count(*) FROM order_items WHERE order_id NOT IN (SELECT order_id FROM gone))
+UNION ALL SELECT 'payments', (SELECT count(*) FROM payments),
+       (SELECT count(*) FROM payments WHERE order_id IN (SELECT order_id FROM gone)),
+       (SELECT count(*) FROM payments WHERE order_id NOT IN (SELECT order_id FROM gone))"""
+
+REFERENCE_SQL = {
+    "refresh_order_totals": REFRESH_ORDER_TOTALS_SQL, "record_payments": RECORD_PAYMENTS_SQL,
+    "set_order_status": SET_ORDER_STATUS_SQL, "consume_stock": CONSUME_STOCK_SQL,
+    "reprice_unsold": REPRICE_UNSOLD_SQL, "restock": RESTOCK_SQL, "delete_orders": DELETE_ORDERS_SQL,
+}

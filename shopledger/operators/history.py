@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.ordering import global_row_number
+from shopledger.functions.sqltext import HIST
 from shopledger.operators.changes import allocate_ids, latest_status_changes
 from shopledger.sources.schemas import OPEN_END
 from shopledger.sources.tables import RetailTables
@@ -91,3 +92,40 @@ def price_history_scd2(t: RetailTables, start=dt.date(2023, 1, 1)) -> dict[str,
         *[F.coalesce(F.col("_current"), F.col("price")).alias("price") if c == "price" else c
           for c in t.products.columns])
     return {"versions": versions, "products": products}
+
+
+# Reference SQL (DuckDB) at the default parameters, for tests.
+ORDER_STATUS_AUDIT_SQL = f"""
+SELECT o.order_id, o.status AS old_status, h.new_status, TIMESTAMP '2026-09-04 00:00:00' AS changed_at,
+       'system' AS changed_by
+FROM order_headers o
+JOIN (SELECT order_id, arg_max(new_status, (changed_at, history_id)) AS new_status FROM {HIST} GROUP BY 1) h
+  ON h.order_id = o.order_id
+WHERE o.status IS DISTINCT FROM h.new_status"""
+
+ORDER_STATUS_TIMELINE_SQL = f"""
+SELECT o.order_id, h.shipped_at, h.completed_at, h.cancelled_at, h.returned_at, h.changes,
+       CAST(CAST(h.completed_at AS DATE) - o.order_date AS INT) AS days_to_complete
+FROM order_headers o JOIN (
+  SELECT order_id, min(changed_at) FILTER (WHERE new_status = 'SHIPPED') AS shipped_at,
+         min(changed_at) FILTER (WHERE new_status = 'COMPLETED') AS completed_at,
+         min(changed_at) FILTER (WHERE new_status = 'CANCELLED') AS cancelled_at,
+         min(changed_at) FILTER (WHERE new_status = 'RETURNED') AS returned_at, count(*) AS changes
+  FROM {HIST} GROUP BY 1) h ON h.order_id = o.order_id"""
+
+PRICE_HISTORY_SCD2_SQL = """
+WITH ok AS (SELECT c.product_id, c.effective_date AS valid_from, arg_max(c.new_price, c.change_id) AS price
+            FROM price_changes c JOIN products p ON p.product_id = c.product_id
+            WHERE c.new_price > 0 AND c.new_price >= p.cost_price AND c.effective_date > DATE '2023-01-01'
+            GROUP BY 1, 2),
+     v AS (SELECT product_id, DATE '2023-01-01' AS valid_from, price FROM products UNION ALL SELECT * FROM ok),
+     w AS (SELECT v.*, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) AS nxt FROM v)
+SELECT w.product_id, w.valid_from, coalesce(CAST(w.nxt - INTERVAL 1 DAY AS DATE), DATE '9999-12-31') AS valid_to,
+       w.price, p.cost_price, p.product_name, p.category, w.nxt IS NULL AS is_current,
+       row_number() OVER (ORDER BY w.product_id, w.valid_from) AS product_sk
+FROM w JOIN products p ON p.product_id = w.product_id"""
+
+REFERENCE_SQL = {
+    "order_status_audit": ORDER_STATUS_AUDIT_SQL, "order_status_timeline": ORDER_STATUS_TIMELINE_SQL,
+    "price_history_scd2": PRICE_HISTORY_SCD2_SQL,
+}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions import money as M
 from shopledger.functions.dates import as_date, month_start
+from shopledger.functions.sqltext import money_mean, month
 from shopledger.sources.schemas import ORDER_HEADERS
 
 
@@ -100,3 +101,17 @@ def write_csv_report(df: DataFrame, path: str) -> int:
     df.write.mode("overwrite").option("header", True).csv(path)
     return df.sparkSession.read.option("header", True).csv(path).count()
 
+
+
+# Reference SQL (DuckDB) for the rewritten content, for tests.
+MATERIALIZE_MONTHLY_REVENUE_SQL = f"""
+SELECT {month("order_date")} AS order_month, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue, {money_mean("sum(total_amount)", "count(*)")} AS avg_order_value
+FROM order_headers WHERE status = 'COMPLETED' GROUP BY 1"""
+
+PARTITION_ORDERS_BY_YEAR_SQL = "SELECT *, CAST(year(order_date) AS INT) AS order_year FROM order_headers"
+
+REFERENCE_SQL = {
+    "materialize_monthly_revenue": MATERIALIZE_MONTHLY_REVENUE_SQL,
+    "partition_orders_by_year": PARTITION_ORDERS_BY_YEAR_SQL,
+}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopledger.functions import money as M
+from shopledger.functions.sqltext import HIST, ITEMS, NET, PAYS
 from shopledger.operators.placement import place_orders
 from shopledger.sources import schemas as S
 from shopledger.sources.tables import FrameTables, RetailTables
@@ -169,3 +170,32 @@ def read_stream_outcomes(spark: SparkSession, work: str) -> DataFrame:
     schema = "request_id bigint, accepted boolean, reason string, total_amount decimal(22,2)"
     return spark.read.schema(schema).option("basePath", work).parquet(f"{work}/epoch=*/outcome") \
         .select("request_id", "accepted", "reason", "total_amount")
+
+
+# Reference SQL (DuckDB): the final tables equal these batch queries over the whole feeds.
+PAYMENTS_STREAM_INGEST_SQL = f"""
+SELECT * FROM {PAYS} WHERE payment_status IN ('PAID', 'PENDING', 'FAILED', 'REFUNDED') AND amount >= 0"""
+
+PAYMENTS_STREAM_DAILY_CASH_SQL = f"""
+SELECT payment_date, CAST(coalesce(sum(amount) FILTER (WHERE payment_status = 'PAID'), 0) AS DECIMAL(22,2)) AS paid,
+       CAST(coalesce(sum(amount) FILTER (WHERE payment_status = 'REFUNDED'), 0) AS DECIMAL(22,2)) AS refunded,
+       CAST(coalesce(sum(amount) FILTER (WHERE payment_status = 'PAID'), 0)
+            - coalesce(sum(amount) FILTER (WHERE payment_status = 'REFUNDED'), 0) AS DECIMAL(23,2)) AS net_cash,
+       count(*) AS payments
+FROM {PAYS} WHERE payment_status IN ('PAID', 'REFUNDED') GROUP BY payment_date"""
+
+STATUS_STREAM_CURRENT_SQL = f"""
+SELECT order_id, arg_max(new_status, (changed_at, history_id)) AS current_status, max(changed_at) AS last_changed_at,
+       count(*) AS changes
+FROM {HIST} GROUP BY order_id"""
+
+ORDER_TOTALS_STREAM_REFRESH_SQL = f"""
+SELECT o.order_id, o.customer_id, o.order_date, o.status, o.channel,
+       CAST(coalesce(l.total, o.total_amount) AS DECIMAL(22,2)) AS total_amount
+FROM order_headers o LEFT JOIN (SELECT order_id, sum(round({NET}, 2)) AS total FROM {ITEMS} i GROUP BY 1) l
+  ON l.order_id = o.order_id"""
+
+REFERENCE_SQL = {
+    "payments_stream_ingest": PAYMENTS_STREAM_INGEST_SQL, "payments_stream_daily_cash": PAYMENTS_STREAM_DAILY_CASH_SQL,
+    "status_stream_current": STATUS_STREAM_CURRENT_SQL, "order_totals_stream_refresh": ORDER_TOTALS_STREAM_REFRESH_SQL,
+}

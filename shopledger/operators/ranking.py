@@ -71,7 +71,7 @@ def top_products_per_category(t: RetailTables, k: int = 3) -> DataFrame:
     ranked = g.withColumn("rank_in_category", F.row_number().over(w).cast("int")).where(
         F.col("rank_in_category") <= k)
     totals = g.groupBy(F.col("category").alias("_category")).agg(F.sum("_rev").alias("_cat"))
-    out = ranked.join(F.broadcast(totals), F.col("category").eqNullSafe(F.col("_category")))
+    out = ranked.join(totals, F.col("category").eqNullSafe(F.col("_category")))
     return out.select("category", "rank_in_category", "product_name", "units",
                       M.round_money("_rev").alias("revenue"), M.pct("_rev", "_cat", 1).alias("pct_of_category"))
 

@@ -74,6 +74,8 @@ def clean_table(spark: SparkSession, raw: DataFrame, table: str, clean_parents:
         missing = F.col("_why").isNull() & F.col(f"_has_{col}").isNull()
         marked = marked.withColumn("_why", F.when(missing, F.lit(f"missing_parent:{col}")).otherwise(F.col("_why")))
         marked = marked.drop(f"_has_{col}")
+    if spark.sparkContext.getCheckpointDir():
+        marked = marked.checkpoint(eager=True)  # both outputs below read it once
     cols = S.SCHEMAS[table].fieldNames()
     clean = marked.where(F.col("_why").isNull()).select(*cols)
     quarantine = marked.where(F.col("_why").isNotNull()).select(
@@ -98,9 +100,10 @@ def load_raw_tables(spark: SparkSession, root: str, out_dir: str,
         good.write.mode("overwrite").parquet(f"{out_dir}/{table}")
         bad.write.mode("overwrite" if i == 0 else "append").parquet(f"{out_dir}/quarantine")
         clean[table] = spark.read.parquet(f"{out_dir}/{table}")
-        read_n = raw.count()
-        unique_n = (raw.dropDuplicates([S.KEYS[table]]) if table in ("order_items", "payments")
-                    else raw.dropDuplicates()).count()
+        # Rows read and distinct rows in one pass over the file.
+        copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+        counts = copies.agg(F.sum("_n").alias("read"), F.count(F.lit(1)).alias("unique")).first()
+        read_n, unique_n = int(counts["read"] or 0), int(counts["unique"] or 0)
         loaded = clean[table].count()
         stats.append((table, read_n, read_n - unique_n, loaded, unique_n - loaded))
     return spark.createDataFrame(stats, "table_name string, rows_read bigint, repeats_dropped bigint, "

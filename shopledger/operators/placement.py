@@ -19,14 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions import money as M
-from shopledger.functions.ordering import global_running_sum
-from shopledger.operators.changes import allocate_ids, line_totals
+from shopledger.functions.ordering import global_row_number, global_running_sum
+from shopledger.operators.changes import allocate_ids
 from shopledger.sources import schemas as S
 from shopledger.sources.tables import RetailTables
 
-INGEST_REASONS = ["unknown_customer", "bad_header", "bad_line", "repeated_product"]
-
-
 def ingest_orders(t: RetailTables, new_orders: DataFrame, new_items: DataFrame) -> dict[str, DataFrame]:
     """Validate a batch of new orders with their lines and admit the valid ones whole.
 
@@ -152,6 +149,11 @@ def settle_stock(spark: SparkSession, lines: DataFrame, stock: DataFrame) -> Dat
     return decided.unionByName(accepted)
 
 
+def _max_key(df: DataFrame, key: str) -> F.Column:
+    """The largest existing key as a literal (0 for an empty table)."""
+    return F.lit(int(df.agg(F.max(key)).first()[0] or 0))
+
+
 def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: DataFrame | None = None) -> dict[str, DataFrame]:
     """Settle order requests in request order against stock.
 
@@ -175,30 +177,38 @@ def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: Data
     outcome = outcome.select("request_id", is_ok.alias("accepted"),
                              F.when(F.col("reason").isNotNull(), F.col("reason"))
                              .when(~is_ok, F.lit("insufficient_stock")).alias("reason"))
+    lines = _freeze(spark, lines)
+    outcome = _freeze(spark, outcome)
     accepted_lines = lines.join(outcome.where(F.col("accepted")), "request_id", "left_semi")
     priced = accepted_lines.join(t.products.select("product_id", "price"), "product_id")
     totals = priced.groupBy("request_id").agg(F.round(F.sum(M.gross_amount("quantity", "price")), 2).alias("_t"))
     outcome = outcome.join(totals, "request_id", "left").select(
         "request_id", "accepted", "reason", F.when(F.col("accepted"), F.col("_t")).cast(M.SUM_MONEY).alias("total_amount"))
+    outcome = _freeze(spark, outcome)
 
     used = accepted_lines.groupBy("product_id").agg(F.sum("quantity").alias("_used"))
     new_stock = stock.join(used, "product_id", "left").select(
         "product_id", (F.col("stock") - F.coalesce(F.col("_used"), F.lit(0))).cast("int").alias("stock"))
 
+    # One numbering of the accepted requests gives both the order and the payment ids.
     ok = requests.join(outcome.where(F.col("accepted")).select("request_id", "total_amount"), "request_id")
-    headers = ok.select("request_id", "customer_id", F.to_date("requested_at").alias("order_date"),
+    ok = global_row_number(ok, [F.col("request_id").asc()], "_n")
+    top_order, top_item, top_payment = (_max_key(t.orders, "order_id"), _max_key(t.items_raw, "order_item_id"),
+                                        _max_key(t.payments_raw, "payment_id"))
+    headers = ok.select("request_id", (F.col("_n") + top_order).cast("bigint").alias("order_id"),
+                        (F.col("_n") + top_payment).cast("bigint").alias("_payment_id"),
+                        "customer_id", F.to_date("requested_at").alias("order_date"),
                         F.lit("PLACED").alias("status"), F.coalesce(F.col("channel"), F.lit("WEB")).alias("channel"),
                         F.col("total_amount").cast("decimal(12,2)").alias("total_amount"),
                         F.coalesce(F.col("method"), F.lit("UPI")).alias("_method"))
-    headers = allocate_ids(spark, headers, t.orders, "order_id", [F.col("request_id").asc()])
     new_lines = priced.join(headers.select("request_id", "order_id"), "request_id").select(
         "request_id", "product_id", "quantity", F.col("price").alias("unit_price"),
         F.lit(0).cast("decimal(5,4)").alias("discount_pct"), "order_id")
-    new_lines = allocate_ids(spark, new_lines, t.items_raw, "order_item_id",
-                             [F.col("request_id").asc(), F.col("product_id").asc()])
-    pays = headers.select("order_id", F.col("order_date").alias("payment_date"), F.col("total_amount").alias("amount"),
-                          F.col("_method").alias("method"), F.lit("PENDING").alias("payment_status"))
-    pays = allocate_ids(spark, pays, t.payments_raw, "payment_id", [F.col("order_id").asc()])
+    new_lines = global_row_number(new_lines, [F.col("request_id").asc(), F.col("product_id").asc()], "_n")
+    new_lines = new_lines.withColumn("order_item_id", (F.col("_n") + top_item).cast("bigint"))
+    pays = headers.select(F.col("_payment_id").alias("payment_id"), "order_id", F.col("order_date").alias("payment_date"),
+                          F.col("total_amount").alias("amount"), F.col("_method").alias("method"),
+                          F.lit("PENDING").alias("payment_status"))
     rejects = requests.join(outcome.where(~F.col("accepted")).select("request_id", "reason"), "request_id")
     return {
         "outcome": outcome,

@@ -20,16 +20,7 @@ from shopledger.functions.sqltext import HIST, ITEMS, NET, PAYS
 from shopledger.operators.placement import place_orders
 from shopledger.sources import schemas as S
 from shopledger.sources.tables import FrameTables, RetailTables
-from shopledger.streaming.store import KeyedStore, read_feed, replace_by_key
-
-
-def _run(query, once: bool = True):
-    """Drive a started query until the available input is processed, then stop it."""
-    q = query
-    q.processAllAvailable()
-    if once:
-        q.stop()
-    return q
+from shopledger.streaming.store import KeyedStore, replace_by_key
 
 
 def _start(stream: DataFrame, checkpoint: str, batch_fn, mode: str = "append", trigger_once: bool = True):
@@ -138,6 +129,7 @@ def place_orders_stream(spark: SparkSession, t: RetailTables, feed: DataFrame, w
     into its own folder, so a replayed batch rewrites identical files.
     """
     def write_batch(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
         if epoch == 0:
             stock = t.products.select("product_id", "stock")
         else:
@@ -150,6 +142,7 @@ def place_orders_stream(spark: SparkSession, t: RetailTables, feed: DataFrame, w
         res = place_orders(FrameTables(spark, frames), requests=batch, stock=stock)
         for name in ("outcome", "order_headers", "order_items", "payments", "stock", "rejects"):
             res[name].write.mode("overwrite").parquet(f"{work}/epoch={epoch}/{name}")
+        batch.unpersist()
 
     return _start(feed, checkpoint, write_batch)
 

@@ -66,6 +66,14 @@ def accepted_price_changes(t: RetailTables, start=dt.date(2023, 1, 1)) -> DataFr
             .agg(F.max_by("new_price", "change_id").alias("new_price")))
 
 
+def scd2_seed(products: DataFrame, valid_from=dt.date(2023, 1, 1)) -> DataFrame:
+    """One open, current version per product from ``valid_from`` (keys allocated in product order)."""
+    seeded = products.select("product_id", F.lit(valid_from).cast("date").alias("valid_from"),
+                             F.lit(OPEN_END).alias("valid_to"), "price", "cost_price", "product_name", "category",
+                             F.lit(True).alias("is_current"))
+    return global_row_number(seeded, [F.col("product_id").asc()], "product_sk")
+
+
 def price_history_scd2(t: RetailTables, start=dt.date(2023, 1, 1)) -> dict[str, DataFrame]:
     """Type 2 price history of every product, and the catalogue at its current prices.
 

@@ -115,3 +115,16 @@ REFERENCE_SQL = {
     "materialize_monthly_revenue": MATERIALIZE_MONTHLY_REVENUE_SQL,
     "partition_orders_by_year": PARTITION_ORDERS_BY_YEAR_SQL,
 }
+
+
+def append_rows(table: DataFrame, rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Append ``rows`` to ``table`` by column name, cast to the table's types.
+
+    Columns missing from ``rows`` are NULL. With ``path`` the cast rows are
+    also appended to the table's files there.
+    """
+    aligned = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                            for f in table.schema.fields])
+    if path is not None:
+        aligned.write.mode("append").parquet(path)
+    return table.unionByName(aligned)

@@ -252,6 +252,10 @@ def revenue_between(spark, root) -> DataFrame:
     return lookups.revenue_between(_t(spark, root))
 
 
+def settlement_lag(spark, root) -> DataFrame:
+    return lookups.settlement_lag(_t(spark, root))
+
+
 # Growth, ranking, retention and segmentation
 def monthly_growth(spark, root) -> DataFrame:
     return growth.monthly_growth(_t(spark, root))

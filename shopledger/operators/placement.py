@@ -149,18 +149,21 @@ def settle_stock(spark: SparkSession, lines: DataFrame, stock: DataFrame) -> Dat
     return decided.unionByName(accepted)
 
 
-def _max_key(df: DataFrame, key: str) -> F.Column:
-    """The largest existing key as a literal (0 for an empty table)."""
-    return F.lit(int(df.agg(F.max(key)).first()[0] or 0))
+def _max_key(df: DataFrame, key: str) -> int:
+    """The largest existing key (0 for an empty table)."""
+    return int(df.agg(F.max(key)).first()[0] or 0)
 
 
-def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: DataFrame | None = None) -> dict[str, DataFrame]:
+def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: DataFrame | None = None,
+                 id_floor: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """Settle order requests in request order against stock.
 
     ``stock`` (product_id, stock) defaults to the catalogue's. Returns
     ``outcome`` (request_id, accepted, reason, total_amount), the new
     ``order_headers``, ``order_items``, ``payments`` rows, the updated
-    ``stock`` and ``rejects``.
+    ``stock`` and ``rejects``. New ids continue from the largest existing
+    ``order_id``, ``order_item_id`` and ``payment_id``, or from ``id_floor``
+    when given (as a streaming run does between batches).
     """
     spark = t.spark
     requests = t.order_requests if requests is None else requests
@@ -193,8 +196,10 @@ def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: Data
     # One numbering of the accepted requests gives both the order and the payment ids.
     ok = requests.join(outcome.where(F.col("accepted")).select("request_id", "total_amount"), "request_id")
     ok = global_row_number(ok, [F.col("request_id").asc()], "_n")
-    top_order, top_item, top_payment = (_max_key(t.orders, "order_id"), _max_key(t.items_raw, "order_item_id"),
-                                        _max_key(t.payments_raw, "payment_id"))
+    if id_floor is None:
+        id_floor = {"order_id": _max_key(t.orders, "order_id"), "order_item_id": _max_key(t.items_raw, "order_item_id"),
+                    "payment_id": _max_key(t.payments_raw, "payment_id")}
+    top_order, top_item, top_payment = (F.lit(id_floor[k]) for k in ("order_id", "order_item_id", "payment_id"))
     headers = ok.select("request_id", (F.col("_n") + top_order).cast("bigint").alias("order_id"),
                         (F.col("_n") + top_payment).cast("bigint").alias("_payment_id"),
                         "customer_id", F.to_date("requested_at").alias("order_date"),
@@ -217,4 +222,13 @@ def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: Data
         "payments": pays.select(*S.PAYMENTS.fieldNames()),
         "stock": new_stock,
         "rejects": rejects,
+        "ids": _next_floor(spark, id_floor, headers, new_lines),
     }
+
+
+def _next_floor(spark: SparkSession, floor: dict[str, int], headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row: the largest ids after this settlement, where the next one continues."""
+    h = headers.agg(F.max("order_id"), F.max("_payment_id")).first()
+    i = lines.agg(F.max("order_item_id")).first()
+    row = (int(h[0] or floor["order_id"]), int(i[0] or floor["order_item_id"]), int(h[1] or floor["payment_id"]))
+    return spark.createDataFrame([row], "order_id bigint, order_item_id bigint, payment_id bigint")

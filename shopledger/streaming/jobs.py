@@ -19,7 +19,7 @@ from shopledger.functions import money as M
 from shopledger.functions.sqltext import HIST, ITEMS, NET, PAYS
 from shopledger.operators.placement import place_orders
 from shopledger.sources import schemas as S
-from shopledger.sources.tables import FrameTables, RetailTables
+from shopledger.sources.tables import RetailTables
 from shopledger.streaming.store import KeyedStore, replace_by_key
 
 
@@ -124,40 +124,27 @@ def order_totals_stream(spark: SparkSession, feed: DataFrame, store: KeyedStore,
 def place_orders_stream(spark: SparkSession, t: RetailTables, feed: DataFrame, work: str, checkpoint: str):
     """Start the settlement query; stock and new ids carry over from batch to batch.
 
-    Batch ``n`` starts from the stock written by batch ``n - 1`` (the
-    catalogue's for the first) and writes its outcome, new rows and stock
-    into its own folder, so a replayed batch rewrites identical files.
+    Batch ``n`` starts from the stock and the largest ids written by batch
+    ``n - 1`` (the catalogue's and the tables' for the first) and writes its
+    outcome, new rows, stock and ids into its own folder, so a replayed
+    batch rewrites identical files.
     """
     def write_batch(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         if epoch == 0:
             stock = t.products.select("product_id", "stock")
+            floor = None
         else:
             stock = spark.read.parquet(f"{work}/epoch={epoch - 1}/stock")
-        frames = {name: getattr(t, attr) for name, attr in
-                  [("products", "products"), ("customers", "customers"), ("order_requests", "order_requests")]}
-        frames["order_headers"] = _so_far(spark, work, epoch, "order_headers", t.orders)
-        frames["order_items"] = _so_far(spark, work, epoch, "order_items", t.items_raw)
-        frames["payments"] = _so_far(spark, work, epoch, "payments", t.payments_raw)
-        res = place_orders(FrameTables(spark, frames), requests=batch, stock=stock)
-        for name in ("outcome", "order_headers", "order_items", "payments", "stock", "rejects"):
+            floor = spark.read.parquet(f"{work}/epoch={epoch - 1}/ids").first().asDict()
+        res = place_orders(t, requests=batch, stock=stock, id_floor=floor)
+        for name in ("outcome", "order_headers", "order_items", "payments", "stock", "rejects", "ids"):
             res[name].write.mode("overwrite").parquet(f"{work}/epoch={epoch}/{name}")
         batch.unpersist()
 
     return _start(feed, checkpoint, write_batch)
 
 
-def _so_far(spark: SparkSession, work: str, epoch: int, name: str, base: DataFrame) -> DataFrame:
-    """The base table plus the rows that earlier batches added."""
-    frames = [base]
-    for e in range(epoch):
-        frames.append(spark.read.schema(base.schema).parquet(f"{work}/epoch={e}/{name}"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def read_stream_outcomes(spark: SparkSession, work: str) -> DataFrame:
     """Outcome rows of every settled batch."""
     schema = "request_id bigint, accepted boolean, reason string, total_amount decimal(22,2)"

@@ -108,3 +108,7 @@ def test_place_orders_stream_equals_one_pass(spark, scratch):
     streamed = {r["request_id"]: (r["accepted"], r["reason"])
                 for r in streams.read_stream_outcomes(spark, work).collect()}
     assert streamed == once
+    ids = [r["order_id"] for r in spark.read.option("basePath", work).parquet(f"{work}/epoch=*/order_headers").collect()]
+    assert len(ids) == len(set(ids)) == sum(1 for v in once.values() if v[0])
+    pays = [r["payment_id"] for r in spark.read.option("basePath", work).parquet(f"{work}/epoch=*/payments").collect()]
+    assert len(pays) == len(set(pays)) == len(ids)

@@ -79,3 +79,13 @@ def global_running_sum(df: DataFrame, order: list[Column], value: str, name: str
     running = F.sum(value).over(within)
     return summed.withColumn(name, F.when(F.col("_offset").isNull(), running)
                              .otherwise(F.col("_offset") + running)).drop("_rid", "_part", "_offset")
+
+
+def freeze(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once for several later passes: a reliable checkpoint in the
+    shared folder when one is configured, else a cached copy."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    cached.count()
+    return cached

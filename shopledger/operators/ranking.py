@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions import money as M
 from shopledger.functions.dates import date_lit, days_between
-from shopledger.functions.ordering import global_row_number, global_running_sum, tile, top_n
+from shopledger.functions.ordering import freeze, global_row_number, global_running_sum, tile, top_n
 from shopledger.functions.sqltext import ITEMS, NET, money_mean, pct, ratio, rnd
 from shopledger.operators.sales import completed_orders, product_name_sales
 from shopledger.sources.schemas import DEFAULT_AS_OF
@@ -36,7 +36,7 @@ def customer_ranking(t: RetailTables, n: int = 20) -> DataFrame:
     with the last one, so the distinct revenues at or above the n-th value
     (at most n of them) settle every rank.
     """
-    buyers = buyer_totals(t).drop("_last")
+    buyers = freeze(buyer_totals(t).drop("_last"))
     top = top_n(buyers, [F.col("revenue").desc(), F.col("customer_id").asc()], n, "row_num")
     bound = top.agg(F.min("revenue").alias("lo")).first()["lo"]
     total = buyers.count()
@@ -84,7 +84,7 @@ def pareto(t: RetailTables, cutoff=80) -> DataFrame:
     revenue values, joined back to the ranked groups.
     """
     from decimal import Decimal
-    g = product_name_sales(t).select("product_name", "category", "_rev")
+    g = freeze(product_name_sales(t).select("product_name", "category", "_rev"))
     stats = g.agg(F.sum("_rev").alias("total"), F.count(F.lit(1)).alias("groups")).first()
     if not stats["groups"]:
         return t.spark.createDataFrame([], "rank int, product_name string, category string, revenue decimal(22,2), "
@@ -117,9 +117,9 @@ def rfm_segment(r="r_score", f="f_score", m="m_score"):
 
 def rfm_scores(t: RetailTables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary quintiles and a segment for every existing buyer."""
-    b = buyer_totals(t).select("customer_id", "name", "city",
-                               days_between("_last", date_lit(as_of)).alias("recency_days"),
-                               F.col("orders").alias("frequency"), F.col("revenue").alias("monetary"))
+    b = freeze(buyer_totals(t).select("customer_id", "name", "city",
+                                      days_between("_last", date_lit(as_of)).alias("recency_days"),
+                                      F.col("orders").alias("frequency"), F.col("revenue").alias("monetary")))
     total = F.lit(b.count())
     b = global_row_number(b, [F.col("recency_days").desc(), F.col("customer_id").asc()], "_r")
     b = global_row_number(b, [F.col("frequency").asc(), F.col("customer_id").asc()], "_f")

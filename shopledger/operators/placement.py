@@ -133,16 +133,16 @@ def settle_stock(spark: SparkSession, lines: DataFrame, stock: DataFrame) -> Dat
         live = live.withColumn("_acc_qty", F.when(F.col("_state") == "A", F.col("quantity")).otherwise(F.lit(0)))
         live = _running_before(live, "quantity", "_before_all", small)
         live = _running_before(live, "_acc_qty", "_before_acc", small)
-        verdict = (live.groupBy("request_id", "_state")
+        decision = (live.groupBy("request_id", "_state")
                    .agg(F.min(F.col("quantity") + F.col("_before_all") <= F.col("stock")).alias("_fits_all"),
                         F.max(F.col("quantity") + F.col("_before_acc") > F.col("stock")).alias("_fails_acc")))
-        verdict = _freeze(spark, verdict.withColumn(
+        decision = _freeze(spark, decision.withColumn(
             "_next", F.when(F.col("_state") == "A", "A").when(F.col("_fits_all"), "A")
             .when(F.col("_fails_acc"), "R").otherwise("U")))
         decided = decided.unionByName(
-            verdict.where(F.col("_next") == "R").select("request_id", F.lit(False).alias("accepted")))
+            decision.where(F.col("_next") == "R").select("request_id", F.lit(False).alias("accepted")))
         # Rejected requests leave the competition; accepted ones keep claiming their stock.
-        state = verdict.where(F.col("_next") != "R").select("request_id", F.col("_next").alias("_state"))
+        state = decision.where(F.col("_next") != "R").select("request_id", F.col("_next").alias("_state"))
         if state.where(F.col("_state") == "U").isEmpty():
             break
     accepted = state.where(F.col("_state") == "A").select("request_id", F.lit(True).alias("accepted"))
@@ -174,8 +174,8 @@ def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: Data
     demand = lines.groupBy("product_id").agg(F.sum("quantity").alias("_demand"))
     tight = demand.join(stock, "product_id").where(F.col("_demand") > F.col("stock")).select("product_id")
     contested = lines.join(tight, "product_id", "left_semi")
-    verdicts = settle_stock(spark, contested, stock)
-    outcome = checks.join(verdicts, "request_id", "left")
+    decisions = settle_stock(spark, contested, stock)
+    outcome = checks.join(decisions, "request_id", "left")
     is_ok = F.col("reason").isNull() & F.coalesce(F.col("accepted"), F.lit(True))
     outcome = outcome.select("request_id", is_ok.alias("accepted"),
                              F.when(F.col("reason").isNotNull(), F.col("reason"))

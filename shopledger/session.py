@@ -1,8 +1,9 @@
 """Session settings and the shared work folder.
 
 Jobs that write tables put them under the folder named by the session's
-``spark.checkpoint.dir`` so that every executor sees the same files. Local
-runs and tests set that folder themselves when it is unset.
+``spark.checkpoint.dir`` (else its warehouse folder) so that every executor
+sees the same files; lineage is cut only with checkpoints in that shared
+folder. Local runs and tests set it themselves when it is unset.
 """
 
 from __future__ import annotations
@@ -55,6 +56,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(path)
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write their tables: the shared checkpoint folder, else the session's warehouse."""
+    try:
+        return shared_dir(spark)
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` inside the shared folder."""
-    return f"{shared_dir(spark)}/shopledger/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of ``job`` under ``output_root``."""
+    return f"{output_root(spark)}/shopledger/{job}/{uuid.uuid4().hex}"

@@ -466,6 +466,11 @@ def daily_close(spark, root) -> DataFrame:
 
 
 # Streaming jobs: the whole table read as a stream, run until it is processed
+def _buckets(rows: int, per_bucket: int = 1_000_000) -> int:
+    """Hash buckets for an upserted table: about a million rows each, at least 16."""
+    return max(16, rows // per_bucket)
+
+
 def payments_stream_ingest(spark, root) -> DataFrame:
     out = new_run_dir(spark, "payments_ingest")
     q = streams.payments_ingest_stream(spark, read_feed(spark, root, "payments", "payments.parquet"), out,
@@ -486,7 +491,8 @@ def payments_stream_daily_cash(spark, root) -> DataFrame:
 
 def status_stream_current(spark, root) -> DataFrame:
     out = new_run_dir(spark, "status_current")
-    store = KeyedStore(spark, f"{out}/table", "order_id", streams.CURRENT_STATUS)
+    store = KeyedStore(spark, f"{out}/table", "order_id", streams.CURRENT_STATUS,
+                       buckets=_buckets(_t(spark, root).history_raw.count()))
     store.initialize()
     feed = read_feed(spark, root, "order_status_history", "order_status_history.parquet")
     q = streams.status_current_stream(spark, feed, store, f"{out}/_checkpoint")
@@ -497,7 +503,7 @@ def status_stream_current(spark, root) -> DataFrame:
 def order_totals_stream_refresh(spark, root) -> DataFrame:
     t = _t(spark, root)
     out = new_run_dir(spark, "order_totals")
-    store = KeyedStore(spark, f"{out}/table", "order_id", streams.ORDER_TOTALS)
+    store = KeyedStore(spark, f"{out}/table", "order_id", streams.ORDER_TOTALS, buckets=_buckets(t.orders.count()))
     store.initialize(t.orders)
     q = streams.order_totals_stream(spark, read_feed(spark, root, "order_items", "order_items.parquet"), store,
                                     f"{out}/_checkpoint")

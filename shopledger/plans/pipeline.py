@@ -98,14 +98,19 @@ def _run_step(spark: SparkSession, name: str, root: str, work: str, as_of) -> in
     raise ValueError(name)
 
 
-def daily_close(spark: SparkSession, root: str, work: str, as_of=S.DEFAULT_AS_OF) -> DataFrame:
+def daily_close(spark: SparkSession, root: str, work: str, as_of=S.DEFAULT_AS_OF,
+                stop_after: int | None = None) -> DataFrame:
     """Run (or resume) the nightly close over the raw tables in ``root`` inside folder ``work``.
 
     Returns one row per step: step_no, step_name, rows_out, failed. A
     step that needs a failed step is skipped and marked failed.
+    ``stop_after`` ends the run after that step (for example to close in
+    two sittings); a later call with the same ``work`` carries on.
     """
     results: dict[str, tuple] = {}
     for i, name in enumerate(STEPS, start=1):
+        if stop_after is not None and i > stop_after:
+            break
         done = _done_marker(spark, work, i)
         if done is not None:
             results[name] = (i, name, done["rows_out"], done["failed"])
@@ -120,7 +125,7 @@ def daily_close(spark: SparkSession, root: str, work: str, as_of=S.DEFAULT_AS_OF
         spark.createDataFrame([row], STEP_SCHEMA).coalesce(1).write.mode("overwrite").json(
             f"{work}/_progress/step_{i}")
         results[name] = row
-    rows = [results[n] for n in STEPS]
+    rows = [results[n] for n in STEPS if n in results]
     stamp = dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
     log = [f"{stamp} step {r[0]} {r[1]} rows_out={r[2]} failed={r[3]}" for r in rows]
     spark.createDataFrame([(line,) for line in log], "value string").coalesce(1).write.mode("overwrite").text(

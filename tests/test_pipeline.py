@@ -28,3 +28,18 @@ def test_daily_close_runs_then_resumes_without_rework(spark, sf0001, scratch):
     assert again == first
     csv = spark.read.option("header", True).csv(os.path.join(work, "reports", "r02_monthly_trend"))
     assert csv.columns[0] == "order_month"
+
+
+def test_daily_close_in_two_sittings_matches_one_run(spark, sf0001, scratch):
+    whole = {r["step_no"]: (r["rows_out"], r["failed"])
+             for r in pipeline.daily_close(spark, sf0001, os.path.join(scratch, "one")).collect()}
+    work = os.path.join(scratch, "two")
+    part = pipeline.daily_close(spark, sf0001, work, stop_after=2).collect()
+    assert [r["step_no"] for r in part] == [1, 2]
+    first_marker = spark.read.json(os.path.join(work, "_progress", "step_1")).inputFiles()
+    rest = {r["step_no"]: (r["rows_out"], r["failed"]) for r in pipeline.daily_close(spark, sf0001, work).collect()}
+    assert rest == whole
+    # Step 1 was not run again: its marker files are the ones the first sitting wrote.
+    assert spark.read.json(os.path.join(work, "_progress", "step_1")).inputFiles() == first_marker
+    months = spark.read.parquet(os.path.join(work, "monthly_revenue")).count()
+    assert months == spark.read.parquet(os.path.join(scratch, "one", "monthly_revenue")).count()

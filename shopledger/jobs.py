@@ -414,6 +414,10 @@ def order_status_timeline(spark, root) -> DataFrame:
     return history.order_status_timeline(_t(spark, root))
 
 
+def fulfilment_lead_times(spark, root) -> DataFrame:
+    return history.fulfilment_lead_times(_t(spark, root))
+
+
 def price_history_scd2(spark, root) -> DataFrame:
     """Build the price history; write versions and repriced products; return the versions."""
     out = new_run_dir(spark, "price_history_scd2")

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopledger.functions import money as M
 from shopledger.functions.ordering import global_row_number
-from shopledger.functions.sqltext import HIST
+from shopledger.functions.sqltext import HIST, ratio
 from shopledger.operators.changes import allocate_ids, latest_status_changes
 from shopledger.sources.schemas import OPEN_END
 from shopledger.sources.tables import RetailTables
@@ -55,6 +56,30 @@ def order_status_timeline(t: RetailTables) -> DataFrame:
                       days.alias("days_to_complete"))
 
 
+def fulfilment_lead_times(t: RetailTables) -> DataFrame:
+    """Per channel: how long logged orders took from order date to completion, and from shipping to completion.
+
+    Uses the first logged COMPLETED and SHIPPED times per order (exact
+    repeats once). ``orders_completed`` counts orders with a logged
+    completion; the shipping lead covers those also logged as shipped.
+    Means are whole days (UTC dates) to one place, half away from zero.
+    """
+    timeline = order_status_timeline(t).where(F.col("completed_at").isNotNull())
+    channel = t.orders.select("order_id", "channel")
+    ship_days = F.datediff(F.to_date("completed_at"), F.to_date("shipped_at"))
+    g = (timeline.join(channel, "order_id").groupBy("channel")
+         .agg(F.count(F.lit(1)).cast("bigint").alias("orders_completed"),
+              F.sum("days_to_complete").alias("_order_days"),
+              F.max("days_to_complete").alias("longest_days_to_complete"),
+              F.count("shipped_at").cast("bigint").alias("orders_shipped_first"),
+              F.sum(ship_days).alias("_ship_days")))
+    return g.select("channel", "orders_completed",
+                    M.rounded_ratio("_order_days", "orders_completed", 1, type_="double").alias("avg_days_to_complete"),
+                    "longest_days_to_complete", "orders_shipped_first",
+                    M.rounded_ratio("_ship_days", "orders_shipped_first", 1, type_="double")
+                    .alias("avg_days_ship_to_complete"))
+
+
 def accepted_price_changes(t: RetailTables, start=dt.date(2023, 1, 1)) -> DataFrame:
     """Price changes that apply: known product, price > 0 and not below cost, dated after
     ``start``; of several on one product and day the highest change id."""
@@ -133,7 +158,18 @@ SELECT w.product_id, w.valid_from, coalesce(CAST(w.nxt - INTERVAL 1 DAY AS DATE)
        row_number() OVER (ORDER BY w.product_id, w.valid_from) AS product_sk
 FROM w JOIN products p ON p.product_id = w.product_id"""
 
+FULFILMENT_LEAD_TIMES_SQL = f"""
+WITH tl AS ({ORDER_STATUS_TIMELINE_SQL}),
+     w AS (SELECT o.channel, tl.days_to_complete, tl.shipped_at,
+                  CAST(CAST(tl.completed_at AS DATE) - CAST(tl.shipped_at AS DATE) AS INT) AS ship_days
+           FROM tl JOIN order_headers o ON o.order_id = tl.order_id WHERE tl.completed_at IS NOT NULL)
+SELECT channel, count(*) AS orders_completed, {ratio("sum(days_to_complete)", "count(*)", 1)} AS avg_days_to_complete,
+       max(days_to_complete) AS longest_days_to_complete, count(shipped_at) AS orders_shipped_first,
+       {ratio("sum(ship_days)", "count(shipped_at)", 1)} AS avg_days_ship_to_complete
+FROM w GROUP BY channel"""
+
 REFERENCE_SQL = {
+    "fulfilment_lead_times": FULFILMENT_LEAD_TIMES_SQL,
     "order_status_audit": ORDER_STATUS_AUDIT_SQL, "order_status_timeline": ORDER_STATUS_TIMELINE_SQL,
     "price_history_scd2": PRICE_HISTORY_SCD2_SQL,
 }

@@ -156,16 +156,20 @@ def r10_payment_reconciliation(v: Views) -> DataFrame:
 
 
 def r11_loss_analysis(v: Views) -> DataFrame:
+    # An order has one status, so after summing lines per (category, order) the
+    # distinct order counts are plain conditional counts (no expand of the rows).
+    per_order = (v.order_lines.groupBy("category", "order_id", "order_status")
+                 .agg(F.sum("line_revenue").alias("_rev")))
     st = F.col("order_status")
     cancelled, returned = st == "CANCELLED", st == "RETURNED"
     lost = st.isin("CANCELLED", "RETURNED")
-    per_cat = (v.order_lines.groupBy("category")
-               .agg(F.countDistinct(F.when(cancelled, F.col("order_id"))).cast("bigint").alias("cancelled_orders"),
-                    F.countDistinct(F.when(returned, F.col("order_id"))).cast("bigint").alias("returned_orders"),
-                    F.sum(F.when(cancelled, F.col("line_revenue"))).cast(M.SUM_MONEY).alias("cancelled_value"),
-                    F.sum(F.when(returned, F.col("line_revenue"))).cast(M.SUM_MONEY).alias("returned_value"),
-                    F.sum(F.when(lost, F.col("line_revenue"))).cast(M.SUM_MONEY).alias("total_lost_value"),
-                    F.sum("line_revenue").alias("_all")))
+    per_cat = (per_order.groupBy("category")
+               .agg(F.count_if(cancelled).cast("bigint").alias("cancelled_orders"),
+                    F.count_if(returned).cast("bigint").alias("returned_orders"),
+                    F.sum(F.when(cancelled, F.col("_rev"))).cast(M.SUM_MONEY).alias("cancelled_value"),
+                    F.sum(F.when(returned, F.col("_rev"))).cast(M.SUM_MONEY).alias("returned_value"),
+                    F.sum(F.when(lost, F.col("_rev"))).cast(M.SUM_MONEY).alias("total_lost_value"),
+                    F.sum("_rev").alias("_all")))
     return per_cat.withColumn("loss_rate_pct", M.pct("total_lost_value", "_all", 1)).drop("_all")
 
 

@@ -13,9 +13,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC dates, adaptive execution with skew
-#: splitting, and no web UI.
+#: splitting, streaming state kept in RocksDB (off-heap, spills to local
+#: disk, snapshots to the checkpoint folder), and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

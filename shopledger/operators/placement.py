@@ -168,9 +168,10 @@ def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: Data
     spark = t.spark
     requests = t.order_requests if requests is None else requests
     stock = t.products.select("product_id", "stock") if stock is None else stock
-    checks = static_checks(requests, t.customers, t.products)
+    checks = _freeze(spark, static_checks(requests, t.customers, t.products))
     valid = checks.where(F.col("reason").isNull()).select("request_id")
-    lines = request_lines(requests).join(valid, "request_id", "left_semi").select("request_id", "product_id", "quantity")
+    lines = _freeze(spark, request_lines(requests).join(valid, "request_id", "left_semi")
+                    .select("request_id", "product_id", "quantity"))
     demand = lines.groupBy("product_id").agg(F.sum("quantity").alias("_demand"))
     tight = demand.join(stock, "product_id").where(F.col("_demand") > F.col("stock")).select("product_id")
     contested = lines.join(tight, "product_id", "left_semi")
@@ -180,7 +181,6 @@ def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: Data
     outcome = outcome.select("request_id", is_ok.alias("accepted"),
                              F.when(F.col("reason").isNotNull(), F.col("reason"))
                              .when(~is_ok, F.lit("insufficient_stock")).alias("reason"))
-    lines = _freeze(spark, lines)
     outcome = _freeze(spark, outcome)
     accepted_lines = lines.join(outcome.where(F.col("accepted")), "request_id", "left_semi")
     priced = accepted_lines.join(t.products.select("product_id", "price"), "product_id")

@@ -30,7 +30,7 @@ def line_totals(items: DataFrame) -> DataFrame:
             .agg(F.sum(F.round(M.net_amount(), 2)).cast(M.SUM_MONEY).alias("_lines_total")))
 
 
-def allocate_ids(spark, rows: DataFrame, existing: DataFrame, key: str, order: list) -> DataFrame:
+def allocate_ids(rows: DataFrame, existing: DataFrame, key: str, order: list) -> DataFrame:
     """Give ``rows`` new values of ``key``: the existing maximum plus 1, 2, ... in ``order``."""
     top = existing.agg(F.max(key).alias("m")).first()["m"] or 0
     numbered = global_row_number(rows, order, "_new_n")
@@ -61,7 +61,7 @@ def record_payments(t: RetailTables, order_ids: DataFrame | None = None, payment
     new = listed.select("order_id", F.lit(payment_date).cast("date").alias("payment_date"),
                         F.col("total_amount").alias("amount"), F.lit(method).alias("method"),
                         F.lit(status).alias("payment_status"))
-    new = allocate_ids(t.spark, new, t.payments_raw, "payment_id", [F.col("order_id").asc()])
+    new = allocate_ids(new, t.payments_raw, "payment_id", [F.col("order_id").asc()])
     return t.payments_raw.unionByName(new.select(*t.payments_raw.columns))
 
 

@@ -34,7 +34,7 @@ def order_status_audit(t: RetailTables, changed_at=DEFAULT_CHANGED_AT, changed_b
     orders = joined.select("order_id", "customer_id", "order_date",
                            F.coalesce(F.col("_new_status"), F.col("status")).alias("status"),
                            "channel", "total_amount")
-    logged = allocate_ids(t.spark, audit, t.history_raw, "history_id", [F.col("order_id").asc()])
+    logged = allocate_ids(audit, t.history_raw, "history_id", [F.col("order_id").asc()])
     history = t.history_raw.unionByName(logged.select(*t.history_raw.columns))
     return {"audit": audit, "order_headers": orders, "order_status_history": history}
 

@@ -58,7 +58,7 @@ def ingest_orders(t: RetailTables, new_orders: DataFrame, new_items: DataFrame)
     payments = admitted.select("order_id", F.col("order_date").alias("payment_date"),
                                F.col("total_amount").alias("amount"), F.lit("UPI").alias("method"),
                                F.lit("PAID").alias("payment_status"))
-    payments = allocate_ids(t.spark, payments, t.payments_raw, "payment_id", [F.col("order_id").asc()])
+    payments = allocate_ids(payments, t.payments_raw, "payment_id", [F.col("order_id").asc()])
     return {
         "outcome": outcome,
         "order_headers": t.orders.unionByName(admitted),

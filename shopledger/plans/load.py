@@ -58,7 +58,7 @@ def _first_holder_failure(df: DataFrame, table: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, raw: DataFrame, table: str, clean_parents: dict[str, DataFrame],
-                earliest_signup=S.EARLIEST_SIGNUP) -> tuple[DataFrame, DataFrame, dict]:
+                earliest_signup=S.EARLIEST_SIGNUP) -> tuple[DataFrame, DataFrame]:
     """Split one raw table into clean rows and quarantined rows (with ``broken_rule``)."""
     key = S.KEYS[table]
     unique = raw.dropDuplicates([key]) if table in ("order_items", "payments") else raw.dropDuplicates()
@@ -81,7 +81,7 @@ def clean_table(spark: SparkSession, raw: DataFrame, table: str, clean_parents:
     quarantine = marked.where(F.col("_why").isNotNull()).select(
         F.lit(table).alias("table_name"), F.col("_why").alias("broken_rule"),
         F.to_json(F.struct(*cols)).alias("row_json"))
-    return clean, quarantine, {}
+    return clean, quarantine
 
 
 def load_raw_tables(spark: SparkSession, root: str, out_dir: str,
@@ -96,7 +96,7 @@ def load_raw_tables(spark: SparkSession, root: str, out_dir: str,
     stats = []
     for i, table in enumerate(S.CORE_TABLES):
         raw = read_table(spark, table_path(root, table), table)
-        good, bad, _ = clean_table(spark, raw, table, clean, earliest_signup)
+        good, bad = clean_table(spark, raw, table, clean, earliest_signup)
         good.write.mode("overwrite").parquet(f"{out_dir}/{table}")
         bad.write.mode("overwrite" if i == 0 else "append").parquet(f"{out_dir}/quarantine")
         clean[table] = spark.read.parquet(f"{out_dir}/{table}")

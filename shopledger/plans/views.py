@@ -346,7 +346,15 @@ SELECT order_month, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(22,2))
        {pct("sum(net_collected)", "sum(total_amount)")} AS collection_rate_pct
 FROM ({V_ORDER_SUMMARY_SQL}) GROUP BY order_month"""
 
+REGISTER_VIEWS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS view_name, count(*) AS rows FROM ({sql})"
+    for name, sql in [("v_order_lines", V_ORDER_LINES_SQL), ("v_order_summary", V_ORDER_SUMMARY_SQL),
+                      ("v_monthly_revenue", V_MONTHLY_REVENUE_SQL), ("v_product_performance", V_PRODUCT_PERFORMANCE_SQL),
+                      ("v_customer_value", V_CUSTOMER_VALUE_SQL),
+                      ("v_payment_reconciliation", V_PAYMENT_RECONCILIATION_SQL)])
+
 REFERENCE_SQL = {
+    "register_views": REGISTER_VIEWS_SQL,
     "v_order_lines": V_ORDER_LINES_SQL, "v_order_summary": V_ORDER_SUMMARY_SQL,
     "v_monthly_revenue": V_MONTHLY_REVENUE_SQL, "v_product_performance": V_PRODUCT_PERFORMANCE_SQL,
     "v_customer_value": V_CUSTOMER_VALUE_SQL, "v_payment_reconciliation": V_PAYMENT_RECONCILIATION_SQL,

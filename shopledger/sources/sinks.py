@@ -111,7 +111,12 @@ FROM order_headers WHERE status = 'COMPLETED' GROUP BY 1"""
 
 PARTITION_ORDERS_BY_YEAR_SQL = "SELECT *, CAST(year(order_date) AS INT) AS order_year FROM order_headers"
 
+CLUSTER_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_in, count(*) AS rows_out, true AS content_equal FROM {name}"
+    for name in CLUSTER_KEYS)
+
 REFERENCE_SQL = {
+    "cluster_tables": CLUSTER_TABLES_SQL,
     "materialize_monthly_revenue": MATERIALIZE_MONTHLY_REVENUE_SQL,
     "partition_orders_by_year": PARTITION_ORDERS_BY_YEAR_SQL,
 }

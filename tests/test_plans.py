@@ -48,3 +48,13 @@ def test_partitioned_orders_prune_years(spark, scratch, sf001):
     assert "PartitionFilters: [isnotnull(order_year" in plan
     assert df.count() == RetailTables(spark, sf001).orders.where(
         "order_date between date'2026-01-01' and date'2026-03-31'").count()
+
+
+def test_order_lines_are_shuffled_once(spark, sf001):
+    # De-duplication and the per-order aggregate share one hash partitioning of the lines by order_id.
+    plan = _plan(jobs.v_order_summary(spark, sf001))
+    lines = plan.splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "order_item_id" in line]
+    assert len(scans) == 1
+    above = [line for line in lines[:scans[0]] if "Exchange" in line]
+    assert "REPARTITION_BY_COL" in above[-1] and "hashpartitioning(order_id" in above[-1]

@@ -379,6 +379,10 @@ def restock(spark, root) -> DataFrame:
     return changes.restock(_t(spark, root))
 
 
+def stock_movement_summary(spark, root) -> DataFrame:
+    return changes.stock_movement_summary(_t(spark, root))
+
+
 def _write_all(frames: dict, out: str) -> None:
     for name, df in frames.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")

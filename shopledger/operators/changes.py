@@ -138,6 +138,27 @@ def delete_orders(t: RetailTables, order_ids: DataFrame | None = None,
     }
 
 
+def stock_movement_summary(t: RetailTables) -> DataFrame:
+    """Per catalogue product with movements: units in and out by kind, net change and last movement.
+
+    Exact repeated movements count once; movements of unknown products are
+    left out. Losses (damage, shrinkage) are reported as positive units.
+    """
+    d, reason = F.col("delta"), F.col("reason")
+    g = (t.stock_movements.join(t.products.select("product_id"), "product_id", "left_semi")
+         .groupBy("product_id")
+         .agg(F.count(F.lit(1)).cast("bigint").alias("movements"),
+              F.coalesce(F.sum(F.when(d > 0, d)), F.lit(0)).cast("bigint").alias("units_in"),
+              F.coalesce(F.sum(F.when(d < 0, -d)), F.lit(0)).cast("bigint").alias("units_out"),
+              F.sum(d).cast("bigint").alias("net_delta"),
+              F.coalesce(F.sum(F.when(reason == "RESTOCK", d)), F.lit(0)).cast("bigint").alias("restocked"),
+              F.coalesce(F.sum(F.when(reason == "CUSTOMER_RETURN", d)), F.lit(0)).cast("bigint").alias("returned"),
+              F.coalesce(F.sum(F.when(reason.isin("DAMAGE", "SHRINKAGE"), -d)), F.lit(0)).cast("bigint").alias("lost"),
+              F.coalesce(F.sum(F.when(reason == "RECOUNT", d)), F.lit(0)).cast("bigint").alias("recount_delta"),
+              F.max("moved_at").alias("last_moved_at")))
+    return g
+
+
 # Reference SQL (DuckDB) at the default parameters, for tests.
 REFRESH_ORDER_TOTALS_SQL = f"""
 SELECT o.order_id, o.customer_id, o.order_date, o.status, o.channel,
@@ -196,7 +217,20 @@ UNION ALL SELECT 'payments', (SELECT count(*) FROM payments),
        (SELECT count(*) FROM payments WHERE order_id IN (SELECT order_id FROM gone)),
        (SELECT count(*) FROM payments WHERE order_id NOT IN (SELECT order_id FROM gone))"""
 
+STOCK_MOVEMENT_SUMMARY_SQL = """
+SELECT product_id, count(*) AS movements, CAST(coalesce(sum(delta) FILTER (WHERE delta > 0), 0) AS BIGINT) AS units_in,
+       CAST(coalesce(sum(-delta) FILTER (WHERE delta < 0), 0) AS BIGINT) AS units_out,
+       CAST(sum(delta) AS BIGINT) AS net_delta,
+       CAST(coalesce(sum(delta) FILTER (WHERE reason = 'RESTOCK'), 0) AS BIGINT) AS restocked,
+       CAST(coalesce(sum(delta) FILTER (WHERE reason = 'CUSTOMER_RETURN'), 0) AS BIGINT) AS returned,
+       CAST(coalesce(sum(-delta) FILTER (WHERE reason IN ('DAMAGE', 'SHRINKAGE')), 0) AS BIGINT) AS lost,
+       CAST(coalesce(sum(delta) FILTER (WHERE reason = 'RECOUNT'), 0) AS BIGINT) AS recount_delta,
+       max(moved_at) AS last_moved_at
+FROM (SELECT DISTINCT * FROM stock_movements) m
+WHERE product_id IN (SELECT product_id FROM products) GROUP BY product_id"""
+
 REFERENCE_SQL = {
+    "stock_movement_summary": STOCK_MOVEMENT_SUMMARY_SQL,
     "refresh_order_totals": REFRESH_ORDER_TOTALS_SQL, "record_payments": RECORD_PAYMENTS_SQL,
     "set_order_status": SET_ORDER_STATUS_SQL, "consume_stock": CONSUME_STOCK_SQL,
     "reprice_unsold": REPRICE_UNSOLD_SQL, "restock": RESTOCK_SQL, "delete_orders": DELETE_ORDERS_SQL,

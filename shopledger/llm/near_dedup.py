@@ -11,9 +11,10 @@ Groups of copies stay cheap however large they are:
 * documents with equal sets are represented by the smallest id;
 * in each band bucket the documents are compared with the bucket's most
   central member first, not with each other;
-* what is then still apart is compared pair by pair, except pairs that cannot
-  be linked because their distances to the common centre differ too much
-  (Jaccard distance obeys the triangle inequality).
+* what is then still apart around one centre is compared in blocks that return
+  a spanning forest, not all links. Members so close to the centre that they
+  cannot reach anything apart are left out (Jaccard distance obeys the triangle
+  inequality).
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from shopledger.session import new_run_dir
 BAND_ROWS = 5
 #: Accepted chance that a pair exactly at the threshold shares no band.
 MISS_CHANCE = 1e-7
+#: Members of one centre that are compared with as many others in one task.
+BLOCK_MEMBERS = 400
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -119,6 +122,47 @@ def _compare(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
             .select("a", "b", "common", (F.size("left") + F.size("right") - F.col("common")).alias("joint")))
 
 
+def _link_members(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between the roots of members that share a centre and are similar.
+
+    Every two members of a centre meet in blocks of bounded size. A block
+    compares the full sets and returns at most one row per member.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    meetings = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
+    sets = _full_sets(docs.join(members.select("id").distinct(), "id", "left_semi"), width)
+    placed = members.join(sets, "id").select("centre", F.explode(meetings).alias("blocks"), "root", "shingles").select(
+        "centre", "blocks.*", "root", "shingles")
+
+    def link(table: pa.Table) -> pa.Table:
+        roots = table.column("root").to_numpy()
+        shingles = table.column("shingles").combine_chunks()
+        sizes = np.diff(shingles.offsets.to_numpy())
+        member = np.repeat(np.arange(len(roots)), sizes)
+        _, number, count = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = np.flatnonzero(count > 1)
+        common = np.zeros((len(roots), len(roots)), dtype=np.float32)
+        for at in range(0, len(shared), 8192):  # counts stay exact in single precision
+            part = shared[at:at + 8192]
+            inside = (number >= part[0]) & (number <= part[-1]) & (count[number] > 1)
+            held = np.zeros((len(roots), len(part)), dtype=np.float32)
+            held[member[inside], np.searchsorted(part, number[inside])] = 1
+            common += held @ held.T
+        linked = common * 100 >= (sizes[:, None] + sizes - common) * percent
+        np.fill_diagonal(linked, True)
+        label = roots
+        while True:  # members take the smallest root that they can reach inside the block
+            lower = np.where(linked, label, np.iinfo(np.int64).max).min(axis=1)
+            if (lower == label).all():
+                break
+            label = lower
+        moved = label != roots
+        return pa.table({"a": roots[moved], "b": label[moved]})
+
+    return placed.groupBy("centre", "i", "j").applyInArrow(link, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` of 100 or more.
@@ -154,22 +198,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     linked = F.col("common") * 100 >= F.col("joint") * percent
     roots = connected_components(spokes.where(linked).select("a", "b"))
 
-    # Pairs in a bucket whose members are still apart.
-    distance = spokes.select(F.col("a").alias("id"), F.col("b").alias("centre"), (1 - F.col("common") / F.col("joint")).alias("distance"))
-    placed = (crowded.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-              .join(centres.select("bucket", "centre"), "bucket").join(distance, ["id", "centre"], "left")
-              .select("bucket", "id", "n_shingles", "root", F.coalesce("distance", F.lit(0.0)).alias("distance")))
-    apart = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    placed = placed.join(apart.select("bucket"), "bucket", "left_semi")
-    other = placed.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "n_shingles", "root", "distance")])
-    slack = 1 - percent / 100 + 1e-9
-    pairs = (placed.join(other, "bucket")
-             .where("root < other_root AND id != other_id")
-             .where(F.abs(F.col("distance") - F.col("other_distance")) <= slack)
-             .where(F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent)
-             .where("distance > 0 AND other_distance > 0")  # pairs with the centre are settled
-             .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
-    _compare(pairs, named, width).where(linked).select("a", "b").write.parquet(f"{folder}/links")
+    # Two members of a bucket are both compared with its centre, so those still apart share a centre.
+    around = (spokes.select(F.col("b").alias("centre"), F.col("a").alias("id"), (1 - F.col("common") / F.col("joint")).alias("distance"))
+              .join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
+    slack = 1 - percent / 100
+    apart = around.groupBy("centre").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("members"),
+        F.min(F.when(F.col("distance") > slack, F.col("distance"))).alias("nearest")).where("low != high")
+    open_members = around.join(apart, "centre").where(F.col("distance") >= F.coalesce("nearest", F.lit(0.0)) - slack - 1e-9)
+    _link_members(open_members, named, width, percent).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     if links.head(1):
         roots = connected_components(links.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))

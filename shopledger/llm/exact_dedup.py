@@ -36,7 +36,8 @@ def track_copies(spark: SparkSession, store: str, groups: str, progress: str,
     changes nothing.
     """
     session = spark.newSession()
-    for key, value in STATE_CONF.items():
+    partitions = "spark.sql.shuffle.partitions"
+    for key, value in {**STATE_CONF, partitions: spark.conf.get(partitions)}.items():
         session.conf.set(key, value)
     reader = session.readStream.schema(session.read.parquet(store).schema)
     if max_files_per_trigger:

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,7 +34,7 @@ from shopledger.llm.words import bounded_slices
 
 BLOCK_TOKENS = 1 << 20
 #: Encoded chunks that a worker remembers; the memory is emptied when full.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 800_000
 FILE_SCHEMA = ("part int, block int, part_start bigint, doc_ids array<bigint>, lengths array<int>, "
                "by_rank array<int>, control binary, data binary")
 #: Byte length of each of the four ids that a control byte describes.
@@ -42,6 +43,11 @@ LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 #: Byte-level pre-tokenizers never join a blank that starts a word to what
 #: stands before it, so a text can be encoded chunk by chunk.
 _CHUNK = re.compile(r"(?= \S)")
+#: What may follow a word as one run; apostrophes start contractions and underscores are left to the library.
+_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"
+#: Byte-level vocabularies write each byte as a printable character: itself, or the next one from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = [chr(b) if b in _PRINTABLE else chr(256 + sum(x not in _PRINTABLE for x in range(b))) for b in range(256)]
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -73,6 +79,24 @@ def _encoder(tokenizer_json: str):
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[str, bytes] = {}
+    letters = str.maketrans(dict(enumerate(_BYTE_LETTERS)))
+
+    def word(text: str) -> bytes:
+        """The ids of one word or run of punctuation, straight from the merge model."""
+        spelled = text.replace(" ", _BYTE_LETTERS[32]) if text.isascii() else text.encode().decode("latin-1").translate(letters)
+        tokens = tokenizer.model.tokenize(spelled)
+        return array("I", [token.id for token in tokens]).tobytes()
+
+    def learn(chunks: set[str]) -> None:
+        others = []
+        for chunk in chunks:
+            body = chunk.rstrip(_PUNCTUATION)
+            if body[body[:1] == " ":].isalpha():
+                known[chunk] = word(body) + (word(chunk[len(body):]) if len(body) < len(chunk) else b"")
+            else:
+                others.append(chunk)
+        for chunk, coded in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[chunk] = array("I", coded.ids).tobytes()
 
     def encode(texts: list[str]) -> list[bytes]:
         chunked = [_CHUNK.split(text) for text in texts]
@@ -80,9 +104,7 @@ def _encoder(tokenizer_json: str):
         if len(known) + len(new) > REMEMBERED_CHUNKS:
             known.clear()
             new = set().union(*chunked)
-        new = list(new)
-        for chunk, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[chunk] = np.array(coded.ids, dtype="<u4").tobytes()
+        learn(new)
         return [b"".join(map(known.__getitem__, chunks)) for chunks in chunked]
 
     return encode

@@ -211,7 +211,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     if links.head(1):
         roots = connected_components(links.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
 
-    component = F.coalesce("root", "first_id", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "first_id", "doc_id"))
     return (sketches.select(F.col("id").alias("doc_id"), "n_shingles", "digest").join(same, "digest", "left")
             .join(roots.withColumnRenamed("id", "first_id"), "first_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")))

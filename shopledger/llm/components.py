@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.functions.ordering import freeze
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: ``id``, ``root`` for every id but the roots.
@@ -15,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     flatter until nothing moves. Neighbours are never gathered in one place; a
     node with very many links costs one minimum and one splittable join.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = freeze(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     mark = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -24,8 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
         lowest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
         joined = edges.join(lowest, F.col("a") == F.col("node"))
-        edges = (joined.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .unionByName(lowest.select(F.col("node").alias("a"), F.col("low").alias("b"))).distinct().checkpoint())
+        edges = freeze(joined.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                       .unionByName(lowest.select(F.col("node").alias("a"), F.col("low").alias("b"))).distinct())
         seen = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == mark:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))

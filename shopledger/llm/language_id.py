@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopledger.functions.ordering import freeze
+
 #: Labelled texts per language that train the trigram model.
 SAMPLE_PER_LANGUAGE = 500
 #: Trigrams are hashed into this many classes.
@@ -115,7 +117,7 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], html: bool =
     domain = F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)
     keyed = pages.select("id", "text", F.lower("declared").alias("declared"), "host", F.lower("suffix").alias("suffix"),
                          F.when(domain == "", F.col("host")).otherwise(domain).alias("domain"))
-    scored = _text_evidence(keyed, table, html).checkpoint()
+    scored = freeze(_text_evidence(keyed, table, html))
 
     def share(scores: Column) -> Column:
         """Scores to chances that sum to one."""

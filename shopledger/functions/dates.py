@@ -37,3 +37,8 @@ def months_between_months(later, earlier) -> Column:
     """Calendar months from the month of ``earlier`` to the month of ``later``."""
     return ((F.year(col(later)) - F.year(col(earlier))) * 12
             + F.month(col(later)) - F.month(col(earlier))).cast("int")
+
+
+def utc_date(instant) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))

@@ -13,17 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopledger.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num",
-                      checkpoint: bool = True) -> DataFrame:
+def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num") -> DataFrame:
     """Add ``name`` = 1..n in the total order ``order`` (must break all ties)."""
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_rid", F.monotonically_increasing_id())
-    if checkpoint and df.sparkSession.sparkContext.getCheckpointDir():
-        tagged = tagged.checkpoint(eager=True)
-    tagged = tagged.withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
+    tagged = freeze(ranged.withColumn("_rid", F.monotonically_increasing_id())).withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     # One row per partition: a window over it is tiny.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -59,18 +57,14 @@ def top_n(df: DataFrame, order: list[Column], n: int, name: str = "rank_no") ->
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def global_running_sum(df: DataFrame, order: list[Column], value: str, name: str,
-                       checkpoint: bool = True) -> DataFrame:
+def global_running_sum(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
     """Add ``name`` = sum of ``value`` over this row and every row before it in ``order``.
 
     Same layout as ``global_row_number``: range partitions are summed in
     place, and each partition adds the totals of the partitions before it.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_rid", F.monotonically_increasing_id())
-    if checkpoint and df.sparkSession.sparkContext.getCheckpointDir():
-        tagged = tagged.checkpoint(eager=True)
-    tagged = tagged.withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
+    tagged = freeze(ranged.withColumn("_rid", F.monotonically_increasing_id())).withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
     sums = tagged.groupBy("_part").agg(F.sum(value).alias("_psum"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.withColumn("_offset", F.sum("_psum").over(before)).select("_part", "_offset")
@@ -82,10 +76,6 @@ def global_running_sum(df: DataFrame, order: list[Column], value: str, name: str
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` once for several later passes: a reliable checkpoint in the
-    shared folder when one is configured, else a cached copy."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    cached = df.cache()
-    cached.count()
-    return cached
+    """Materialize ``df`` once for several later passes, as a reliable checkpoint in the shared folder."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import changes, growth, history, lookups, placement, quality, ranking, sales
+from shopledger.operators import catalogue, changes, growth, history, lookups, placement, quality, ranking, sales
 from shopledger.plans import load, pipeline, reports, views
 from shopledger.plans.views import Views
 from shopledger.session import new_run_dir
 from shopledger.sources import sinks
-from shopledger.sources.tables import RetailTables
+from shopledger.sources.tables import RetailTables, table_path
 from shopledger.streaming import jobs as streams
 from shopledger.streaming.store import KeyedStore, read_feed
 
@@ -474,11 +474,6 @@ def daily_close(spark, root) -> DataFrame:
 
 
 # Streaming jobs: the whole table read as a stream, run until it is processed
-def _buckets(rows: int, per_bucket: int = 1_000_000) -> int:
-    """Hash buckets for an upserted table: about a million rows each, at least 16."""
-    return max(16, rows // per_bucket)
-
-
 def payments_stream_ingest(spark, root) -> DataFrame:
     out = new_run_dir(spark, "payments_ingest")
     q = streams.payments_ingest_stream(spark, read_feed(spark, root, "payments", "payments.parquet"), out,
@@ -499,8 +494,7 @@ def payments_stream_daily_cash(spark, root) -> DataFrame:
 
 def status_stream_current(spark, root) -> DataFrame:
     out = new_run_dir(spark, "status_current")
-    store = KeyedStore(spark, f"{out}/table", "order_id", streams.CURRENT_STATUS,
-                       buckets=_buckets(_t(spark, root).history_raw.count()))
+    store = KeyedStore(spark, f"{out}/table", "order_id", streams.CURRENT_STATUS)
     store.initialize()
     feed = read_feed(spark, root, "order_status_history", "order_status_history.parquet")
     q = streams.status_current_stream(spark, feed, store, f"{out}/_checkpoint")
@@ -511,7 +505,7 @@ def status_stream_current(spark, root) -> DataFrame:
 def order_totals_stream_refresh(spark, root) -> DataFrame:
     t = _t(spark, root)
     out = new_run_dir(spark, "order_totals")
-    store = KeyedStore(spark, f"{out}/table", "order_id", streams.ORDER_TOTALS, buckets=_buckets(t.orders.count()))
+    store = KeyedStore(spark, f"{out}/table", "order_id", streams.ORDER_TOTALS)
     store.initialize(t.orders)
     q = streams.order_totals_stream(spark, read_feed(spark, root, "order_items", "order_items.parquet"), store,
                                     f"{out}/_checkpoint")
@@ -526,3 +520,17 @@ def place_orders_stream(spark, root) -> DataFrame:
     q = streams.place_orders_stream(spark, t, feed, f"{out}/batches", f"{out}/_checkpoint")
     q.awaitTermination()
     return streams.read_stream_outcomes(spark, f"{out}/batches")
+
+
+# Catalogue upkeep
+def append_rows(spark, root) -> DataFrame:
+    """Append the product feed to the catalogue; the new catalogue and the refused rows are written."""
+    products = _t(spark, root).products
+    out = new_run_dir(spark, "append_products")
+    catalogue.append_products(products, spark.read.parquet(table_path(root, "product_feed")), out)
+    return spark.read.schema(products.schema).parquet(f"{out}/products")
+
+
+def stock_ledger(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return catalogue.stock_ledger(t.products, t.load("stock_movements"))

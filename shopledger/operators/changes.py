@@ -18,7 +18,7 @@ from shopledger.functions import money as M
 from shopledger.functions.ordering import global_row_number
 from shopledger.functions.sqltext import HIST, ITEMS, NET
 from shopledger.sources.schemas import DEFAULT_AS_OF, ORDER_HEADERS, PRODUCTS
-from shopledger.sources.tables import RetailTables
+from shopledger.sources.tables import RetailTables, lines_of
 
 PRODUCT_COLUMNS = PRODUCTS.fieldNames()
 ORDER_COLUMNS = ORDER_HEADERS.fieldNames()
@@ -39,7 +39,7 @@ def allocate_ids(rows: DataFrame, existing: DataFrame, key: str, order: list) ->
 
 def refresh_order_totals(t: RetailTables, changed_ids: DataFrame | None = None) -> DataFrame:
     """Recompute the stored total of the changed orders from their distinct lines (0.00 without lines)."""
-    totals = line_totals(t.items)
+    totals = line_totals(t.items if changed_ids is None else lines_of(t, changed_ids))
     if changed_ids is None:
         changed = totals.select("order_id", F.lit(True).alias("_changed"))
     else:

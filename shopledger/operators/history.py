@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions import money as M
+from shopledger.functions.dates import utc_date
 from shopledger.functions.ordering import global_row_number
 from shopledger.functions.sqltext import HIST, ratio
 from shopledger.operators.changes import allocate_ids, latest_status_changes
 from shopledger.sources.schemas import OPEN_END
 from shopledger.sources.tables import RetailTables
 
-DEFAULT_CHANGED_AT = dt.datetime(2026, 9, 4, 0, 0, 0)
+DEFAULT_CHANGED_AT = dt.datetime(2026, 9, 4, tzinfo=dt.timezone.utc)
 
 
 def order_status_audit(t: RetailTables, changed_at=DEFAULT_CHANGED_AT, changed_by: str = "system",
@@ -51,7 +52,7 @@ def order_status_timeline(t: RetailTables) -> DataFrame:
                 first("CANCELLED").alias("cancelled_at"), first("RETURNED").alias("returned_at"),
                 F.count(F.lit(1)).cast("bigint").alias("changes")))
     out = t.orders.select("order_id", "order_date").join(per, "order_id")
-    days = F.datediff(F.to_date(F.col("completed_at")), F.col("order_date")).cast("int")
+    days = F.datediff(utc_date("completed_at"), F.col("order_date")).cast("int")
     return out.select("order_id", "shipped_at", "completed_at", "cancelled_at", "returned_at", "changes",
                       days.alias("days_to_complete"))
 
@@ -66,7 +67,7 @@ def fulfilment_lead_times(t: RetailTables) -> DataFrame:
     """
     timeline = order_status_timeline(t).where(F.col("completed_at").isNotNull())
     channel = t.orders.select("order_id", "channel")
-    ship_days = F.datediff(F.to_date("completed_at"), F.to_date("shipped_at"))
+    ship_days = F.datediff(utc_date("completed_at"), utc_date("shipped_at"))
     g = (timeline.join(channel, "order_id").groupBy("channel")
          .agg(F.count(F.lit(1)).cast("bigint").alias("orders_completed"),
               F.sum("days_to_complete").alias("_order_days"),

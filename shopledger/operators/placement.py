@@ -5,9 +5,8 @@
 ``place_orders`` settles order requests as if one after another in
 ``request_id`` order against catalogue stock. Checks that do not depend on
 stock run on all requests at once. The stock check runs in rounds: a
-request is accepted when every line still fits after all earlier requests
-that are accepted or undecided, and rejected when a line does not fit
-after the earlier accepted ones alone. Both decisions are final, and the
+request is accepted when every line still fits after all earlier undecided
+requests, and rejected when a line does not fit in what is left. Both decisions are final, and the
 earliest undecided request is always decided, so the rounds end with the
 sequential answer. Only products whose total demand exceeds their stock
 can reject anything, so only their lines take part in the rounds.
@@ -19,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions import money as M
-from shopledger.functions.ordering import global_row_number, global_running_sum
+from shopledger.functions.dates import utc_date
+from shopledger.functions.ordering import freeze, global_row_number
 from shopledger.operators.changes import allocate_ids
 from shopledger.sources import schemas as S
 from shopledger.sources.tables import RetailTables
@@ -94,59 +94,47 @@ def static_checks(requests: DataFrame, customers: DataFrame, products: DataFrame
     return r.select("request_id", reason.alias("reason"))
 
 
-#: Contested lines up to this many rows are summed with a per-product window;
-#: beyond it the range-partitioned running sum spreads a popular product.
-WINDOW_LIMIT = 2_000_000
+#: Request ids per chunk of a running sum.
+CHUNK_IDS = 50_000
 
 
-def _running_before(lines: DataFrame, value: str, name: str, small: bool) -> DataFrame:
-    """Add ``name`` = sum of ``value`` over earlier requests' lines of the same product."""
-    if small:
-        w = (Window.partitionBy("product_id").orderBy("request_id")
-             .rowsBetween(Window.unboundedPreceding, -1))
-        return lines.withColumn(name, F.coalesce(F.sum(value).over(w), F.lit(0)))
-    # A running sum over (product, request) in one global order, minus the sum
-    # where the product's lines begin: a popular product spans range partitions.
-    run = global_running_sum(lines, [F.col("product_id").asc(), F.col("request_id").asc()], value, "_g")
-    run = run.withColumn("_before_row", F.col("_g") - F.col(value))
-    base = run.groupBy("product_id").agg(F.min("_before_row").alias("_base"))
-    return run.join(base, "product_id").withColumn(name, F.col("_before_row") - F.col("_base")) \
-        .drop("_g", "_before_row", "_base")
+def _running_before(lines: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over earlier requests' lines of the same product.
 
-
-def _freeze(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else df.cache()
+    Lines are summed within chunks of request ids and shifted by the totals of
+    the chunks before, so a popular product is spread over many tasks.
+    """
+    chunked = lines.withColumn("_chunk", F.floor(F.col("request_id") / CHUNK_IDS))
+    within = Window.partitionBy("product_id", "_chunk").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("product_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (chunked.groupBy("product_id", "_chunk").agg(F.sum(value).alias("_total"))
+              .select("product_id", "_chunk", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_shift")))
+    return (chunked.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0))).join(totals, ["product_id", "_chunk"])
+            .withColumn(name, F.col("_shift") + F.col("_within")).drop("_chunk", "_within", "_shift"))
 
 
 def settle_stock(spark: SparkSession, lines: DataFrame, stock: DataFrame) -> DataFrame:
     """Decide requests whose lines compete for stock; returns (request_id, accepted).
 
     ``lines`` holds (request_id, product_id, quantity) of requests that
-    passed every other check; ``stock`` holds (product_id, stock).
+    passed every other check; ``stock`` holds (product_id, stock). Each round
+    takes its decided requests out of the lines and the accepted ones' units
+    off the stock. That never harms an earlier open request: a request is
+    accepted only if it fits after all earlier ones, open ones included.
     """
-    lines = _freeze(spark, lines.join(stock, "product_id"))
-    small = lines.count() <= WINDOW_LIMIT
-    state = lines.select("request_id").distinct().withColumn("_state", F.lit("U"))
+    open_lines = freeze(lines.join(stock, "product_id"))
     decided = spark.createDataFrame([], "request_id bigint, accepted boolean")
-    while True:
-        live = lines.join(state, "request_id")
-        live = live.withColumn("_acc_qty", F.when(F.col("_state") == "A", F.col("quantity")).otherwise(F.lit(0)))
-        live = _running_before(live, "quantity", "_before_all", small)
-        live = _running_before(live, "_acc_qty", "_before_acc", small)
-        decision = (live.groupBy("request_id", "_state")
-                   .agg(F.min(F.col("quantity") + F.col("_before_all") <= F.col("stock")).alias("_fits_all"),
-                        F.max(F.col("quantity") + F.col("_before_acc") > F.col("stock")).alias("_fails_acc")))
-        decision = _freeze(spark, decision.withColumn(
-            "_next", F.when(F.col("_state") == "A", "A").when(F.col("_fits_all"), "A")
-            .when(F.col("_fails_acc"), "R").otherwise("U")))
-        decided = decided.unionByName(
-            decision.where(F.col("_next") == "R").select("request_id", F.lit(False).alias("accepted")))
-        # Rejected requests leave the competition; accepted ones keep claiming their stock.
-        state = decision.where(F.col("_next") != "R").select("request_id", F.col("_next").alias("_state"))
-        if state.where(F.col("_state") == "U").isEmpty():
-            break
-    accepted = state.where(F.col("_state") == "A").select("request_id", F.lit(True).alias("accepted"))
-    return decided.unionByName(accepted)
+    while not open_lines.isEmpty():
+        asked = _running_before(open_lines, "quantity", "_before")
+        fits = F.min(F.col("quantity") + F.col("_before") <= F.col("stock"))
+        fails = F.max(F.col("quantity") > F.col("stock"))
+        verdict = asked.groupBy("request_id").agg(F.when(fits, True).when(fails, False).alias("accepted"))
+        judged = freeze(open_lines.join(verdict, "request_id"))
+        decided = decided.unionByName(judged.where("accepted IS NOT NULL").select("request_id", "accepted").distinct())
+        used = judged.where("accepted").groupBy("product_id").agg(F.sum("quantity").alias("_used"))
+        open_lines = judged.where("accepted IS NULL").join(used, "product_id", "left").select(
+            "request_id", "product_id", "quantity", (F.col("stock") - F.coalesce("_used", F.lit(0))).alias("stock"))
+    return decided
 
 
 def _max_key(df: DataFrame, key: str) -> int:
@@ -168,9 +156,9 @@ def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: Data
     spark = t.spark
     requests = t.order_requests if requests is None else requests
     stock = t.products.select("product_id", "stock") if stock is None else stock
-    checks = _freeze(spark, static_checks(requests, t.customers, t.products))
+    checks = freeze(static_checks(requests, t.customers, t.products))
     valid = checks.where(F.col("reason").isNull()).select("request_id")
-    lines = _freeze(spark, request_lines(requests).join(valid, "request_id", "left_semi")
+    lines = freeze(request_lines(requests).join(valid, "request_id", "left_semi")
                     .select("request_id", "product_id", "quantity"))
     demand = lines.groupBy("product_id").agg(F.sum("quantity").alias("_demand"))
     tight = demand.join(stock, "product_id").where(F.col("_demand") > F.col("stock")).select("product_id")
@@ -181,13 +169,13 @@ def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: Data
     outcome = outcome.select("request_id", is_ok.alias("accepted"),
                              F.when(F.col("reason").isNotNull(), F.col("reason"))
                              .when(~is_ok, F.lit("insufficient_stock")).alias("reason"))
-    outcome = _freeze(spark, outcome)
+    outcome = freeze(outcome)
     accepted_lines = lines.join(outcome.where(F.col("accepted")), "request_id", "left_semi")
     priced = accepted_lines.join(t.products.select("product_id", "price"), "product_id")
     totals = priced.groupBy("request_id").agg(F.round(F.sum(M.gross_amount("quantity", "price")), 2).alias("_t"))
     outcome = outcome.join(totals, "request_id", "left").select(
-        "request_id", "accepted", "reason", F.when(F.col("accepted"), F.col("_t")).cast(M.SUM_MONEY).alias("total_amount"))
-    outcome = _freeze(spark, outcome)
+        "request_id", "accepted", "reason", F.when(F.col("accepted"), F.coalesce("_t", F.lit(0))).cast(M.SUM_MONEY).alias("total_amount"))
+    outcome = freeze(outcome)
 
     used = accepted_lines.groupBy("product_id").agg(F.sum("quantity").alias("_used"))
     new_stock = stock.join(used, "product_id", "left").select(
@@ -202,7 +190,7 @@ def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: Data
     top_order, top_item, top_payment = (F.lit(id_floor[k]) for k in ("order_id", "order_item_id", "payment_id"))
     headers = ok.select("request_id", (F.col("_n") + top_order).cast("bigint").alias("order_id"),
                         (F.col("_n") + top_payment).cast("bigint").alias("_payment_id"),
-                        "customer_id", F.to_date("requested_at").alias("order_date"),
+                        "customer_id", utc_date("requested_at").alias("order_date"),
                         F.lit("PLACED").alias("status"), F.coalesce(F.col("channel"), F.lit("WEB")).alias("channel"),
                         F.col("total_amount").cast("decimal(12,2)").alias("total_amount"),
                         F.coalesce(F.col("method"), F.lit("UPI")).alias("_method"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopledger.functions.ordering import freeze
 from shopledger.operators.quality import value_rules
 from shopledger.sources import schemas as S
 from shopledger.sources.tables import read_table, table_path
@@ -74,8 +75,7 @@ def clean_table(spark: SparkSession, raw: DataFrame, table: str, clean_parents:
         missing = F.col("_why").isNull() & F.col(f"_has_{col}").isNull()
         marked = marked.withColumn("_why", F.when(missing, F.lit(f"missing_parent:{col}")).otherwise(F.col("_why")))
         marked = marked.drop(f"_has_{col}")
-    if spark.sparkContext.getCheckpointDir():
-        marked = marked.checkpoint(eager=True)  # both outputs below read it once
+    marked = freeze(marked)  # both outputs below read it once
     cols = S.SCHEMAS[table].fieldNames()
     clean = marked.where(F.col("_why").isNull()).select(*cols)
     quarantine = marked.where(F.col("_why").isNotNull()).select(

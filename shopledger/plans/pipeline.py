@@ -10,6 +10,7 @@ Spark, so the work folder can live on any shared file system.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from shopledger.sources import schemas as S
 from shopledger.sources.sinks import materialize_monthly_revenue, write_csv_report
 from shopledger.sources.tables import FrameTables, RetailTables, table_path
 
+LOG = logging.getLogger(__name__)
+
 PACK_SCHEMA = "report_name string, rows_written bigint, failed boolean"
 
 
@@ -40,6 +43,7 @@ def report_pack_export(spark: SparkSession, t: RetailTables, out_dir: str, as_of
             n = write_csv_report(reports.build_report(v, name, as_of), f"{out_dir}/{name}")
             rows.append((name, int(n), False))
         except Exception:  # a report failure must not stop the pack
+            LOG.exception("report %s failed", name)
             rows.append((name, None, True))
     return spark.createDataFrame(rows, PACK_SCHEMA)
 
@@ -112,7 +116,7 @@ def daily_close(spark: SparkSession, root: str, work: str, as_of=S.DEFAULT_AS_OF
         if stop_after is not None and i > stop_after:
             break
         done = _done_marker(spark, work, i)
-        if done is not None:
+        if done is not None and not done["failed"]:  # a failed step is tried again
             results[name] = (i, name, done["rows_out"], done["failed"])
             continue
         if any(results[d][3] for d in NEEDS.get(name, [])):
@@ -121,6 +125,7 @@ def daily_close(spark: SparkSession, root: str, work: str, as_of=S.DEFAULT_AS_OF
             try:
                 row = (i, name, int(_run_step(spark, name, root, work, as_of)), False)
             except Exception:  # recorded as a failed step; later independent steps still run
+                LOG.exception("step %s failed", name)
                 row = (i, name, None, True)
         spark.createDataFrame([row], STEP_SCHEMA).coalesce(1).write.mode("overwrite").json(
             f"{work}/_progress/step_{i}")

@@ -1,13 +1,13 @@
 """Session settings and the shared work folder.
 
 Jobs that write tables put them under the folder named by the session's
-``spark.checkpoint.dir`` (else its warehouse folder) so that every executor
-sees the same files; lineage is cut only with checkpoints in that shared
-folder. Local runs and tests set it themselves when it is unset.
+``spark.checkpoint.dir`` so that every executor sees the same files; lineage
+is cut only with checkpoints in that shared folder.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a popular product's lines even where the grouping after the join then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -40,33 +42,26 @@ def build_session(master: str | None = None, app: str = "shopledger", conf: dict
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; an error when unset."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The folder that the driver and all executors share.
+
+    Named by ``spark.checkpoint.dir``. A session on one machine may do without
+    the setting and then uses its warehouse folder; on a cluster that is an error.
+    """
+    path = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        path = spark.conf.get("spark.sql.warehouse.dir")
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder that all executors share")
     return path.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the context's checkpoint folder at ``spark.checkpoint.dir`` when it is set."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
-    if path and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-
-
-def output_root(spark: SparkSession) -> str:
-    """Where jobs write their tables: the shared checkpoint folder, else the session's warehouse."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """Let checkpoints go to the shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under ``output_root``."""
-    return f"{output_root(spark)}/shopledger/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of ``job`` under ``shared_dir``."""
+    return f"{shared_dir(spark)}/shopledger/{job}/{uuid.uuid4().hex}"

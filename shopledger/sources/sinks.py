@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopledger.functions import money as M
 from shopledger.functions.dates import as_date, month_start
 from shopledger.functions.sqltext import money_mean, month
-from shopledger.sources.schemas import ORDER_HEADERS
+from shopledger.sources.schemas import DEFAULTS, ORDER_HEADERS
 
 
 def monthly_revenue_table(orders: DataFrame) -> DataFrame:
@@ -59,8 +59,8 @@ CLUSTER_KEYS = {
     "order_headers": ["status", "order_date"],
     "order_items": ["order_id"],
     "payments": ["order_id"],
-    "customers": ["city"],
-    "products": ["category"],
+    "customers": ["city", "customer_id"],
+    "products": ["category", "product_id"],
 }
 
 
@@ -93,13 +93,19 @@ def cluster_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str)
 
 
 def write_csv_report(df: DataFrame, path: str) -> int:
-    """Write one report as a CSV folder with a header line; returns the data rows read back.
+    """Write one report as a CSV folder with a header line and return its number of rows.
+
+    The files are read back; a count that differs from the report's is an error.
 
     Part files follow the DataFrame's partition order, so a sorted report
     stays sorted across them.
     """
+    rows = df.count()
     df.write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.option("header", True).csv(path).count()
+    written = df.sparkSession.read.option("header", True).option("multiLine", True).csv(path).count()
+    if written != rows:
+        raise ValueError(f"{path} holds {written} rows instead of {rows}")
+    return rows
 
 
 
@@ -125,10 +131,11 @@ REFERENCE_SQL = {
 def append_rows(table: DataFrame, rows: DataFrame, path: str | None = None) -> DataFrame:
     """Append ``rows`` to ``table`` by column name, cast to the table's types.
 
-    Columns missing from ``rows`` are NULL. With ``path`` the cast rows are
+    Columns missing from ``rows`` take the default declared for the column's
+    name in the catalogue schema, else NULL. With ``path`` the cast rows are
     also appended to the table's files there.
     """
-    aligned = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+    aligned = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(DEFAULTS["products"].get(f.name))).cast(f.dataType).alias(f.name)
                             for f in table.schema.fields])
     if path is not None:
         aligned.write.mode("append").parquet(path)

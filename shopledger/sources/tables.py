@@ -132,3 +132,13 @@ class FrameTables(RetailTables):
 
     def load(self, name: str) -> DataFrame:
         return self.frames[name]
+
+
+def lines_of(t: RetailTables, orders: DataFrame) -> DataFrame:
+    """The distinct lines of ``orders``: other orders' lines leave before repeats are removed."""
+    return drop_repeats(t.items_raw.join(orders.select("order_id"), "order_id", "left_semi"), "order_item_id", "order_id")
+
+
+def payments_of(t: RetailTables, orders: DataFrame) -> DataFrame:
+    """The distinct payments of ``orders``."""
+    return drop_repeats(t.payments_raw.join(orders.select("order_id"), "order_id", "left_semi"), "payment_id", "order_id")

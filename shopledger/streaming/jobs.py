@@ -20,7 +20,7 @@ from shopledger.functions.sqltext import HIST, ITEMS, NET, PAYS
 from shopledger.operators.placement import place_orders
 from shopledger.sources import schemas as S
 from shopledger.sources.tables import RetailTables
-from shopledger.streaming.store import KeyedStore, replace_by_key
+from shopledger.streaming.store import KeyedStore
 
 
 def _start(stream: DataFrame, checkpoint: str, batch_fn, mode: str = "append", trigger_once: bool = True):
@@ -65,7 +65,7 @@ def daily_cash_stream(spark: SparkSession, feed: DataFrame, store: KeyedStore, c
                  F.count(F.lit(1)).alias("payments")))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        store.upsert(batch, replace_by_key("payment_date"))
+        store.upsert(batch, epoch)
 
     return _start(days, checkpoint, write_batch, mode="update")
 
@@ -93,7 +93,7 @@ def status_current_stream(spark: SparkSession, feed: DataFrame, store: KeyedStor
                         F.col("_top.changed_at").alias("last_changed_at"), "changes")
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        store.upsert(batch, replace_by_key("order_id"))
+        store.upsert(batch, epoch)
 
     return _start(out, checkpoint, write_batch, mode="update")
 
@@ -108,14 +108,10 @@ def order_totals_stream(spark: SparkSession, feed: DataFrame, store: KeyedStore,
     lines = feed.dropDuplicates(["order_item_id"])
     totals = lines.groupBy("order_id").agg(F.sum(F.round(M.net_amount(), 2)).cast(M.SUM_MONEY).alias("_new"))
 
-    def merge(old: DataFrame, updates: DataFrame) -> DataFrame:
-        # Lines of unknown orders change nothing: only stored orders are kept.
-        joined = old.join(updates, "order_id", "left")
-        return joined.select(*[F.coalesce(F.col("_new"), F.col("total_amount")).cast(M.SUM_MONEY).alias(c)
-                               if c == "total_amount" else c for c in old.columns])
-
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        store.upsert(batch, merge)
+        # Lines of unknown orders change nothing: only stored orders are updated.
+        touched = store.first_rows().drop("total_amount").join(batch.withColumnRenamed("_new", "total_amount"), "order_id")
+        store.upsert(touched, epoch)
 
     return _start(totals, checkpoint, write_batch, mode="update")
 

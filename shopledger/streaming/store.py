@@ -1,18 +1,13 @@
 """Feeds read as streams, and a keyed table that streaming jobs upsert into.
 
-Parquet has no MERGE, so ``KeyedStore`` keeps its rows in hash buckets
-(``_bucket`` partition folders). An upsert rewrites only the buckets its
-keys fall into: it reads them, merges the new rows, cuts the lineage with a
-checkpoint (so the plan no longer reads the files it replaces) and
-overwrites just those partitions. Upserts carry whole new values, never
-increments, so replaying a micro-batch after a restart gives the same
-table.
+Parquet has no MERGE, so ``KeyedStore`` never changes a file: each micro-batch
+writes the rows of its changed keys to a folder of its own. A batch that is
+stopped half-way and run again overwrites that folder alone, and all other rows
+stay as they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -35,50 +30,24 @@ def read_feed(spark: SparkSession, folder: str, table: str, glob: str | None = N
 
 
 class KeyedStore:
-    """A Parquet table upserted by key, bucketed so that an upsert rewrites few files."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType, buckets: int = 16):
-        self.spark, self.path, self.key, self.schema, self.buckets = spark, path, key, schema, buckets
+    """A Parquet table upserted by key: a reader takes each key's row from its latest batch."""
 
-    def _bucket(self, c=None) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(c or self.key)), F.lit(self.buckets)).cast("int")
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType):
+        self.spark, self.path, self.key, self.schema = spark, path, key, schema
 
     def initialize(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or from ``rows``."""
-        rows = rows if rows is not None else self.spark.createDataFrame([], self.schema)
-        (rows.select(*self.schema.fieldNames()).withColumn("_bucket", self._bucket())
-         .write.mode("overwrite").partitionBy("_bucket").parquet(self.path))
+        self.upsert(self.spark.createDataFrame([], self.schema) if rows is None else rows, -1)
 
-    def _stored_schema(self) -> StructType:
-        return StructType(list(self.schema.fields) + [StructField("_bucket", IntegerType())])
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path).select(*self.schema.fieldNames())
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Store whole rows, one per key, under the number of their micro-batch."""
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
-    def upsert(self, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the rows of the keys in ``updates`` by ``merge(old_rows, updates)``.
+    def first_rows(self) -> DataFrame:
+        """The rows that the table was created with."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch=-1")
 
-        ``merge`` receives the stored rows of the touched buckets and the
-        update rows, and returns the full new content of those buckets.
-        """
-        updates = updates.withColumn("_bucket", self._bucket())
-        touched = [r["_bucket"] for r in updates.select("_bucket").distinct().collect()]  # at most `buckets` values
-        if not touched:
-            return
-        old = self.spark.read.schema(self._stored_schema()).parquet(self.path).where(F.col("_bucket").isin(touched))
-        merged = merge(old.drop("_bucket"), updates.drop("_bucket")).select(*self.schema.fieldNames())
-        merged = merged.withColumn("_bucket", self._bucket())
-        if self.spark.sparkContext.getCheckpointDir():
-            merged = merged.checkpoint(eager=True)
-        else:
-            merged = merged.cache()
-            merged.count()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(self.path))
-
-
-def replace_by_key(key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: update rows replace stored rows with the same key; others stay."""
-    def merge(old: DataFrame, updates: DataFrame) -> DataFrame:
-        return old.join(updates.select(key), key, "left_anti").unionByName(updates.select(*old.columns))
-    return merge
+    def read(self) -> DataFrame:
+        stored = self.spark.read.schema(StructType([*self.schema.fields, StructField("batch", IntegerType())])).parquet(self.path)
+        row = F.struct(*self.schema.fieldNames())
+        return stored.groupBy(F.col(self.key).alias("_key")).agg(F.max_by(row, "batch").alias("_row")).select("_row.*")

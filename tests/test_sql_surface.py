@@ -35,7 +35,7 @@ def test_append_rows_aligns_by_name(spark):
     t = tables(spark, products=[product(1)])
     extra = spark.createDataFrame([(2, "lid", D("3.50"))], "product_id bigint, product_name string, price decimal(12,2)")
     out = append_rows(t.products, extra).orderBy("product_id").collect()
-    assert out[1]["product_name"] == "lid" and out[1]["stock"] is None and out[1]["price"] == D("3.50")
+    assert out[1]["product_name"] == "lid" and out[1]["stock"] == 0 and out[1]["is_active"] and out[1]["price"] == D("3.50")
 
 
 def test_scd2_seed_opens_one_current_version(spark):

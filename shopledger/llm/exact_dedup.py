@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from shopledger.session import new_run_dir
 
-#: Keyed state on disk, with one bounded memory pool per executor.
+#: Keyed state on disk, with one bounded memory pool per executor. Stores reserve
+#: no disk ahead of need: many small ones would hold megabytes each.
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 

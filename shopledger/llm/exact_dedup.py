@@ -7,7 +7,7 @@ store. The state lives in RocksDB on the executors' disks with snapshots in
 the shared folder, so it may outgrow memory and survives lost executors.
 Copies of one text are combined before the shuffle: a text that makes up a
 third of all rows sends one row per task. The full bytes of every hit are
-compared with those of the document that stays.
+compared.
 """
 
 from __future__ import annotations
@@ -73,18 +73,20 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         stored.schema["id"].dataType.simpleString())
     latest = (spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(groups)
               .groupBy("digest").agg(F.max("keeper").alias("keeper"), F.max("group_size").alias("group_size")))
-    _compare_bytes(stored.withColumn("body", F.coalesce(F.col(f"doc.`{text}`"), F.lit(""))), latest)
+    _compare_bytes(stored.select("digest", F.coalesce(F.col(f"doc.`{text}`"), F.lit("")).alias("body")))
     return stored.join(latest, "digest").select(
         "doc", "digest", F.col("keeper.id").alias("keep_id"), "group_size",
         (F.col("locator") == F.col("keeper.locator")).alias("kept"))
 
 
-def _compare_bytes(stored: DataFrame, latest: DataFrame) -> None:
-    """Compare every copy with the text that its group keeps; raise if a digest covers two texts."""
-    hits = stored.select("digest", "locator", "body").join(latest.where("group_size > 1"), "digest")
-    is_keeper = F.col("locator") == F.col("keeper.locator")
-    keepers = hits.where(is_keeper).select("digest", F.col("body").alias("kept_body"))
-    clash = hits.where(~is_keeper).join(keepers, "digest").where("body != kept_body").select("digest").head(1)
+def _compare_bytes(stored: DataFrame) -> None:
+    """Compare the full texts behind every digest; raise if one covers two texts.
+
+    The smallest and the largest text of a group are equal only if all are.
+    Each task combines its copies first, and the text moves once.
+    """
+    clash = (stored.groupBy("digest").agg(F.min("body").alias("low"), F.max("body").alias("high"))
+             .where("low != high").select("digest").head(1))
     if clash:
         raise ValueError(f"different texts share the digest {clash[0][0].hex()}")
 

@@ -9,8 +9,10 @@ summary rows).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopledger.operators import catalogue, changes, growth, history, lookups, placement, quality, ranking, sales
+from shopledger.operators import accounts, catalogue, changes, growth, history, lookups, placement, pricing, quality, ranking
+from shopledger.operators import receivables, sales
 from shopledger.plans import load, pipeline, reports, views
 from shopledger.plans.views import Views
 from shopledger.session import new_run_dir
@@ -439,6 +441,39 @@ def place_orders(spark, root) -> DataFrame:
     return spark.read.parquet(f"{out}/outcome")
 
 
+# Receivables, prices and accounts
+def order_balances(spark, root) -> DataFrame:
+    return receivables.order_balances(_t(spark, root))
+
+
+def payment_lateness(spark, root) -> DataFrame:
+    return receivables.payment_lateness(_t(spark, root))
+
+
+def check_price_history(spark, root) -> DataFrame:
+    return pricing.check_price_history(_t(spark, root).load("product_versions"))
+
+
+def list_price_realisation(spark, root) -> DataFrame:
+    return pricing.list_price_realisation(_t(spark, root))
+
+
+def cross_sell_offers(spark, root) -> DataFrame:
+    return pricing.cross_sell_offers(_t(spark, root))
+
+
+def merge_customer_accounts(spark, root) -> DataFrame:
+    """Merge accounts by email; write kept customers, moved accounts and orders; count accounts and orders."""
+    t = _t(spark, root)
+    out = new_run_dir(spark, "merge_customer_accounts")
+    merged = accounts.merge_customer_accounts(t)
+    merged["customers"].write.parquet(f"{out}/merged")
+    kept = spark.read.parquet(f"{out}/merged")
+    _write_all({**merged, "customers": kept.select(*t.customers.columns)}, out)
+    orders = spark.read.parquet(f"{out}/order_headers").groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    return kept.join(orders, "customer_id", "left").withColumn("orders", F.coalesce("orders", F.lit(0)))
+
+
 # Sinks and pipelines
 def materialize_monthly_revenue(spark, root) -> DataFrame:
     path = new_run_dir(spark, "monthly_revenue")

@@ -100,6 +100,19 @@ def scd2_seed(products: DataFrame, valid_from=dt.date(2023, 1, 1)) -> DataFrame:
     return global_row_number(seeded, [F.col("product_id").asc()], "product_sk")
 
 
+def price_versions(t: RetailTables, start=dt.date(2023, 1, 1)) -> DataFrame:
+    """Every product's prices with the days on which they hold, from ``start`` on; both dates are inclusive."""
+    opening = t.products.select("product_id", F.lit(start).cast("date").alias("valid_from"), "price")
+    changes = accepted_price_changes(t, start).select(
+        "product_id", F.col("effective_date").alias("valid_from"), F.col("new_price").alias("price"))
+    # One product has few versions, so a per-product window stays small.
+    by_product = Window.partitionBy("product_id").orderBy("valid_from")
+    nxt = F.lead("valid_from").over(by_product)
+    return (opening.unionByName(changes)
+            .withColumn("valid_to", F.coalesce(F.date_sub(nxt, 1), F.lit(OPEN_END)))
+            .withColumn("is_current", nxt.isNull()))
+
+
 def price_history_scd2(t: RetailTables, start=dt.date(2023, 1, 1)) -> dict[str, DataFrame]:
     """Type 2 price history of every product, and the catalogue at its current prices.
 
@@ -108,16 +121,7 @@ def price_history_scd2(t: RetailTables, start=dt.date(2023, 1, 1)) -> dict[str,
     ``versions`` and ``products``.
     """
     attrs = t.products.select("product_id", "product_name", "category", "cost_price")
-    opening = t.products.select("product_id", F.lit(start).cast("date").alias("valid_from"), "price")
-    changes = accepted_price_changes(t, start).select(
-        "product_id", F.col("effective_date").alias("valid_from"), F.col("new_price").alias("price"))
-    # One product has few versions, so a per-product window stays small.
-    by_product = Window.partitionBy("product_id").orderBy("valid_from")
-    nxt = F.lead("valid_from").over(by_product)
-    versions = (opening.unionByName(changes)
-                .withColumn("valid_to", F.coalesce(F.date_sub(nxt, 1), F.lit(OPEN_END)))
-                .withColumn("is_current", nxt.isNull())
-                .join(attrs, "product_id"))
+    versions = price_versions(t, start).join(attrs, "product_id")
     versions = global_row_number(versions, [F.col("product_id").asc(), F.col("valid_from").asc()], "product_sk")
     versions = versions.select("product_id", "valid_from", "valid_to", "price", "cost_price", "product_name",
                                "category", "is_current", F.col("product_sk").cast("bigint"))

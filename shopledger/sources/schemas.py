@@ -90,6 +90,21 @@ STOCK_MOVEMENTS = T.StructType([
     T.StructField("moved_at", T.TimestampType()),
 ])
 
+PAYMENT_ARRIVALS = T.StructType([
+    T.StructField("arrival_id", T.LongType()),
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
+PRODUCT_VERSIONS = T.StructType([
+    T.StructField("version_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("price", MONEY),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("valid_to", T.DateType()),
+    T.StructField("is_current", T.BooleanType()),
+])
+
 DIM_PRODUCT_SCD2 = T.StructType([
     T.StructField("product_id", T.LongType()),
     T.StructField("valid_from", T.DateType()),
@@ -113,6 +128,8 @@ SCHEMAS = {
     "price_changes": PRICE_CHANGES,
     "order_requests": ORDER_REQUESTS,
     "stock_movements": STOCK_MOVEMENTS,
+    "payment_arrivals": PAYMENT_ARRIVALS,
+    "product_versions": PRODUCT_VERSIONS,
 }
 
 #: The five core tables, in load order (parents before children).
@@ -129,6 +146,8 @@ KEYS = {
     "price_changes": "change_id",
     "order_requests": "request_id",
     "stock_movements": "movement_id",
+    "payment_arrivals": "arrival_id",
+    "product_versions": "version_id",
 }
 
 #: Columns that take a default when a file lacks them.

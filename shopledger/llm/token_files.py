@@ -72,40 +72,57 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return ranks
 
 
+class _Words(dict):
+    """The ids of a blank followed by a chunk of text, worked out on first use.
+
+    Raises ``ValueError`` for chunks that are empty or start with a blank: the
+    pre-tokenizer may join those blanks to what stands before them.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.letters = str.maketrans(dict(enumerate(_BYTE_LETTERS)))
+
+    def __missing__(self, chunk: str) -> bytes:
+        if not chunk or chunk[0].isspace():
+            raise ValueError("not the start of a word")
+        body = chunk.rstrip(_PUNCTUATION)
+        if not body.isalpha():
+            coded = self.whole(" " + chunk)
+        elif len(body) < len(chunk):
+            coded = self[body] + self.run(chunk[len(body):])
+        else:
+            coded = self.run(" " + body)
+        self[chunk] = coded
+        return coded
+
+    def run(self, text: str) -> bytes:
+        """The ids of one word or run of punctuation, straight from the merge model."""
+        spelled = text.replace(" ", _BYTE_LETTERS[32]) if text.isascii() else text.encode().decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
+
+    def whole(self, text: str) -> bytes:
+        """The ids of any text."""
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str):
-    """A function from texts to the little-endian 32-bit ids of each text."""
+    """A function from a text to its little-endian 32-bit ids."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[str, bytes] = {}
-    letters = str.maketrans(dict(enumerate(_BYTE_LETTERS)))
+    known = _Words(Tokenizer.from_str(tokenizer_json))
 
-    def word(text: str) -> bytes:
-        """The ids of one word or run of punctuation, straight from the merge model."""
-        spelled = text.replace(" ", _BYTE_LETTERS[32]) if text.isascii() else text.encode().decode("latin-1").translate(letters)
-        tokens = tokenizer.model.tokenize(spelled)
-        return array("I", [token.id for token in tokens]).tobytes()
-
-    def learn(chunks: set[str]) -> None:
-        others = []
-        for chunk in chunks:
-            body = chunk.rstrip(_PUNCTUATION)
-            if body[body[:1] == " ":].isalpha():
-                known[chunk] = word(body) + (word(chunk[len(body):]) if len(body) < len(chunk) else b"")
-            else:
-                others.append(chunk)
-        for chunk, coded in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            known[chunk] = array("I", coded.ids).tobytes()
-
-    def encode(texts: list[str]) -> list[bytes]:
-        chunked = [_CHUNK.split(text) for text in texts]
-        new = set().union(*chunked).difference(known)
-        if len(known) + len(new) > REMEMBERED_CHUNKS:
+    def encode(text: str) -> bytes:
+        if len(known) > REMEMBERED_CHUNKS:
             known.clear()
-            new = set().union(*chunked)
-        learn(new)
-        return [b"".join(map(known.__getitem__, chunks)) for chunks in chunked]
+        try:
+            first, *chunks = text.split(" ")
+            return known.whole(first) + b"".join(map(known.__getitem__, chunks))
+        except ValueError:  # several blanks in a row somewhere
+            first, *chunks = _CHUNK.split(text)
+            return known.whole(first) + b"".join([known[chunk[1:]] for chunk in chunks])
 
     return encode
 
@@ -145,7 +162,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
             if ids:
                 part = batch.column("part")[0].as_py()
             for rows in bounded_slices(texts):
-                new = [c + end for c in encoder([texts[i] for i in rows])]
+                new = [encoder(texts[i]) + end for i in rows]
                 doc_ids += [ids[i] for i in rows]
                 coded += new
                 held += sum(map(len, new)) // 4

@@ -97,3 +97,18 @@ def test_layouts_become_the_same_turns(spark):
 
 def test_tokenizer_folder_is_a_parameter():
     assert queries.tokenizer_file("byte_bpe_50k.json", os.environ["TOKENIZER_DIR"])[:1] == b"{"
+
+
+def test_word_by_word_encoding_equals_the_library_on_odd_texts():
+    """Texts drawn from blanks, contractions, digits, punctuation and combining marks, made up for the test."""
+    import random
+
+    from tokenizers import Tokenizer
+
+    content = queries.tokenizer_file("byte_bpe_50k.json").decode()
+    rng = random.Random(3)
+    texts = ["".join(rng.choice(" \n\t'.,_ab1sé ßΣ中́") for _ in range(rng.randrange(30))) for _ in range(5000)]
+    texts += ["", " ", "a  b", " 's .'s", "<|endoftext|> a", "ª º² ½ ⅷ"]
+    encode = token_files._encoder(content)
+    expected = Tokenizer.from_str(content).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(encode(text), "<u4").tolist() for text in texts] == [e.ids for e in expected]

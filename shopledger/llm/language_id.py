@@ -103,6 +103,18 @@ def _text_evidence(pages: DataFrame, table: np.ndarray, html: bool) -> DataFrame
     return pages.mapInArrow(score, schema)
 
 
+def _add_chances(rows: DataFrame, name: str, scores: Column) -> DataFrame:
+    """Add column ``name``: the array ``scores`` turned into chances that sum to one.
+
+    Each step is a column of its own. As one expression, Spark would work out
+    all scores again for every element.
+    """
+    raised = F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores")))
+    total = F.aggregate("_raised", F.lit(0.0), lambda a, x: a + x)
+    return (rows.withColumn("_scores", scores).withColumn("_raised", raised)
+            .withColumn(name, F.transform("_raised", lambda r: r / total)).drop("_scores", "_raised"))
+
+
 def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], html: bool = False) -> DataFrame:
     """Identify the language of every row of ``pages``.
 
@@ -119,12 +131,7 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], html: bool =
                          F.when(domain == "", F.col("host")).otherwise(domain).alias("domain"))
     scored = freeze(_text_evidence(keyed, table, html))
 
-    def share(scores: Column) -> Column:
-        """Scores to chances that sum to one."""
-        raised = F.transform(scores, lambda s: F.exp(s - F.array_max(scores)))
-        return F.transform(raised, lambda r: r / F.aggregate(raised, F.lit(0.0), lambda a, x: a + x))
-
-    judged = scored.withColumn("chance", share(F.col("evidence")))
+    judged = _add_chances(scored, "chance", F.col("evidence"))
 
     def counted(key: str | None) -> DataFrame:
         """Expected pages per language for each value of ``key``."""
@@ -163,7 +170,7 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], html: bool =
     def best(column: str) -> Column:
         return F.get(names, F.array_position(column, F.array_max(column)).cast("int") - 1)
 
-    return joined.withColumn("posterior", F.when(F.col("evidence").isNotNull(), share(F.array(*scores)))).select(
+    return _add_chances(joined, "posterior", F.when(F.col("evidence").isNotNull(), F.array(*scores))).select(
         "id", "declared", best("evidence").alias("text_language"), best("posterior").alias("language"),
         F.array_max("posterior").alias("confidence"))
 

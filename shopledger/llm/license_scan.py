@@ -3,10 +3,11 @@
 Licence templates are split into words; the index lists, for each word, the
 templates and positions where it stands. The words' frequencies over all
 documents give their IDF. In each file the licence words with the highest IDF
-are looked up first: an occurrence at word i of a word that stands at position
-p of a template suggests that the template begins at word i - p. A template is
-reported where its mandatory key phrase stands word for word at the suggested
-place; its score is the IDF-weighted share of template words found in place.
+are looked up: an occurrence at word i of a word that stands at position p of a
+template suggests that the template begins at word i - p. Only beginnings on
+which several words agree are kept. A template is reported where its mandatory
+key phrase then stands word for word; its score is the IDF-weighted share of
+template words found in place.
 """
 
 from __future__ import annotations
@@ -41,13 +42,18 @@ TEMPLATES = (
     Template("cc-by-nc", "Licensed under CC BY-NC 4.0", "CC BY-NC"),
     Template("cc-by-sa", "Licensed under CC BY-SA 4.0", "CC BY-SA"),
     Template("cc0", "dedicated to the public domain under CC0 1.0 Universal", "CC0 1.0"),
-    Template("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License"),
+    Template("mpl", "subject to the terms of the Mozilla Public License", "Mozilla Public License"),
+    *(Template("mpl-2.0", f"subject to the terms of the Mozilla Public License{version}", f"Mozilla Public License{version}")
+      for version in (", v. 2.0", ", version 2.0", " 2.0", " v2.0")),
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
              "hereby granted, free of charge"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted",
              "Redistribution and use in source and binary forms"),
 )
 
+#: Template words that must suggest the same beginning (all words of a shorter key phrase).
+AGREEING = 3
+
 #: Letters and digits; everything else in ASCII separates words. Bytes above ASCII belong to words.
 _FOLD = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -65,23 +71,40 @@ class Index:
         self.n_base = len(BASE_PHRASES)
         vocabulary = {word for _, words, _ in self.templates for word in words}
         self.idf = {word: math.log((documents + 1) / (frequency.get(word, 0) + 0.5)) for word in vocabulary}
-        self.offsets, self.lookups = [], {}
-        for number, (_, words, phrase) in enumerate(self.templates):
-            offset = next(i for i in range(len(words)) if words[i:i + len(phrase)] == phrase)
-            rarest = max(range(len(phrase)), key=lambda i: (self.idf[phrase[i]], -i))
-            self.offsets.append(offset)
-            self.lookups.setdefault(phrase[rarest], []).append((number, offset + rarest))
+        self.offsets = [next(i for i in range(len(words)) if words[i:i + len(phrase)] == phrase) for _, words, phrase in self.templates]
+        self.postings: dict[bytes, list[tuple[int, int]]] = {}
+        for number, (_, words, _) in enumerate(self.templates):
+            for position, word in enumerate(words):
+                self.postings.setdefault(word, []).append((number, position))
+
+    def beginnings(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """(template number, its first word) wherever enough of the rarest words agree.
+
+        Where a key phrase of k words stands, at most h - k of the h template
+        words that the file holds are out of place. So among the h - k + n
+        rarest of them at least n agree, and no key phrase is missed.
+        """
+        present = sorted(self.postings.keys() & set(words), key=lambda w: (-self.idf[w], w))
+        held = Counter(number for word in present for number, _ in self.postings[word])
+        needed = {number: min(AGREEING, len(phrase)) for number, (_, _, phrase) in enumerate(self.templates)
+                  if held[number] >= len(phrase) and set(phrase).issubset(present)}
+        lookups = {number: held[number] - len(self.templates[number][2]) + n for number, n in needed.items()}
+        agreeing: Counter = Counter()
+        for word in present:
+            postings = [posting for posting in self.postings[word] if posting[0] in needed]
+            places = [i for i, w in enumerate(words) if w == word] if any(lookups[number] for number, _ in postings) else []
+            for number, position in postings:
+                if lookups[number]:
+                    lookups[number] -= 1
+                    agreeing.update((number, i - position) for i in places)
+        return (begin for begin, n in agreeing.items() if n >= needed[begin[0]])
 
     def places(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
         """(template number, first word of its key phrase) of every verified place."""
-        for word in sorted(self.lookups.keys() & set(words), key=lambda w: -self.idf[w]):
-            at = -1
-            for _ in range(words.count(word)):
-                at = words.index(word, at + 1)
-                for number, position in self.lookups[word]:
-                    phrase, first = self.templates[number][2], at - position + self.offsets[number]
-                    if first >= 0 and words[first:first + len(phrase)] == phrase:
-                        yield number, first
+        for number, begin in self.beginnings(words):
+            phrase, first = self.templates[number][2], begin + self.offsets[number]
+            if first >= 0 and words[first:first + len(phrase)] == phrase:
+                yield number, first
 
     def coverage(self, words: list[bytes], number: int, first: int) -> float:
         """IDF-weighted share of the template's words that stand in place."""

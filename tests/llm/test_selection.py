@@ -86,6 +86,28 @@ def test_licence_places_match_plain_search(spark):
     assert found[202].labels == "apache,apache-2.0" and found[202].score == 1
 
 
+def test_licence_labels_keep_to_the_version(spark):
+    texts = {"This file is subject to the terms of the Mozilla Public License Version 1.1": "mpl",
+             "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl,mpl-2.0",
+             "Mozilla Public License Version 2.0": "mpl,mpl-2.0", "Mozilla Public License 2.0": "mpl,mpl-2.0"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in license_scan.scan_licenses(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_licence_words_agree_on_where_a_template_begins():
+    index = license_scan.Index(license_scan.TEMPLATES, {b"the": 90, b"of": 80, b"license": 5}, 100)
+    assert sum(map(len, index.postings.values())) == sum(len(words) for _, words, _ in index.templates)
+    scattered = license_scan.license_words("mozilla and public or license with version about 2 then 0")
+    assert not list(index.beginnings(scattered))
+    rng = random.Random(7)
+    parts = [part for t in license_scan.TEMPLATES for part in (t.text, t.key_phrase, *t.text.split())]
+    for _ in range(500):
+        words = license_scan.license_words(" ".join(rng.choices(parts, k=rng.randint(0, 30))))
+        places = [(number, at) for number, (_, _, phrase) in enumerate(index.templates) for at in range(len(words))
+                  if words[at:at + len(phrase)] == phrase]
+        assert sorted(index.places(words)) == places
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((1500, 24)).astype(np.float32)

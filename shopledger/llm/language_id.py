@@ -59,12 +59,15 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang",
           sample: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """Languages and their log likelihoods per trigram class, the class ``OTHER`` last.
 
-    Fitted on at most ``sample`` texts of each language, chosen by hash. Rows
-    without a text or a label are left out.
+    Fitted on at most ``sample`` different texts of each language, chosen by
+    hash. Rows without a text or a label are left out.
     """
-    rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).where("language IS NOT NULL AND length(text) > 0")
-    chosen = rows.withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("text")))).where(
-        F.col("place") <= sample)
+    rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).where(
+        "language IS NOT NULL AND length(text) > 0").withColumn("hash", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("language").orderBy("hash"))
+    hashes = rows.select("language", "hash").distinct().withColumn("place", place).where(F.col("place") <= sample).drop("place")
+    # At most ``sample`` hashes per language are broadcast, so only the chosen texts move.
+    chosen = rows.join(F.broadcast(hashes), ["language", "hash"]).dropDuplicates(["language", "hash"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

@@ -50,6 +50,12 @@ def test_languages_of_held_out_texts(spark, labelled):
     assert right.count() == 60 and right.where("language = lang").count() == 60
 
 
+def test_copies_count_once_in_the_language_model(spark, labelled):
+    copies = labelled.where("doc_id < 20").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("doc_id") * 3 + 1)))
+    (names, once), (same, copied) = (language_id.train(rows, sample=6) for rows in (labelled.where("doc_id < 20"), copies))
+    assert names == same and np.array_equal(once, copied)
+
+
 def test_evidence_settles_ambiguous_pages(spark, labelled):
     site = [(i, f"http://xa.example.com/{i}", f'<html lang="xa"><p>{r.text}</p>') for i, r in enumerate(labelled.where("lang = 'xa'").collect())]
     odd = [(900, "http://xa.example.com/q", "<html lang=xa><p>o</p>"), (901, None, None), (902, "no address", "<p>123</p>"),

@@ -38,11 +38,20 @@ def stock_ledger(products: DataFrame, movements: DataFrame) -> DataFrame:
     """Running stock after each movement, and the first UTC date on which it was negative.
 
     Movements apply in order of time and id on top of the catalogue's stock;
-    exact repeats count once and unknown products are left out.
+    exact repeats count once and unknown products are left out. Movements are
+    summed within each day and shifted by the totals of the days before, so a
+    busy product is spread over many tasks.
     """
-    moves = movements.dropDuplicates(["movement_id"]).join(products.select("product_id", "stock"), "product_id")
-    so_far = Window.partitionBy("product_id").orderBy("moved_at", "movement_id").rowsBetween(Window.unboundedPreceding, 0)
-    ledger = moves.withColumn("stock_after", F.col("stock").cast("bigint") + F.sum("delta").over(so_far))
-    negative = F.when(F.col("stock_after") < 0, F.col("moved_at"))
-    return ledger.select("movement_id", "product_id", "moved_at", "delta", "stock_after",
-                         utc_date(F.min(negative).over(Window.partitionBy("product_id"))).alias("first_negative_on"))
+    known = movements.dropDuplicates(["movement_id"]).join(products.select("product_id", "stock"), "product_id")
+    # Movements without a time come first, in a day of their own.
+    moves = known.withColumn("_day", F.coalesce(F.unix_date(utc_date("moved_at")), F.lit(-2**31)))
+    within = Window.partitionBy("product_id", "_day").orderBy("moved_at", "movement_id").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("product_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (moves.groupBy("product_id", "_day").agg(F.sum("delta").alias("_total"))
+            .select("product_id", "_day", F.sum("_total").over(earlier).alias("_shift")))
+    so_far = F.coalesce(F.col("_shift") + F.col("_within"), "_shift", "_within")
+    ledger = (moves.withColumn("_within", F.sum("delta").over(within)).join(days, ["product_id", "_day"])
+              .withColumn("stock_after", F.col("stock").cast("bigint") + so_far))
+    negative = ledger.where("stock_after < 0").groupBy("product_id").agg(utc_date(F.min("moved_at")).alias("first_negative_on"))
+    return ledger.join(negative, "product_id", "left").select(
+        "movement_id", "product_id", "moved_at", "delta", "stock_after", "first_negative_on")

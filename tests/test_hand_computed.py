@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal as D
 
 from fixtures import customer, line, order, payment, product, tables
@@ -94,6 +95,25 @@ def test_stock_after_each_movement(spark):
     assert found == [(1, 2, day(1, 2)), (2, -2, day(1, 2)), (3, 7, day(1, 2))]
 
 
+def test_stock_of_a_busy_product_is_summed_day_by_day(spark):
+    start = dt.datetime(2026, 1, 1)
+    moves = [(i, 1 + (i % 5 == 0), (i * 7) % 11 - 5, "RECOUNT", start + dt.timedelta(hours=(i * 37) % 200)) for i in range(1, 150)]
+    t = tables(spark, products=[product(1, stock=5), product(2, stock=900)], movements=moves)
+    ledger = catalogue.stock_ledger(t.products, t.load("stock_movements"))
+    stock, expected, negative = {1: 5, 2: 900}, {}, {}
+    for i, p, delta, _, at in sorted(moves, key=lambda m: (m[4], m[0])):
+        stock[p] += delta
+        expected[i] = p, stock[p]
+        if stock[p] < 0:
+            negative.setdefault(p, at.date())
+    assert 1 in negative and 2 not in negative
+    assert {r.movement_id: (r.product_id, r.stock_after, r.first_negative_on) for r in ledger.collect()} == {
+        i: (p, after, negative.get(p)) for i, (p, after) in expected.items()}
+    # Only daily totals of a product may meet in one window, not its movements.
+    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", ledger._jdf.queryExecution().optimizedPlan().toString())
+    assert windows and all("_day#" in w for w in windows)
+
+
 def test_upsert_stopped_half_way_loses_nothing(spark, scratch):
     store = KeyedStore(spark, os.path.join(scratch, "t"), "payment_date", streams.DAILY_CASH)
     row = lambda d, n: (day(1, d), D(n), D(0), n)

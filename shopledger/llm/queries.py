@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm import exact_dedup, language_id, license_scan, mixing, near_dedup, neighbours
-from shopledger.llm import sentencepiece_codec, substring_dedup, token_files
+from shopledger.llm import passage_dedup, sentencepiece_codec, substring_dedup, token_files
 from shopledger.session import new_run_dir
 
 
@@ -73,3 +73,9 @@ def identical_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document."""
     return sentencepiece_codec.encode_documents(_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def repeated_word_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a checksum of the others."""
+    left = passage_dedup.remove_passages(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

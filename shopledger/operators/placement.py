@@ -24,15 +24,9 @@ from shopledger.operators.changes import allocate_ids
 from shopledger.sources import schemas as S
 from shopledger.sources.tables import RetailTables
 
-def ingest_orders(t: RetailTables, new_orders: DataFrame, new_items: DataFrame) -> dict[str, DataFrame]:
-    """Validate a batch of new orders with their lines and admit the valid ones whole.
-
-    Returns ``outcome`` (order_id, admitted, reason, total_amount,
-    line_count), ``order_headers``, ``order_items`` and ``payments`` after
-    the append, and ``rejects`` (rejected headers with their reason).
-    """
-    lines = new_items.dropDuplicates(["order_item_id"]).join(new_orders.select("order_id"), "order_id", "left_semi")
-    known = t.products.select("product_id", F.lit(True).alias("_known"))
+def check_orders(products: DataFrame, customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """``orders`` with ``line_count``, ``lines_total`` (lines rounded each) and ``reason``, the first rule an order breaks."""
+    known = products.select("product_id", F.lit(True).alias("_known"))
     checked = lines.join(known, "product_id", "left")
     bad_line = ~(F.col("_known").isNotNull() & (F.col("quantity") > 0) & (F.col("unit_price") >= 0)
                  & (F.col("discount_pct") >= 0) & (F.col("discount_pct") < 1))
@@ -40,31 +34,47 @@ def ingest_orders(t: RetailTables, new_orders: DataFrame, new_items: DataFrame)
                  .agg(F.count(F.lit(1)).cast("bigint").alias("line_count"),
                       F.max(F.coalesce(bad_line, F.lit(True))).alias("_bad_line"),
                       (F.count(F.lit(1)) > F.countDistinct("product_id")).alias("_repeated"),
-                      F.sum(F.round(M.net_amount(), 2)).alias("_total")))
-    customers = t.customers.select("customer_id", F.lit(True).alias("_customer"))
-    h = new_orders.join(customers, "customer_id", "left").join(per_order, "order_id", "left")
+                      F.sum(F.round(M.net_amount(), 2)).alias("lines_total")))
+    known_customers = customers.select("customer_id", F.lit(True).alias("_customer"))
+    h = orders.join(known_customers, "customer_id", "left").join(per_order, "order_id", "left")
     bad_header = ~(F.col("status").isin(*S.ORDER_STATUSES) & F.col("channel").isin(*S.CHANNELS))
     reason = (F.when(F.col("_customer").isNull(), "unknown_customer")
               .when(F.coalesce(bad_header, F.lit(True)), "bad_header")
               .when(F.coalesce(F.col("_bad_line"), F.lit(False)), "bad_line")
               .when(F.coalesce(F.col("_repeated"), F.lit(False)), "repeated_product"))
-    h = h.withColumn("reason", reason).withColumn("admitted", F.col("reason").isNull())
-    total = F.when(F.col("admitted"), F.coalesce(F.col("_total"), F.lit(0))).cast(M.SUM_MONEY)
-    outcome = h.select("order_id", "admitted", "reason", total.alias("total_amount"),
-                       F.coalesce(F.col("line_count"), F.lit(0)).cast("bigint").alias("line_count"))
-    admitted = h.where(F.col("admitted")).select(
-        *[total.cast("decimal(12,2)").alias("total_amount") if c == "total_amount" else c for c in S.ORDER_HEADERS.fieldNames()])
+    return (h.withColumn("reason", reason).drop("_customer", "_bad_line", "_repeated")
+            .withColumn("line_count", F.coalesce("line_count", F.lit(0))).withColumn("lines_total", F.coalesce("lines_total", F.lit(0))))
+
+
+def append_orders(t: RetailTables, admitted: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    """The order, line and payment tables with ``admitted`` orders of ``check_orders``, each paid in full."""
+    admitted = admitted.withColumn("total_amount", F.col("lines_total").cast("decimal(12,2)")).select(*S.ORDER_HEADERS.fieldNames())
     admitted_lines = lines.join(admitted.select("order_id"), "order_id", "left_semi")
     payments = admitted.select("order_id", F.col("order_date").alias("payment_date"),
                                F.col("total_amount").alias("amount"), F.lit("UPI").alias("method"),
                                F.lit("PAID").alias("payment_status"))
     payments = allocate_ids(payments, t.payments_raw, "payment_id", [F.col("order_id").asc()])
     return {
-        "outcome": outcome,
         "order_headers": t.orders.unionByName(admitted),
         "order_items": t.items_raw.unionByName(admitted_lines.select(*S.ORDER_ITEMS.fieldNames())),
         "payments": t.payments_raw.unionByName(payments.select(*S.PAYMENTS.fieldNames())),
-        "rejects": h.where(~F.col("admitted")).select(*S.ORDER_HEADERS.fieldNames(), "reason"),
+    }
+
+
+def ingest_orders(t: RetailTables, new_orders: DataFrame, new_items: DataFrame) -> dict[str, DataFrame]:
+    """Validate a batch of new orders with their lines and admit the valid ones whole.
+
+    Returns ``outcome`` (order_id, admitted, reason, total_amount,
+    line_count), ``order_headers``, ``order_items`` and ``payments`` after
+    the append, and ``rejects`` (rejected headers with their reason).
+    """
+    lines = new_items.dropDuplicates(["order_item_id"]).join(new_orders.select("order_id"), "order_id", "left_semi")
+    h = check_orders(t.products, t.customers, new_orders, lines).withColumn("admitted", F.col("reason").isNull())
+    total = F.when(F.col("admitted"), F.col("lines_total")).cast(M.SUM_MONEY)
+    return {
+        "outcome": h.select("order_id", "admitted", "reason", total.alias("total_amount"), "line_count"),
+        **append_orders(t, h.where("admitted"), lines),
+        "rejects": h.where("NOT admitted").select(*S.ORDER_HEADERS.fieldNames(), "reason"),
     }
 
 

@@ -1,4 +1,4 @@
-"""Money still to collect or pay back, and payments that arrive late."""
+"""Money still to collect or pay back, credits set against debts, and payments that arrive late."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from shopledger.functions import money as M
 from shopledger.functions.dates import days_between, month_start, utc_date
+from shopledger.functions.ordering import freeze
 from shopledger.functions.sqltext import PAYS
+from shopledger.operators.changes import allocate_ids
+from shopledger.sources.schemas import DEFAULT_AS_OF, PAYMENTS
 from shopledger.sources.tables import RetailTables, drop_repeats
 
 #: Delivered or shipped orders owe their total; cancelled and returned ones owe nothing.
@@ -33,6 +36,59 @@ def order_balances(t: RetailTables) -> DataFrame:
             .where("balance != 0"))
 
 
+#: Credits and debts of a customer that are matched in one task, on average.
+MATCHED_TOGETHER = 1000
+
+
+def allocate_credits(t: RetailTables, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Settle each customer's oldest debts with their oldest credits.
+
+    Laid end to end in order of date and id, a customer's credits cover the
+    cents from 0 to their total, and so do the debts. Where a credit and a debt
+    cover the same cents, that money moves. The range is cut into sections
+    that are matched apart, so an account with very many orders is spread over
+    many tasks.
+
+    Returns ``transfers`` (customer_id, from_order_id, to_order_id, amount)
+    and the ``payments`` table with a refund of the credit order and a payment
+    of the debt order for each, dated ``as_of``.
+    """
+    open_orders = order_balances(t).join(t.orders.select("order_id", "order_date"), "order_id")
+    spans = open_orders.select("customer_id", "order_id", "order_date", (F.col("balance") > 0).alias("debt"),
+                               (F.abs("balance") * 100).cast("bigint").alias("cents"))
+    within = Window.partitionBy("customer_id", "debt", "order_date").orderBy("order_id")
+    earlier = Window.partitionBy("customer_id", "debt").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = spans.groupBy("customer_id", "debt", "order_date").agg(F.sum("cents").alias("_day")).select(
+        "customer_id", "debt", "order_date", F.coalesce(F.sum("_day").over(earlier), F.lit(0)).alias("_shift"))
+    spans = freeze(spans.withColumn("_within", F.sum("cents").over(within)).join(days, ["customer_id", "debt", "order_date"])
+                   .withColumn("end", F.col("_within") + F.col("_shift")).withColumn("start", F.col("end") - F.col("cents")))
+
+    debts = F.coalesce(F.sum(F.when(F.col("debt"), F.col("cents"))), F.lit(0))
+    credits = F.coalesce(F.sum(F.when(~F.col("debt"), F.col("cents"))), F.lit(0))
+    limits = spans.groupBy("customer_id").agg(F.least(debts, credits).alias("moved"), F.count(F.lit(1)).alias("_n")).where("moved > 0")
+    limits = limits.withColumn("width", F.ceil(F.col("moved") / F.ceil(F.col("_n") / MATCHED_TOGETHER)))
+    cut = (spans.join(limits, "customer_id").where("start < moved").withColumn("end", F.least("end", "moved"))
+           .withColumn("section", F.explode(F.sequence(F.floor(F.col("start") / F.col("width")), F.floor((F.col("end") - 1) / F.col("width")))))
+           .withColumn("end", F.least("end", (F.col("section") + 1) * F.col("width"))))
+    # From the last cent backwards, each end opens a piece that reaches down to the next end.
+    down = Window.partitionBy("customer_id", "section").orderBy(F.col("end").desc(), "debt")
+    so_far = down.rowsBetween(Window.unboundedPreceding, 0)
+    pieces = cut.select(
+        "customer_id", F.last(F.when(~F.col("debt"), F.col("order_id")), ignorenulls=True).over(so_far).alias("from_order_id"),
+        F.last(F.when(F.col("debt"), F.col("order_id")), ignorenulls=True).over(so_far).alias("to_order_id"),
+        (F.col("end") - F.coalesce(F.lead("end").over(down), F.col("section") * F.col("width"))).alias("cents")).where("cents > 0")
+    transfers = freeze(pieces.groupBy("customer_id", "from_order_id", "to_order_id").agg(
+        (F.sum("cents").cast("decimal(22,0)") / 100).cast("decimal(24,2)").alias("amount")))
+
+    sides = F.explode(F.array(F.struct(F.col("from_order_id").alias("order_id"), F.lit("REFUNDED").alias("payment_status")),
+                              F.struct(F.col("to_order_id").alias("order_id"), F.lit("PAID").alias("payment_status"))))
+    booked = transfers.withColumn("_side", sides).select(
+        "from_order_id", "to_order_id", "_side.*", F.lit(as_of).cast("date").alias("payment_date"),
+        F.col("amount").cast("decimal(12,2)").alias("amount"), F.lit("WALLET").alias("method"))
+    booked = allocate_ids(booked, t.payments_raw, "payment_id", [F.col("from_order_id"), F.col("to_order_id"), F.col("payment_status")])
+    return {"transfers": transfers, "payments": t.payments_raw.unionByName(booked.select(*PAYMENTS.fieldNames()))}
+
+
 def payment_lateness(t: RetailTables) -> DataFrame:
     """Per month of payment date: payments, how many came after a later-dated one, and the longest delay.
 

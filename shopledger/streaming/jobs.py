@@ -123,17 +123,25 @@ def place_orders_stream(spark: SparkSession, t: RetailTables, feed: DataFrame, w
     Batch ``n`` starts from the stock and the largest ids written by batch
     ``n - 1`` (the catalogue's and the tables' for the first) and writes its
     outcome, new rows, stock and ids into its own folder, so a replayed
-    batch rewrites identical files.
+    batch rewrites identical files. Requests must arrive in request order: a
+    batch that holds an earlier request than one already settled ends the
+    query with an error, as the request can no longer have its turn.
     """
     def write_batch(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
+        first, last = batch.agg(F.min("request_id"), F.max("request_id")).first()
         if epoch == 0:
             stock = t.products.select("product_id", "stock")
             floor = None
         else:
             stock = spark.read.parquet(f"{work}/epoch={epoch - 1}/stock")
             floor = spark.read.parquet(f"{work}/epoch={epoch - 1}/ids").first().asDict()
+            settled = floor["request_id"]
+            if None not in (first, settled) and first <= settled:
+                raise ValueError(f"request {first} arrived after request {settled} was settled; requests must arrive in order")
+            last = settled if last is None else last
         res = place_orders(t, requests=batch, stock=stock, id_floor=floor)
+        res["ids"] = res["ids"].withColumn("request_id", F.lit(last).cast("bigint"))
         for name in ("outcome", "order_headers", "order_items", "payments", "stock", "rejects", "ids"):
             res[name].write.mode("overwrite").parquet(f"{work}/epoch={epoch}/{name}")
         batch.unpersist()

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from decimal import Decimal as D
 
+import pytest
 from fixtures import customer, order, payment, tables
 
 from shopledger.operators import accounts, pricing, receivables
@@ -86,3 +87,41 @@ def test_merging_accounts_twice_changes_nothing(spark):
     t.frames["customers"] = once["customers"].select(*t.customers.columns)
     t.__dict__.pop("customers", None)
     assert accounts.merge_customer_accounts(t)["moves"].count() == 0
+
+
+def _allocated(orders, balances):
+    """Plain queues of credits and debts per customer."""
+    rows = set()
+    for cid in {o[1] for o in orders}:
+        own = sorted((o[2], o[0]) for o in orders if o[1] == cid)
+        left = {oid: balances[oid] for _, oid in own}
+        credits, debts = [i for _, i in own if left[i] < 0], [i for _, i in own if left[i] > 0]
+        while credits and debts:
+            moved = min(-left[credits[0]], left[debts[0]])
+            rows.add((cid, credits[0], debts[0], moved))
+            left[credits[0]] += moved
+            left[debts[0]] -= moved
+            credits, debts = [i for i in credits if left[i]], [i for i in debts if left[i]]
+    return rows
+
+
+@pytest.mark.parametrize("together", [1, 7, 1000])
+def test_credits_settle_the_oldest_debts(spark, monkeypatch, together):
+    monkeypatch.setattr(receivables, "MATCHED_TOGETHER", together)
+    rng = random.Random(together)
+    orders = [order(i, rng.choice((1, 1, 1, 2, 3, 4)), DAY + dt.timedelta(days=rng.randrange(9)), rng.choice(("COMPLETED", "RETURNED", "PLACED")),
+                    str(rng.choice((1, 2, 5, D("0.01"), 400)))) for i in range(90)]
+    pays = [payment(i, i, DAY, str(rng.choice((1, 2, 7, 30)))) for i in range(90) if rng.random() < 0.6]
+    balances = {o[0]: {"COMPLETED": o[5], "RETURNED": D(0)}.get(o[3], None) for o in orders}
+    for p in pays:
+        if balances[p[1]] is not None:
+            balances[p[1]] -= p[3]
+    t = tables(spark, orders=orders, payments=pays + pays[:9])
+    found = receivables.allocate_credits(t)
+    expected = _allocated(orders, {k: v or D(0) for k, v in balances.items()})
+    assert {tuple(r) for r in found["transfers"].collect()} == expected and len(expected) > 10
+    booked = [r for r in found["payments"].collect() if r.payment_id > max(p[0] for p in pays)]
+    assert len({r.payment_id for r in booked}) == len(booked) == 2 * len(expected)
+    again = tables(spark, orders=orders)
+    again.frames["payments"] = found["payments"]
+    assert receivables.allocate_credits(again)["transfers"].count() == 0

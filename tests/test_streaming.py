@@ -7,7 +7,9 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from decimal import Decimal as D
+from pyspark.errors import StreamingQueryException
 
 from fixtures import customer, line, order, payment, product, tables
 from shopledger.sources import schemas as S
@@ -31,6 +33,15 @@ def _write(folder, name, rows, schema_fields):
     pq.write_table(pa.table(cols, schema=schema), os.path.join(folder, name))
 
 
+def _write_in_turn(feed, table, parts, fields):
+    """One file for each part; a stream reads files in the order of their times, so these are set a minute apart."""
+    os.makedirs(feed, exist_ok=True)
+    for k, rows in enumerate(parts):
+        name = f"{table}_{len(os.listdir(feed))}_{k}.parquet"
+        _write(feed, name, rows, fields)
+        os.utime(os.path.join(feed, name), (1_750_000_000 + 60 * len(os.listdir(feed)),) * 2)
+
+
 def test_daily_cash_with_late_and_repeated_rows_survives_restart(spark, scratch):
     feed = os.path.join(scratch, "feed")
     os.makedirs(feed)
@@ -98,10 +109,7 @@ def test_place_orders_stream_equals_one_pass(spark, scratch):
                requests=requests)
     once = {r["request_id"]: (r["accepted"], r["reason"]) for r in place_orders(t)["outcome"].collect()}
     feed = os.path.join(scratch, "feed")
-    os.makedirs(feed)
-    fields = S.ORDER_REQUESTS.fields
-    for k in range(3):
-        _write(feed, f"order_requests_{k}.parquet", requests[k * 4:(k + 1) * 4], fields)
+    _write_in_turn(feed, "order_requests", [requests[:4], requests[4:8], requests[8:]], S.ORDER_REQUESTS.fields)
     work, ck = os.path.join(scratch, "work"), os.path.join(scratch, "ck")
     streams.place_orders_stream(spark, t, read_feed(spark, feed, "order_requests", max_files_per_trigger=1),
                                 work, ck).awaitTermination()
@@ -112,3 +120,15 @@ def test_place_orders_stream_equals_one_pass(spark, scratch):
     assert len(ids) == len(set(ids)) == sum(1 for v in once.values() if v[0])
     pays = [r["payment_id"] for r in spark.read.option("basePath", work).parquet(f"{work}/epoch=*/payments").collect()]
     assert len(pays) == len(set(pays)) == len(ids)
+
+
+def test_a_request_that_arrives_too_late_stops_the_stream(spark, scratch):
+    at = dt.datetime(2026, 8, 1)
+    requests = [(i, 1, [1], [1], None, None, at) for i in range(1, 5)]
+    t = tables(spark, products=[product(1)], customers=[customer(1)], requests=requests)
+    feed = os.path.join(scratch, "feed")
+    _write_in_turn(feed, "order_requests", [requests[2:], requests[:2]], S.ORDER_REQUESTS.fields)
+    query = streams.place_orders_stream(spark, t, read_feed(spark, feed, "order_requests", max_files_per_trigger=1),
+                                        os.path.join(scratch, "work"), os.path.join(scratch, "ck"))
+    with pytest.raises(StreamingQueryException, match="request 1 arrived after request 4"):
+        query.awaitTermination()

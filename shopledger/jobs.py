@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.operators import accounts, catalogue, changes, growth, history, lookups, placement, pricing, quality, ranking
-from shopledger.operators import receivables, sales
+from shopledger.operators import accounts, bundles, catalogue, changes, growth, history, lookups, placement, planning
+from shopledger.operators import pricing, quality, ranking, receivables, sales
 from shopledger.plans import load, pipeline, reports, views
 from shopledger.plans.views import Views
 from shopledger.session import new_run_dir
 from shopledger.sources import sinks
 from shopledger.sources.tables import RetailTables, table_path
+from shopledger.streaming import followups
 from shopledger.streaming import jobs as streams
 from shopledger.streaming.store import KeyedStore, read_feed
 
@@ -569,3 +570,51 @@ def append_rows(spark, root) -> DataFrame:
 def stock_ledger(spark, root) -> DataFrame:
     t = _t(spark, root)
     return catalogue.stock_ledger(t.products, t.load("stock_movements"))
+
+
+# Planning and follow-up
+def replenishment_plan(spark, root) -> DataFrame:
+    return planning.replenishment_plan(_t(spark, root))
+
+
+def second_purchase_curve(spark, root) -> DataFrame:
+    return planning.second_purchase_curve(_t(spark, root))
+
+
+def revenue_bridge(spark, root) -> DataFrame:
+    return planning.revenue_bridge(_t(spark, root))
+
+
+def product_bundles(spark, root) -> DataFrame:
+    return bundles.product_bundles(_t(spark, root))
+
+
+def check_status_log(spark, root) -> DataFrame:
+    return history.check_status_log(_t(spark, root))
+
+
+def allocate_credits(spark, root) -> DataFrame:
+    """Settle debts with credits; the payments table is written with the new entries."""
+    out = new_run_dir(spark, "allocate_credits")
+    _write_all(receivables.allocate_credits(_t(spark, root)), out)
+    return spark.read.parquet(f"{out}/transfers")
+
+
+def overdue_orders_stream(spark, root) -> DataFrame:
+    """Watch the status log for orders that stay PLACED; returns the alerts that stand."""
+    out = new_run_dir(spark, "overdue_orders")
+    store = KeyedStore(spark, f"{out}/table", "order_id", followups.OVERDUE_ORDERS)
+    store.initialize()
+    feed = read_feed(spark, root, "order_status_history", "order_status_history.parquet")
+    followups.overdue_orders_stream(spark, _t(spark, root).orders, feed, store, out, f"{out}/_checkpoint").awaitTermination()
+    return followups.read_overdue_orders(store)
+
+
+def payment_retry_stream(spark, root) -> DataFrame:
+    """Group arriving payment attempts into sessions; returns those with a failed attempt."""
+    out = new_run_dir(spark, "payment_retries")
+    store = KeyedStore(spark, f"{out}/table", "order_id", followups.RETRY_SESSIONS)
+    store.initialize()
+    feed = read_feed(spark, root, "payment_arrivals", "payment_arrivals.parquet")
+    followups.payment_retry_stream(_t(spark, root).payments_raw, feed, store, f"{out}/_checkpoint").awaitTermination()
+    return followups.read_retry_sessions(store)

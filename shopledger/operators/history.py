@@ -12,7 +12,7 @@ from shopledger.functions.dates import utc_date
 from shopledger.functions.ordering import global_row_number
 from shopledger.functions.sqltext import HIST, ratio
 from shopledger.operators.changes import allocate_ids, latest_status_changes
-from shopledger.sources.schemas import OPEN_END
+from shopledger.sources.schemas import OPEN_END, ORDER_STATUSES
 from shopledger.sources.tables import RetailTables
 
 DEFAULT_CHANGED_AT = dt.datetime(2026, 9, 4, tzinfo=dt.timezone.utc)
@@ -132,6 +132,26 @@ def price_history_scd2(t: RetailTables, start=dt.date(2023, 1, 1)) -> dict[str,
     return {"versions": versions, "products": products}
 
 
+def check_status_log(t: RetailTables) -> DataFrame:
+    """Orders whose status log cannot be right: their faulty rows, and the first one.
+
+    Each row of an order, by time and id, must start from the status that the
+    row before it set. Returns order_id, faulty_rows, first_history_id,
+    first_changed_at and first_fault.
+    """
+    along = Window.partitionBy("order_id").orderBy("changed_at", "history_id")
+    before = F.lag("new_status").over(along)
+    fault = (F.when(~F.coalesce(F.col("new_status").isin(ORDER_STATUSES), F.lit(False)), "unknown_status")
+             .when(F.col("old_status") == F.col("new_status"), "no_change")
+             .when(F.col("old_status").isin("CANCELLED", "RETURNED"), "reopened")
+             .when(F.col("old_status").isNull() | (before != F.col("old_status")), "broken_chain"))
+    faulty = t.history.withColumn("fault", fault).where("fault IS NOT NULL")
+    first = F.min(F.struct("changed_at", "history_id", "fault"))
+    return faulty.groupBy("order_id").agg(F.count(F.lit(1)).alias("faulty_rows"), first.alias("_first")).select(
+        "order_id", "faulty_rows", F.col("_first.history_id").alias("first_history_id"),
+        F.col("_first.changed_at").alias("first_changed_at"), F.col("_first.fault").alias("first_fault"))
+
+
 # Reference SQL (DuckDB) at the default parameters, for tests.
 ORDER_STATUS_AUDIT_SQL = f"""
 SELECT o.order_id, o.status AS old_status, h.new_status, TIMESTAMP '2026-09-04 00:00:00' AS changed_at,
@@ -173,7 +193,17 @@ SELECT channel, count(*) AS orders_completed, {ratio("sum(days_to_complete)", "c
        {ratio("sum(ship_days)", "count(shipped_at)", 1)} AS avg_days_ship_to_complete
 FROM w GROUP BY channel"""
 
+CHECK_STATUS_LOG_SQL = f"""
+WITH h AS (SELECT *, lag(new_status) OVER (PARTITION BY order_id ORDER BY changed_at, history_id) AS before FROM {HIST}),
+     f AS (SELECT *, CASE WHEN new_status NOT IN ('PLACED', 'SHIPPED', 'COMPLETED', 'CANCELLED', 'RETURNED') THEN 'unknown_status'
+                          WHEN old_status = new_status THEN 'no_change' WHEN old_status IN ('CANCELLED', 'RETURNED') THEN 'reopened'
+                          WHEN old_status IS NULL OR old_status <> before THEN 'broken_chain' END AS fault FROM h)
+SELECT order_id, count(*) AS faulty_rows, arg_min(history_id, (changed_at, history_id)) AS first_history_id, min(changed_at) AS first_changed_at,
+       arg_min(fault, (changed_at, history_id)) AS first_fault
+FROM f WHERE fault IS NOT NULL GROUP BY order_id"""
+
 REFERENCE_SQL = {
+    "check_status_log": CHECK_STATUS_LOG_SQL,
     "fulfilment_lead_times": FULFILMENT_LEAD_TIMES_SQL,
     "order_status_audit": ORDER_STATUS_AUDIT_SQL, "order_status_timeline": ORDER_STATUS_TIMELINE_SQL,
     "price_history_scd2": PRICE_HISTORY_SCD2_SQL,

@@ -47,6 +47,11 @@ class KeyedStore:
         """The rows that the table was created with."""
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch=-1")
 
+    def rows_before(self, batch: int) -> DataFrame:
+        """All rows stored by earlier micro-batches, replaced ones included."""
+        stored = self.spark.read.schema(StructType([*self.schema.fields, StructField("batch", IntegerType())])).parquet(self.path)
+        return stored.where(F.col("batch") < batch).drop("batch")
+
     def read(self) -> DataFrame:
         stored = self.spark.read.schema(StructType([*self.schema.fields, StructField("batch", IntegerType())])).parquet(self.path)
         row = F.struct(*self.schema.fieldNames())

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["products", "customers", "order_headers", "order_items", "payments", "order_status_history",
-          "price_changes", "order_requests", "stock_movements"]
+          "price_changes", "order_requests", "stock_movements", "payment_arrivals"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -14,7 +14,7 @@ MODULES = ["shopledger.operators.sales", "shopledger.plans.views", "shopledger.p
            "shopledger.operators.lookups", "shopledger.operators.growth", "shopledger.operators.ranking",
            "shopledger.operators.quality", "shopledger.operators.changes", "shopledger.operators.history",
            "shopledger.operators.receivables", "shopledger.operators.pricing", "shopledger.operators.accounts",
-           "shopledger.streaming.jobs", "shopledger.sources.sinks"]
+           "shopledger.operators.planning", "shopledger.streaming.followups", "shopledger.streaming.jobs", "shopledger.sources.sinks"]
 
 CASES = [(name, sql) for m in MODULES for name, sql in importlib.import_module(m).REFERENCE_SQL.items()]
 

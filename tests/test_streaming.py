@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from fixtures import customer, line, order, payment, product, tables
 from shopledger.sources import schemas as S
+from shopledger.streaming import followups
 from shopledger.streaming import jobs as streams
 from shopledger.streaming.store import KeyedStore, read_feed
 
@@ -132,3 +133,54 @@ def test_a_request_that_arrives_too_late_stops_the_stream(spark, scratch):
                                         os.path.join(scratch, "work"), os.path.join(scratch, "ck"))
     with pytest.raises(StreamingQueryException, match="request 1 arrived after request 4"):
         query.awaitTermination()
+
+
+def _in_batches(spark, scratch, table, parts, start, store):
+    """Write one part after another and run the stream after each, as if it had been stopped in between."""
+    feed = os.path.join(scratch, "feed")
+    for part in parts:
+        _write_in_turn(feed, table, [part], S.SCHEMAS[table].fields)
+        start(read_feed(spark, feed, table)).awaitTermination()
+        yield store
+
+
+def test_overdue_alerts_are_raised_dated_and_withdrawn(spark, scratch):
+    def at(day, hour=0):
+        return dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
+
+    day = dt.date(2026, 3, 1)  # due on 7 March
+    t = tables(spark, orders=[order(i, 9, day, "PLACED") for i in (1, 2, 3)] + [order(4, 9, day, "SHIPPED"), order(5, 9, dt.date(2026, 3, 9), "PLACED")])
+    parts = [[(1, 99, "PLACED", "SHIPPED", at(7), "bot")],  # the deadline itself is not late yet
+             [(2, 99, "PLACED", "SHIPPED", at(7, 1), "bot"), (3, 1, "PLACED", "PLACED", at(2), "bot")],
+             [(4, 1, "PLACED", "SHIPPED", at(8), "bot"), (5, 2, "PLACED", "SHIPPED", at(6), "bot"), (2, 99, "PLACED", "SHIPPED", at(7, 1), "bot")],
+             [(6, 1, "PLACED", "lost", at(7, 2), "bot"), (7, 5, "PLACED", "SHIPPED", at(16), "bot")]]
+    store = KeyedStore(spark, os.path.join(scratch, "table"), "order_id", followups.OVERDUE_ORDERS)
+    store.initialize()
+
+    def start(feed):
+        return followups.overdue_orders_stream(spark, t.orders, feed, store, scratch, os.path.join(scratch, "ck"))
+
+    steps = [{(r.order_id, r.left_at and r.left_at.astimezone(dt.timezone.utc)) for r in followups.read_overdue_orders(s).collect()}
+             for s in _in_batches(spark, scratch, "order_status_history", parts, start, store)]
+    assert steps == [set(), {(1, None), (2, None), (3, None)}, {(1, at(8)), (3, None)}, {(1, at(7, 2)), (3, None), (5, at(16))}]
+
+
+def test_retry_sessions_are_joined_by_late_arrivals(spark, scratch):
+    def at(hours):
+        return dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hours)
+
+    day = dt.date(2026, 3, 1)
+    pays = [payment(1, 7, day, status="FAILED"), payment(2, 7, day, status="PENDING"), payment(3, 7, day), payment(4, 7, day, status="REFUNDED"),
+            payment(5, 8, day), payment(3, 7, day)]
+    t = tables(spark, payments=pays)
+    parts = [[(1, 1, at(0)), (2, 3, at(96)), (3, 5, at(1)), (4, 77, at(2))], [(5, 2, at(49))], [(6, 2, at(48)), (7, 3, at(96)), (8, 4, at(97))]]
+    store = KeyedStore(spark, os.path.join(scratch, "table"), "order_id", followups.RETRY_SESSIONS)
+    store.initialize()
+
+    def start(feed):
+        return followups.payment_retry_stream(t.payments_raw, feed, store, os.path.join(scratch, "ck"))
+
+    steps = [{tuple(r)[3:] for r in followups.read_retry_sessions(s).collect()}
+             for s in _in_batches(spark, scratch, "payment_arrivals", parts, start, store)]
+    # An hour too late to follow the failed attempt; a repeated arrival then shows that it came earlier.
+    assert steps == [{(1, 1, False)}, {(1, 1, False)}, {(3, 1, True)}]

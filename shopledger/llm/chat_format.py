@@ -57,6 +57,7 @@ LAYOUTS = {
 #: Other names of the canonical roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
+_SURROGATE = re.compile("[\ud800-\udfff]")
 _TURN = re.compile(r"### ((?:[^\\:]|\\.)*): (.*?)</turn>\n", re.DOTALL)
 
 
@@ -70,19 +71,33 @@ def field_paths(value, path: str = "") -> set[str]:
 
 
 def fingerprint(paths) -> str:
-    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
+    return hashlib.sha256("\n".join(sorted(paths)).encode(errors="surrogatepass")).hexdigest()[:16]
 
 
 MAPPINGS = {fingerprint(paths): mapping for paths, mapping in LAYOUTS.items()}
 
 
-def canonical_turns(record: dict, mapping: Messages | Fields) -> list[tuple[str, str]]:
-    """The (role, text) turns of ``record``; missing and null values are empty."""
+def canonical_turns(record: dict, mapping: Messages | Fields) -> list[tuple[str, str]] | None:
+    """The (role, text) turns of ``record``; missing and null values are empty.
+
+    None if a turn is no object or a field is no text: the record only looks
+    like the layout.
+    """
     if isinstance(mapping, Messages):
-        turns = [(turn.get(mapping.role) or "", turn.get(mapping.text) or "") for turn in record[mapping.turns]]
-        return [(ROLES.get(role, role), text) for role, text in turns]
-    return [(role, "\n\n".join(record[field] for field in fields if record.get(field)))
-            for role, fields in mapping.turns]
+        listed = record[mapping.turns]
+        if not all(isinstance(turn, dict) for turn in listed):
+            return None
+        turns = [(turn.get(mapping.role), [turn.get(mapping.text)]) for turn in listed]
+    else:
+        turns = [(role, [record.get(field) for field in fields]) for role, fields in mapping.turns]
+    if not all(_is_text(value) for role, texts in turns for value in (role, *texts)):
+        return None
+    return [(ROLES.get(role, role) or "", "\n\n".join(text for text in texts if text)) for role, texts in turns]
+
+
+def _is_text(value) -> bool:
+    """Whether ``value`` is null or a text without broken surrogate pairs, which no file could hold."""
+    return value is None or isinstance(value, str) and not _SURROGATE.search(value)
 
 
 def escape(text: str) -> str:
@@ -117,7 +132,9 @@ def format_records(records: DataFrame, key: str, record: str = "record") -> Data
     Returns ``key``, ``layout`` (the fingerprint), ``formatted`` and
     ``loss_spans``. A record in an unknown layout, one that is NULL or no JSON
     object, has NULL in ``formatted`` and ``loss_spans``; its fingerprint tells
-    which mapping is missing. A record without turns gives an empty text.
+    which mapping is missing. So has a record in a known layout whose turns or
+    texts are of another kind, such as numbers. A record without turns gives an
+    empty text.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -125,15 +142,13 @@ def format_records(records: DataFrame, key: str, record: str = "record") -> Data
             for value in frame["record"]:
                 try:
                     parsed = json.loads(value or "null")
-                except ValueError:
-                    parsed = None
-                if not isinstance(parsed, dict):
-                    rows.append((None, None, None))
-                    continue
-                layout = fingerprint(field_paths(parsed))
+                    layout = fingerprint(field_paths(parsed)) if isinstance(parsed, dict) else None
+                except (ValueError, RecursionError):  # no JSON, or nested without end
+                    layout = None
                 mapping = MAPPINGS.get(layout)
-                text, spans = format_turns(canonical_turns(parsed, mapping)) if mapping else (None, None)
-                rows.append((layout, text, spans and [{"start": a, "end": b} for a, b in spans] if mapping else None))
+                turns = canonical_turns(parsed, mapping) if mapping else None
+                text, spans = (None, None) if turns is None else format_turns(turns)
+                rows.append((layout, text, None if turns is None else [{"start": a, "end": b} for a, b in spans]))
             done = pd.DataFrame(rows, columns=["layout", "formatted", "loss_spans"], dtype=object)
             done.insert(0, key, frame["key"].array)
             yield done

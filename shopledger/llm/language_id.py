@@ -39,12 +39,34 @@ SMOOTHING = 10.0
 OTHER, OTHER_PRIOR = "other", 1e-3
 
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
-_HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
+_UNSEEN = re.compile(r"<(?:(script|style)\b|!--)", re.IGNORECASE)
+_UNSEEN_ENDS = {"script": re.compile(r"</script\s*>", re.IGNORECASE), "style": re.compile(r"</style\s*>", re.IGNORECASE),
+                "": re.compile("-->")}
 
 
 def visible_text(html: str | None) -> str:
-    """The text of a page without tags, scripts, styles and comments."""
-    return unescape(_HIDDEN.sub(" ", html or ""))
+    """The text of a page without tags, scripts, styles and comments.
+
+    What is never closed hides nothing but its own tag, and a tag without an
+    end is text. The page is read once: an end that is missing is not looked
+    for again.
+    """
+    html, parts, done, missing = html or "", [], 0, set()
+    while (start := html.find("<", done)) >= 0:
+        end, opened = 0, _UNSEEN.match(html, start)
+        kind = (opened[1] or "").lower() if opened else None
+        if opened and kind not in missing:
+            closed = _UNSEEN_ENDS[kind].search(html, opened.end())
+            if closed:
+                end = closed.end()
+            else:
+                missing.add(kind)
+        end = end or html.find(">", start) + 1
+        if not end:
+            break
+        parts.append(html[done:start])
+        done = end
+    return unescape(" ".join([*parts, html[done:]]))
 
 
 def trigram_classes(text: str) -> np.ndarray:
@@ -181,10 +203,12 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], html: bool =
 def identify_pages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     """The language of every web page (``page_id``, ``url``, ``html``); see ``identify``.
 
-    ``labelled`` (``text``, ``lang``) trains the text model.
+    ``labelled`` (``text``, ``lang``) trains the text model. Without any labelled
+    text, every page with letters is in language ``OTHER``.
     """
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
-    declared = F.regexp_extract("html", r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-z]+)""", 1)
+    page_tag = F.regexp_extract("html", r"(?i)<html\b([^>]*)", 1)
+    declared = F.regexp_extract(page_tag, r"""(?i)\blang\s*=\s*["']?([a-z]+)""", 1)
     evidence = pages.select(F.col("page_id").alias("id"), F.col("html").alias("text"), F.nullif(declared, F.lit("")).alias("declared"),
                             F.nullif(host, F.lit("")).alias("host"), F.nullif(F.regexp_extract(host, r"([^.]+)$", 1), F.lit("")).alias("suffix"))
     return identify(evidence, train(labelled), html=True).withColumnRenamed("id", "page_id")
@@ -198,8 +222,9 @@ def documents_in_known_languages(docs: DataFrame) -> DataFrame:
     text, so repeated rows share their fate.
     """
     address = F.xxhash64("doc_id", "text")
+    mark = "_".join(["rejected", *docs.columns])  # a name that no column has
     evidence = docs.select(address.alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"),
                            F.lit(None).cast("string").alias("suffix"))
     judged = identify(evidence, train(docs))
-    rejected = judged.where(F.col("language").isNull() | (F.col("language") == OTHER)).select(F.col("id").alias("_rejected"))
-    return docs.join(rejected, address == F.col("_rejected"), "left_anti")
+    rejected = judged.where(F.col("language").isNull() | (F.col("language") == OTHER)).select(F.col("id").alias(mark))
+    return docs.join(rejected, address == F.col(f"`{mark}`"), "left_anti")

@@ -35,6 +35,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.llm.word_arrays import mix
+
 #: Bytes of a string that counts as repeated, and of an anchor.
 WINDOW, ANCHOR = 50, 20
 #: Text bytes per shard of documents and per merge.
@@ -47,7 +49,7 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 def _anchor_hashes(data: np.ndarray) -> np.ndarray:
-    """The smallest anchor hash of each window of ``data``."""
+    """The anchor of each window of ``data``: the smallest hash in it, spread evenly over 64 bits."""
     hashes, width, factor = _BYTE_HASH[data], 1, _BASE
     widths = {1: hashes}
     while width * 2 <= ANCHOR:
@@ -62,7 +64,8 @@ def _anchor_hashes(data: np.ndarray) -> np.ndarray:
     places, span = WINDOW - ANCHOR + 1, 1
     while span * 2 <= places:
         hashes, span = np.minimum(hashes[:-span], hashes[span:]), span * 2
-    return np.minimum(hashes[:len(hashes) - (places - span)], hashes[places - span:])
+    # The smallest of many hashes are small numbers; mixed once more, they fill the whole range evenly.
+    return mix(np.minimum(hashes[:len(hashes) - (places - span)], hashes[places - span:]))
 
 
 class Shard:

@@ -112,3 +112,13 @@ def test_word_by_word_encoding_equals_the_library_on_odd_texts():
     encode = token_files._encoder(content)
     expected = Tokenizer.from_str(content).encode_batch(texts, add_special_tokens=False)
     assert [np.frombuffer(encode(text), "<u4").tolist() for text in texts] == [e.ids for e in expected]
+
+
+@pytest.mark.parametrize("record", [
+    '{"messages": ["hello"]}', '{"prompt": 5, "completion": "a"}', '{"messages": [{"role": "user", "content": 7}]}',
+    '{"messages": [{"role": ["user"], "content": "a"}]}', '{"prompt": "\\ud800", "completion": "a"}', "[" * 100_000, "5", "no JSON", None])
+def test_records_that_only_look_like_a_layout_are_not_formatted(spark, record):
+    rows = spark.createDataFrame([(1, record), (2, '{"prompt": null, "completion": "a"}')], "id long, record string")
+    found = {r.id: r for r in chat_format.format_records(rows, "id").collect()}
+    assert found[1].formatted is None and found[1].loss_spans is None
+    assert chat_format.read_turns(found[2].formatted) == [("user", ""), ("assistant", "a")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -140,3 +141,28 @@ def test_few_candidates_are_all_returned(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 1.0]), (2, [-1.0, 0.0])], "vec_id long, embedding array<float>")
     assert [r.vec_id for r in neighbours.nearest(table, F.col("vec_id") == 0).collect()] == [1, 2]
     assert neighbours.nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_visible_text_leaves_out_tags_and_hidden_parts():
+    hidden = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
+    rng = random.Random(2)
+    pieces = ["<", ">", "a", " ", "<b>", "<!--", "-->", "<script>", "</SCRIPT >", "<style x>", "</style>", "<scripts>", "é"]
+    for _ in range(3000):
+        html = "".join(rng.choices(pieces, k=rng.randrange(12)))
+        assert language_id.visible_text(html) == hidden.sub(" ", html)
+
+
+@pytest.mark.parametrize("piece", ["<!--", "<script>", "<style ", "<html ", "<", "</script ", "-->"])
+def test_very_long_pages_of_unclosed_tags_are_read_once(piece):
+    began = time.process_time()
+    language_id.visible_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - began < 2
+
+
+def test_unclosed_page_tags_and_no_labels(spark):
+    pages = spark.createDataFrame([(1, None, "<html " * 150_000), (2, "http://a.test", '<HTML class=x Lang="DE-at">wort'), (3, None, None)],
+                                  "page_id long, url string, html string")
+    unlabelled = spark.createDataFrame([], "text string, lang string")
+    found = {r.page_id: r for r in language_id.identify_pages(pages, unlabelled).collect()}
+    assert found[2].declared == "de" and found[2].language == "other" and found[3].language is None
+    assert language_id.identify_pages(pages.limit(0), unlabelled).count() == 0

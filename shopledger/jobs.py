@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators import accounts, bundles, catalogue, changes, growth, history, lookups, placement, planning
-from shopledger.operators import pricing, quality, ranking, receivables, sales
+from shopledger.operators import pricing, quality, ranking, reach, receivables, sales
 from shopledger.plans import load, pipeline, reports, views
 from shopledger.plans.views import Views
 from shopledger.session import new_run_dir
@@ -618,3 +618,10 @@ def payment_retry_stream(spark, root) -> DataFrame:
     feed = read_feed(spark, root, "payment_arrivals", "payment_arrivals.parquet")
     followups.payment_retry_stream(_t(spark, root).payments_raw, feed, store, f"{out}/_checkpoint").awaitTermination()
     return followups.read_retry_sessions(store)
+
+
+def buyer_reach(spark, root) -> DataFrame:
+    """Store a sketch of each day's buyers, then count buyers over the last 30, 90 and 365 days from the sketches."""
+    path = f"{new_run_dir(spark, 'buyer_reach')}/sketches"
+    reach.daily_buyer_sketches(_t(spark, root).orders).write.parquet(path)
+    return reach.buyer_reach(spark.read.parquet(path))

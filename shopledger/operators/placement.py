@@ -132,7 +132,7 @@ def settle_stock(spark: SparkSession, lines: DataFrame, stock: DataFrame) -> Dat
     off the stock. That never harms an earlier open request: a request is
     accepted only if it fits after all earlier ones, open ones included.
     """
-    open_lines = freeze(lines.join(stock, "product_id"))
+    open_lines = lines.join(stock, "product_id")
     decided = spark.createDataFrame([], "request_id bigint, accepted boolean")
     while not open_lines.isEmpty():
         asked = _running_before(open_lines, "quantity", "_before")
@@ -168,26 +168,21 @@ def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: Data
     stock = t.products.select("product_id", "stock") if stock is None else stock
     checks = freeze(static_checks(requests, t.customers, t.products))
     valid = checks.where(F.col("reason").isNull()).select("request_id")
-    lines = freeze(request_lines(requests).join(valid, "request_id", "left_semi")
-                    .select("request_id", "product_id", "quantity"))
+    prices = t.products.select("product_id", "price")
+    lines = freeze(request_lines(requests).join(valid, "request_id", "left_semi").join(prices, "product_id")
+                   .select("request_id", "product_id", "quantity", "price"))
     demand = lines.groupBy("product_id").agg(F.sum("quantity").alias("_demand"))
     tight = demand.join(stock, "product_id").where(F.col("_demand") > F.col("stock")).select("product_id")
-    contested = lines.join(tight, "product_id", "left_semi")
+    contested = lines.drop("price").join(tight, "product_id", "left_semi")
     decisions = settle_stock(spark, contested, stock)
-    outcome = checks.join(decisions, "request_id", "left")
+    totals = lines.groupBy("request_id").agg(F.round(F.sum(M.gross_amount("quantity", "price")), 2).alias("_total"))
     is_ok = F.col("reason").isNull() & F.coalesce(F.col("accepted"), F.lit(True))
-    outcome = outcome.select("request_id", is_ok.alias("accepted"),
-                             F.when(F.col("reason").isNotNull(), F.col("reason"))
-                             .when(~is_ok, F.lit("insufficient_stock")).alias("reason"))
-    outcome = freeze(outcome)
-    accepted_lines = lines.join(outcome.where(F.col("accepted")), "request_id", "left_semi")
-    priced = accepted_lines.join(t.products.select("product_id", "price"), "product_id")
-    totals = priced.groupBy("request_id").agg(F.round(F.sum(M.gross_amount("quantity", "price")), 2).alias("_t"))
-    outcome = outcome.join(totals, "request_id", "left").select(
-        "request_id", "accepted", "reason", F.when(F.col("accepted"), F.coalesce("_t", F.lit(0))).cast(M.SUM_MONEY).alias("total_amount"))
-    outcome = freeze(outcome)
-
-    used = accepted_lines.groupBy("product_id").agg(F.sum("quantity").alias("_used"))
+    outcome = freeze(checks.join(decisions, "request_id", "left").join(totals, "request_id", "left").select(
+        "request_id", is_ok.alias("accepted"), F.coalesce("reason", F.when(~is_ok, F.lit("insufficient_stock"))).alias("reason"),
+        F.when(is_ok, F.coalesce("_total", F.lit(0))).cast(M.SUM_MONEY).alias("total_amount")))
+    priced = lines.join(outcome.where("accepted"), "request_id", "left_semi")
+
+    used = priced.groupBy("product_id").agg(F.sum("quantity").alias("_used"))
     new_stock = stock.join(used, "product_id", "left").select(
         "product_id", (F.col("stock") - F.coalesce(F.col("_used"), F.lit(0))).cast("int").alias("stock"))
 

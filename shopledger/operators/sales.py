@@ -17,7 +17,7 @@ from shopledger.functions import money as M
 from shopledger.functions.dates import days_between, month_start
 from shopledger.functions.ordering import top_n
 from shopledger.functions.sqltext import ITEMS, NET, PAYS, money_mean, pct, ratio, rnd
-from shopledger.sources.tables import RetailTables
+from shopledger.sources.tables import RetailTables, lines_of
 
 COMPLETED = "COMPLETED"
 
@@ -264,10 +264,11 @@ def restock_exposure(t: RetailTables, as_of=None, days: int = 90, weeks: int = 1
     from shopledger.sources.schemas import DEFAULT_AS_OF
     start = as_date(as_of or DEFAULT_AS_OF) - dt.timedelta(days=days)
     orders = completed_orders(t).where(F.col("order_date") >= F.lit(start)).select("order_id")
-    units = t.items.join(orders, "order_id").groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units"))
+    units = lines_of(t, orders).groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units"))
     p = t.products.where(F.col("is_active")).join(units, "product_id")
     kept = p.where((F.col("units") > 0) & (F.col("stock").cast("bigint") * weeks < F.col("units") * 4))
-    weekly = M.rounded_ratio(M.gross_amount("units", "price"), F.lit(weeks), 2, type_=M.SUM_MONEY)
+    value = F.col("units").cast("decimal(18,0)") * F.col("price")  # summed units outgrow those of a line
+    weekly = M.rounded_ratio(value, F.lit(weeks), 2, type_=M.SUM_MONEY)
     return kept.select("product_id", "product_name", "stock", "units", weekly.alias("weekly_revenue_at_risk"))
 
 

@@ -19,6 +19,7 @@ from shopledger.plans.views import (V_CUSTOMER_VALUE_SQL, V_MONTHLY_REVENUE_SQL,
                                     V_ORDER_SUMMARY_SQL, V_PAYMENT_RECONCILIATION_SQL, V_PRODUCT_PERFORMANCE_SQL,
                                     Views)
 from shopledger.sources.schemas import DEFAULT_AS_OF
+from shopledger.sources.tables import tables_of
 
 REPORT_NAMES = [
     "r01_executive_kpis", "r02_monthly_trend", "r03_category_scorecard", "r04_top_products",
@@ -175,9 +176,8 @@ def r11_loss_analysis(v: Views) -> DataFrame:
 
 def r12_recent_90_days(v: Views, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     start = as_date(as_of) - dt.timedelta(days=days)
-    live = v.order_summary.where((F.col("order_date") >= F.lit(start))
-                                 & F.col("status").isin("COMPLETED", "SHIPPED", "PLACED"))
-    agg = live.agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
+    live = v.t.orders.where((F.col("order_date") >= F.lit(start)) & F.col("status").isin("COMPLETED", "SHIPPED", "PLACED"))
+    agg = Views(tables_of(v.t, live), as_of).order_summary.agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
                    F.countDistinct("customer_id").cast("bigint").alias("active_customers"),
                    F.sum("total_amount").cast(M.SUM_MONEY).alias("revenue"),
                    F.sum("gross_profit").cast(M.DIFF_MONEY).alias("gross_profit"))

@@ -7,7 +7,7 @@ none reads and overwrites the same path in one run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.functions import money as M
@@ -95,13 +95,15 @@ def cluster_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str)
 def write_csv_report(df: DataFrame, path: str) -> int:
     """Write one report as a CSV folder with a header line and return its number of rows.
 
-    The files are read back; a count that differs from the report's is an error.
+    The report is computed once: its rows are counted as they are written. The
+    files are read back; a count that differs is an error.
 
     Part files follow the DataFrame's partition order, so a sorted report
     stays sorted across them.
     """
-    rows = df.count()
-    df.write.mode("overwrite").option("header", True).csv(path)
+    counted = Observation()
+    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", True).csv(path)
+    rows = counted.get["rows"]
     written = df.sparkSession.read.option("header", True).option("multiLine", True).csv(path).count()
     if written != rows:
         raise ValueError(f"{path} holds {written} rows instead of {rows}")

@@ -142,3 +142,11 @@ def lines_of(t: RetailTables, orders: DataFrame) -> DataFrame:
 def payments_of(t: RetailTables, orders: DataFrame) -> DataFrame:
     """The distinct payments of ``orders``."""
     return drop_repeats(t.payments_raw.join(orders.select("order_id"), "order_id", "left_semi"), "payment_id", "order_id")
+
+
+def tables_of(t: RetailTables, orders: DataFrame) -> FrameTables:
+    """The tables cut down to ``orders``: only their lines and payments are shuffled and freed of repeats."""
+    ids = orders.select("order_id")
+    return FrameTables(t.spark, {
+        "products": t.products, "customers": t.customers, "order_headers": orders,
+        "order_items": t.items_raw.join(ids, "order_id", "left_semi"), "payments": t.payments_raw.join(ids, "order_id", "left_semi")})

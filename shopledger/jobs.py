@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators import accounts, bundles, catalogue, changes, growth, history, lookups, placement, planning
-from shopledger.operators import pricing, quality, ranking, reach, receivables, sales
+from shopledger.operators import pricing, quality, ranking, reach, receivables, repurchase, sales
 from shopledger.plans import load, pipeline, reports, views
 from shopledger.plans.views import Views
 from shopledger.session import new_run_dir
@@ -581,6 +581,10 @@ def second_purchase_curve(spark, root) -> DataFrame:
     return planning.second_purchase_curve(_t(spark, root))
 
 
+def repurchase_scores(spark, root) -> DataFrame:
+    return repurchase.repurchase_scores(_t(spark, root).orders)
+
+
 def revenue_bridge(spark, root) -> DataFrame:
     return planning.revenue_bridge(_t(spark, root))
 

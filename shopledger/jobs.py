@@ -8,6 +8,8 @@ summary rows).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -386,9 +388,12 @@ def stock_movement_summary(spark, root) -> DataFrame:
     return changes.stock_movement_summary(_t(spark, root))
 
 
-def _write_all(frames: dict, out: str) -> None:
-    for name, df in frames.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+def _write_all(frames: dict[str, DataFrame], out: str) -> None:
+    """Write each table to its own folder, several at a time: small tables alone would leave most executors idle."""
+    with ThreadPoolExecutor(4) as pool:
+        written = [pool.submit(df.write.mode("overwrite").parquet, f"{out}/{name}") for name, df in frames.items()]
+    for one in written:
+        one.result()
 
 
 def delete_orders(spark, root) -> DataFrame:

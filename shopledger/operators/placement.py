@@ -14,7 +14,9 @@ can reject anything, so only their lines take part in the rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions import money as M
@@ -134,22 +136,26 @@ def settle_stock(spark: SparkSession, lines: DataFrame, stock: DataFrame) -> Dat
     """
     open_lines = lines.join(stock, "product_id")
     decided = spark.createDataFrame([], "request_id bigint, accepted boolean")
-    while not open_lines.isEmpty():
+    while True:
         asked = _running_before(open_lines, "quantity", "_before")
         fits = F.min(F.col("quantity") + F.col("_before") <= F.col("stock"))
         fails = F.max(F.col("quantity") > F.col("stock"))
         verdict = asked.groupBy("request_id").agg(F.when(fits, True).when(fails, False).alias("accepted"))
-        judged = freeze(open_lines.join(verdict, "request_id"))
+        left = Observation()  # counted while the round is stored, so that no job of its own looks for open requests
+        judged = freeze(open_lines.join(verdict, "request_id").observe(left, F.count_if(F.col("accepted").isNull()).alias("open")))
         decided = decided.unionByName(judged.where("accepted IS NOT NULL").select("request_id", "accepted").distinct())
+        if not left.get["open"]:
+            return decided
         used = judged.where("accepted").groupBy("product_id").agg(F.sum("quantity").alias("_used"))
         open_lines = judged.where("accepted IS NULL").join(used, "product_id", "left").select(
             "request_id", "product_id", "quantity", (F.col("stock") - F.coalesce("_used", F.lit(0))).alias("stock"))
-    return decided
 
 
-def _max_key(df: DataFrame, key: str) -> int:
-    """The largest existing key (0 for an empty table)."""
-    return int(df.agg(F.max(key)).first()[0] or 0)
+def _largest_ids(t: RetailTables) -> dict[str, int]:
+    """The largest id of each table that placed orders add to (0 for an empty table), read in one job."""
+    tables = {"order_id": t.orders, "order_item_id": t.items_raw, "payment_id": t.payments_raw}
+    largest = [df.agg(F.lit(key).alias("key"), F.max(key).alias("id")) for key, df in tables.items()]
+    return {row["key"]: int(row["id"] or 0) for row in reduce(DataFrame.unionByName, largest).collect()}
 
 
 def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: DataFrame | None = None,
@@ -190,8 +196,7 @@ def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: Data
     ok = requests.join(outcome.where(F.col("accepted")).select("request_id", "total_amount"), "request_id")
     ok = global_row_number(ok, [F.col("request_id").asc()], "_n")
     if id_floor is None:
-        id_floor = {"order_id": _max_key(t.orders, "order_id"), "order_item_id": _max_key(t.items_raw, "order_item_id"),
-                    "payment_id": _max_key(t.payments_raw, "payment_id")}
+        id_floor = _largest_ids(t)
     top_order, top_item, top_payment = (F.lit(id_floor[k]) for k in ("order_id", "order_item_id", "payment_id"))
     headers = ok.select("request_id", (F.col("_n") + top_order).cast("bigint").alias("order_id"),
                         (F.col("_n") + top_payment).cast("bigint").alias("_payment_id"),
@@ -215,13 +220,11 @@ def place_orders(t: RetailTables, requests: DataFrame | None = None, stock: Data
         "payments": pays.select(*S.PAYMENTS.fieldNames()),
         "stock": new_stock,
         "rejects": rejects,
-        "ids": _next_floor(spark, id_floor, headers, new_lines),
+        "ids": _next_floor(id_floor, headers, new_lines),
     }
 
 
-def _next_floor(spark: SparkSession, floor: dict[str, int], headers: DataFrame, lines: DataFrame) -> DataFrame:
+def _next_floor(floor: dict[str, int], headers: DataFrame, lines: DataFrame) -> DataFrame:
     """One row: the largest ids after this settlement, where the next one continues."""
-    h = headers.agg(F.max("order_id"), F.max("_payment_id")).first()
-    i = lines.agg(F.max("order_item_id")).first()
-    row = (int(h[0] or floor["order_id"]), int(i[0] or floor["order_item_id"]), int(h[1] or floor["payment_id"]))
-    return spark.createDataFrame([row], "order_id bigint, order_item_id bigint, payment_id bigint")
+    added = headers.select("order_id", F.col("_payment_id").alias("payment_id")).unionByName(lines.select("order_item_id"), allowMissingColumns=True)
+    return added.agg(*[F.coalesce(F.max(key), F.lit(floor[key])).cast("bigint").alias(key) for key in ("order_id", "order_item_id", "payment_id")])

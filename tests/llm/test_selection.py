@@ -35,6 +35,15 @@ def test_sources_come_near_their_targets(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_small_sources_with_long_documents_come_near_their_targets(spark):
+    rng = random.Random(11)
+    sizes = [(i, f"s{i % 24}", int(rng.lognormvariate(5, 1.4)) + 1) for i in range(24 * 50)]
+    docs = spark.createDataFrame(sizes, "doc_id long, source string, words long")
+    found = mixing.mix_sources(docs, F.col("words")).groupBy("doc.source").agg(
+        F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("taken"), F.max("copies").alias("most")).collect()
+    assert len(found) == 24 and all(r.most <= 3 and abs(r.taken / r.target - 1) < 0.05 for r in found)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Texts of two invented languages."""

@@ -547,11 +547,9 @@ def order_totals_stream_refresh(spark, root) -> DataFrame:
     t = _t(spark, root)
     out = new_run_dir(spark, "order_totals")
     store = KeyedStore(spark, f"{out}/table", "order_id", streams.ORDER_TOTALS)
-    store.initialize(t.orders)
-    q = streams.order_totals_stream(spark, read_feed(spark, root, "order_items", "order_items.parquet"), store,
-                                    f"{out}/_checkpoint")
-    q.awaitTermination()
-    return store.read()
+    store.initialize()
+    streams.order_totals_stream(read_feed(spark, root, "order_items", "order_items.parquet"), store, f"{out}/_checkpoint").awaitTermination()
+    return streams.read_order_totals(t.orders, store)
 
 
 def place_orders_stream(spark, root) -> DataFrame:

@@ -99,23 +99,30 @@ def status_current_stream(spark: SparkSession, feed: DataFrame, store: KeyedStor
 
 
 # Order lines stream -> stored order totals.
-ORDER_TOTALS = T.StructType([f if f.name != "total_amount" else T.StructField("total_amount", T.DecimalType(22, 2))
-                             for f in S.ORDER_HEADERS.fields])
+ORDER_TOTALS = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("total_amount", T.DecimalType(22, 2))])
 
 
-def order_totals_stream(spark: SparkSession, feed: DataFrame, store: KeyedStore, checkpoint: str):
-    """Start the totals query: each order touched by new lines gets the sum of its rounded lines."""
+def order_totals_stream(feed: DataFrame, store: KeyedStore, checkpoint: str):
+    """Start the totals query: each order touched by new lines gets the sum of its rounded lines.
+
+    Only totals are stored, so a micro-batch never reads the order table.
+    """
     lines = feed.dropDuplicates(["order_item_id"])
-    totals = lines.groupBy("order_id").agg(F.sum(F.round(M.net_amount(), 2)).cast(M.SUM_MONEY).alias("_new"))
+    totals = lines.groupBy("order_id").agg(F.sum(F.round(M.net_amount(), 2)).cast(M.SUM_MONEY).alias("total_amount"))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        # Lines of unknown orders change nothing: only stored orders are updated.
-        touched = store.first_rows().drop("total_amount").join(batch.withColumnRenamed("_new", "total_amount"), "order_id")
-        store.upsert(touched, epoch)
+        store.upsert(batch, epoch)
 
     return _start(totals, checkpoint, write_batch, mode="update")
 
 
+def read_order_totals(orders: DataFrame, store: KeyedStore) -> DataFrame:
+    """``orders`` with their totals in step with the lines; orders without a line keep theirs, unknown orders are left out."""
+    fresh = store.read().select("order_id", F.col("total_amount").alias("_fresh"))
+    total = F.coalesce("_fresh", F.col("total_amount").cast(M.SUM_MONEY))
+    return orders.join(fresh, "order_id", "left").withColumn("total_amount", total).select(*S.ORDER_HEADERS.fieldNames())
+
+
 # Order requests stream -> settled one by one in request order, batch by batch.
 def place_orders_stream(spark: SparkSession, t: RetailTables, feed: DataFrame, work: str, checkpoint: str):
     """Start the settlement query; stock and new ids carry over from batch to batch.

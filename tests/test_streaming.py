@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from decimal import Decimal as D
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import types as T
 
 from fixtures import customer, line, order, payment, product, tables
 from shopledger.sources import schemas as S
@@ -89,19 +90,36 @@ def test_order_totals_follow_new_lines(spark, scratch):
     t = tables(spark, products=[product(1)], customers=[customer(1)],
                orders=[order(1, 1, day, total="99.00"), order(2, 1, day, total="5.00")])
     store = KeyedStore(spark, os.path.join(scratch, "table"), "order_id", streams.ORDER_TOTALS)
-    store.initialize(t.orders)
+    store.initialize()
     fields = S.ORDER_ITEMS.fields
     _write(feed, "order_items_1.parquet", [line(1, 1, 1, qty=2, price="10.05", disc="0.1000"),
                                            line(9, 42, 1)], fields)
     ck = os.path.join(scratch, "ck")
-    streams.order_totals_stream(spark, read_feed(spark, feed, "order_items"), store, ck).awaitTermination()
+    streams.order_totals_stream(read_feed(spark, feed, "order_items"), store, ck).awaitTermination()
     _write(feed, "order_items_2.parquet", [line(1, 1, 1, qty=2, price="10.05", disc="0.1000"),
                                            line(2, 1, 1, qty=1, price="1.00")], fields)
-    streams.order_totals_stream(spark, read_feed(spark, feed, "order_items"), store, ck).awaitTermination()
-    got = {r["order_id"]: r["total_amount"] for r in store.read().collect()}
+    streams.order_totals_stream(read_feed(spark, feed, "order_items"), store, ck).awaitTermination()
+    got = {r["order_id"]: r["total_amount"] for r in streams.read_order_totals(t.orders, store).collect()}
     assert got == {1: D("19.09"), 2: D("5.00")}
 
 
+def test_keyed_store_merges_old_batches(spark, scratch):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("note", T.StringType())])
+    store = KeyedStore(spark, os.path.join(scratch, "table"), "id", schema, merge_every=3)
+    store.initialize(spark.createDataFrame([(0, "first"), (99, None)], schema))
+    expected = {0: "first", 99: None}
+    for batch in range(8):
+        rows = [(key, None if key == 4 else f"batch {batch}") for key in range(batch % 3, 8, 3)]
+        store.upsert(spark.createDataFrame([(1, "stopped half-way")], schema), batch)
+        store.upsert(spark.createDataFrame(rows, schema), batch)  # the batch runs again and replaces its own rows
+        expected.update(rows)
+        assert {r.id: r.note for r in store.read().collect()} == expected
+    # Folders that a merge has replaced are not read any more: a row added to one stays unseen.
+    store.upsert(spark.createDataFrame([(500, "unseen")], schema), 2)
+    assert {r.id: r.note for r in store.read().collect()} == expected
+    assert {r.id for r in store.rows_before(7).collect()} == expected.keys()
+
+
 def test_place_orders_stream_equals_one_pass(spark, scratch):
     from shopledger.operators.placement import place_orders
     at = dt.datetime(2026, 8, 1)

@@ -24,14 +24,14 @@ def read_feed(spark: SparkSession, folder: str, table: str, glob: str | None = N
               max_files_per_trigger: int | None = None) -> DataFrame:
     """A table's files in ``folder`` as a stream with the declared schema.
 
-    ``glob`` selects the files (default ``<table>*.parquet``); new files
-    dropped into the folder arrive as new micro-batches.
+    ``glob`` selects them (default ``<table>*.parquet``), be each one file or
+    a folder of part files; new ones arrive as new micro-batches.
     """
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", glob or f"{table}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # In braces even a plain name is a pattern, which may match a file as well as a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{glob or f'{table}*.parquet'}}}")
 
 
 class KeyedStore:

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
 from fixtures import customer, line, order, payment, product, tables
+from shopledger import jobs
 from shopledger.sources import schemas as S
 from shopledger.streaming import followups
 from shopledger.streaming import jobs as streams
@@ -202,3 +203,19 @@ def test_retry_sessions_are_joined_by_late_arrivals(spark, scratch):
              for s in _in_batches(spark, scratch, "payment_arrivals", parts, start, store)]
     # An hour too late to follow the failed attempt; a repeated arrival then shows that it came earlier.
     assert steps == [{(1, 1, False)}, {(1, 1, False)}, {(3, 1, True)}]
+
+
+def test_jobs_read_tables_stored_as_folders(spark, scratch):
+    """A table may be a folder of part files, with the requests of the later file listed first."""
+    day = dt.date(2026, 3, 1)
+    for name, fields, parts in [
+            ("payments", S.PAYMENTS, [[payment(1, 10, day), payment(2, 10, day)], [payment(1, 10, day), payment(3, 11, day, status="LOST")]]),
+            ("products", S.PRODUCTS, [[product(1, stock=3)]]), ("customers", S.CUSTOMERS, [[customer(1)]]),
+            ("order_headers", S.ORDER_HEADERS, [[]]), ("order_items", S.ORDER_ITEMS, [[]]),
+            ("order_requests", S.ORDER_REQUESTS, [[(i, 1, [1], [2], "WEB", "UPI", dt.datetime(2026, 3, 1, 9))] for i in (2, 1)])]:
+        os.makedirs(os.path.join(scratch, f"{name}.parquet"))
+        for k, rows in enumerate(parts):
+            _write(os.path.join(scratch, f"{name}.parquet"), f"part-{k}.parquet", rows, fields.fields)
+            os.utime(os.path.join(scratch, f"{name}.parquet", f"part-{k}.parquet"), (1_750_000_000 + 60 * k,) * 2)
+    assert sorted(r.payment_id for r in jobs.payments_stream_ingest(spark, scratch).collect()) == [1, 2]
+    assert {r.request_id: r.accepted for r in jobs.place_orders_stream(spark, scratch).collect()} == {1: True, 2: False}

@@ -555,7 +555,8 @@ def order_totals_stream_refresh(spark, root) -> DataFrame:
 def place_orders_stream(spark, root) -> DataFrame:
     t = _t(spark, root)
     out = new_run_dir(spark, "place_orders_stream")
-    feed = read_feed(spark, root, "order_requests", "order_requests.parquet", max_files_per_trigger=1)
+    # One batch takes the whole table, as its files need not be listed in request order.
+    feed = read_feed(spark, root, "order_requests", "order_requests.parquet")
     q = streams.place_orders_stream(spark, t, feed, f"{out}/batches", f"{out}/_checkpoint")
     q.awaitTermination()
     return streams.read_stream_outcomes(spark, f"{out}/batches")

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,5 +50,6 @@ def repurchase_scores(orders: DataFrame, cutoff=dt.date(2026, 6, 1), days: int =
         return buyers.select("customer_id", F.lit(0.5).alias("score"))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(regParam=1e-4, maxIter=50).fit(assemble.transform(known).select("features", "label"))
-    scored = model.transform(assemble.transform(buyers))
-    return scored.select("customer_id", vector_to_array("probability")[1].alias("score"))
+    # Written out as a column, the model's formula leaves no model object for the tasks to load.
+    margin = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return buyers.select("customer_id", (1 / (1 + F.exp(-margin))).alias("score"))

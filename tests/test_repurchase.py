@@ -45,3 +45,9 @@ def test_without_buyers_to_learn_from(spark):
     assert repurchase_scores(tables(spark).orders).collect() == []
     always = [order(10 + i, c, CUTOFF - dt.timedelta(days=d)) for i, (c, d) in enumerate([(1, 200), (1, 20), (2, 300), (2, 30)])]
     assert all(r.score == 1.0 for r in repurchase_scores(tables(spark, orders=always).orders).collect())
+
+
+def test_scores_need_no_model_in_the_tasks(spark):
+    past = [order(i, i % 7, CUTOFF - dt.timedelta(days=5 + 11 * i % 400)) for i in range(60)]
+    plan = repurchase_scores(tables(spark, orders=past).orders)._jdf.queryExecution().optimizedPlan().toString()
+    assert "UDF" not in plan

@@ -44,6 +44,15 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, table_path(root, name), name)
 
 
+def deal_out(df: DataFrame, *columns: str) -> DataFrame:
+    """Hash-partition ``df`` by ``columns`` into as many partitions as ``spark.sql.shuffle.partitions`` says.
+
+    With the number given, Spark does not merge partitions by their compressed
+    size: order lines compress so well that a task would get millions of them.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def drop_repeats(df: DataFrame, key: str, cluster: str | None = None) -> DataFrame:
     """Keep one row per key value (repeated rows are exact copies).
 
@@ -53,7 +62,7 @@ def drop_repeats(df: DataFrame, key: str, cluster: str | None = None) -> DataFra
     """
     if cluster is None:
         return df.dropDuplicates([key])
-    return df.repartition(cluster).dropDuplicates([cluster, key])
+    return deal_out(df, cluster).dropDuplicates([cluster, key])
 
 
 class RetailTables:

@@ -89,3 +89,9 @@ def test_money_totals_are_exact(spark):
     t = tables(spark, customers=[customer(1)], orders=orders)
     from shopledger.operators import sales
     assert sales.headline_kpis(t).first()["revenue"] == D("0.30")
+
+
+def test_order_lines_keep_their_partitions(spark):
+    """Small partitions are not merged, so that no task gets most lines of a well-compressed table."""
+    t = tables(spark, items=[line(i, i, 1) for i in range(40)])
+    assert t.items.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

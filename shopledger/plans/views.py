@@ -21,7 +21,7 @@ from shopledger.functions import money as M
 from shopledger.functions.dates import date_lit, days_between, month_start
 from shopledger.functions.sqltext import ITEMS, NET, PAYS, money_mean, month, pct, rnd
 from shopledger.sources.schemas import DEFAULT_AS_OF
-from shopledger.sources.tables import RetailTables
+from shopledger.sources.tables import RetailTables, deal_out
 
 VIEW_NAMES = ["v_order_lines", "v_order_summary", "v_monthly_revenue",
               "v_product_performance", "v_customer_value", "v_payment_reconciliation"]
@@ -133,16 +133,21 @@ def v_monthly_revenue(summary: DataFrame) -> DataFrame:
 
 def v_product_performance(t: RetailTables, lines: DataFrame) -> DataFrame:
     """Every catalogue product with its completed units, orders, buyers, revenue and margin."""
-    sold = (lines.where(F.col("order_status") == "COMPLETED")
-            .groupBy("product_id")
-            .agg(F.sum("quantity").alias("_units"),
-                 F.countDistinct("order_id").alias("_orders"),
-                 F.countDistinct("customer_id").alias("_buyers"),
-                 F.sum("line_revenue").alias("_revenue"),
-                 F.sum("line_profit").alias("_profit"),
-                 F.sum("discount_pct").alias("_disc"),
-                 F.count(F.lit(1)).alias("_lines"),
-                 F.max("order_date").alias("last_sold_on")))
+    completed = lines.where(F.col("order_status") == "COMPLETED").select(
+        "product_id", "customer_id", "order_id", "quantity", "line_revenue", "line_profit", "discount_pct", "order_date")
+    # Each buyer's lines meet first, so that a popular product is spread over many tasks; an order has one buyer.
+    by_buyer = (deal_out(completed, "product_id", "customer_id")
+                .groupBy("product_id", "customer_id")
+                .agg(F.sum("quantity").alias("_units"),
+                     F.countDistinct("order_id").alias("_orders"),
+                     F.sum("line_revenue").alias("_revenue"),
+                     F.sum("line_profit").alias("_profit"),
+                     F.sum("discount_pct").alias("_disc"),
+                     F.count(F.lit(1)).alias("_lines"),
+                     F.max("order_date").alias("last_sold_on")))
+    sold = (by_buyer.groupBy("product_id")
+            .agg(F.count("customer_id").alias("_buyers"), F.max("last_sold_on").alias("last_sold_on"),
+                 *[F.sum(c).alias(c) for c in ("_units", "_orders", "_revenue", "_profit", "_disc", "_lines")]))
     zero = F.lit(0).cast(M.SUM_MONEY)
     out = t.products.join(sold, "product_id", "left")
     return out.select(

@@ -70,8 +70,9 @@ def ingest_orders(t: RetailTables, new_orders: DataFrame, new_items: DataFrame)
     line_count), ``order_headers``, ``order_items`` and ``payments`` after
     the append, and ``rejects`` (rejected headers with their reason).
     """
-    lines = new_items.dropDuplicates(["order_item_id"]).join(new_orders.select("order_id"), "order_id", "left_semi")
-    h = check_orders(t.products, t.customers, new_orders, lines).withColumn("admitted", F.col("reason").isNull())
+    # Stored once: all five results read the batch, and finding its lines may take a pass over every line there is.
+    lines = freeze(new_items.join(new_orders.select("order_id"), "order_id", "left_semi").dropDuplicates(["order_item_id"]))
+    h = freeze(check_orders(t.products, t.customers, new_orders, lines).withColumn("admitted", F.col("reason").isNull()))
     total = F.when(F.col("admitted"), F.col("lines_total")).cast(M.SUM_MONEY)
     return {
         "outcome": h.select("order_id", "admitted", "reason", total.alias("total_amount"), "line_count"),

@@ -27,6 +27,8 @@ from shopledger.sources.tables import FrameTables, RetailTables, table_path
 
 LOG = logging.getLogger(__name__)
 
+#: Views that several reports read, each after those it builds on.
+SHARED_VIEWS = ["v_order_lines", "v_order_summary", "v_product_performance", "v_customer_value"]
 PACK_SCHEMA = "report_name string, rows_written bigint, failed boolean"
 
 
@@ -34,9 +36,16 @@ def report_pack_export(spark: SparkSession, t: RetailTables, out_dir: str, as_of
     """Write the thirteen reports as CSV folders under ``out_dir``; one row per report.
 
     A failing report is recorded (``failed`` true, no row count) and the
-    others are still written. Row counts are read back from the files.
+    others are still written. Row counts are read back from the files. The
+    views that several reports share are computed once and kept in
+    ``out_dir/_views``.
     """
     v = Views(t, as_of)
+    for name in SHARED_VIEWS:
+        try:
+            v.store(name, f"{out_dir}/_views/{name}")
+        except Exception:  # the reports that need it compute it themselves, or fail one by one
+            LOG.exception("view %s could not be stored", name)
     rows = []
     for name in reports.REPORT_NAMES:
         try:

@@ -245,6 +245,11 @@ class Views:
     def payment_reconciliation(self) -> DataFrame:
         return self._get("v_payment_reconciliation", lambda: v_payment_reconciliation(self.order_summary))
 
+    def store(self, name: str, path: str) -> None:
+        """Write a view to ``path``; it and whatever builds on it are read from there from now on."""
+        self.by_name(name).write.mode("overwrite").parquet(path)
+        self._cache[name] = self.t.spark.read.parquet(path)
+
     def by_name(self, name: str) -> DataFrame:
         return getattr(self, name[2:])
 

@@ -95,3 +95,14 @@ def test_order_lines_keep_their_partitions(spark):
     """Small partitions are not merged, so that no task gets most lines of a well-compressed table."""
     t = tables(spark, items=[line(i, i, 1) for i in range(40)])
     assert t.items.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_stored_view_feeds_the_views_built_on_it(spark, scratch):
+    day = dt.date(2026, 1, 5)
+    t = tables(spark, products=[product(1)], customers=[customer(1), customer(2)], items=[line(1, 1, 1), line(2, 2, 1), line(3, 3, 1)],
+               orders=[order(1, 1, day), order(2, 1, day), order(3, 2, day)])
+    views = Views(t)
+    views.store("v_order_lines", f"{scratch}/lines")
+    assert views.order_lines.inputFiles() and all("/lines/" in f for f in views.order_lines.inputFiles())
+    sold = views.product_performance.first()
+    assert (sold.units_sold, sold.orders, sold.distinct_buyers) == (3, 3, 2)

@@ -143,19 +143,27 @@ class FrameTables(RetailTables):
         return self.frames[name]
 
 
+def rows_of(df: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows of ``df`` that belong to ``orders``.
+
+    The order ids are dealt out, so that tasks stay small where both tables are
+    shuffled for the join. Few orders are broadcast, and no row of ``df`` moves.
+    """
+    return df.join(deal_out(orders.select("order_id"), "order_id"), "order_id", "left_semi")
+
+
 def lines_of(t: RetailTables, orders: DataFrame) -> DataFrame:
     """The distinct lines of ``orders``: other orders' lines leave before repeats are removed."""
-    return drop_repeats(t.items_raw.join(orders.select("order_id"), "order_id", "left_semi"), "order_item_id", "order_id")
+    return drop_repeats(rows_of(t.items_raw, orders), "order_item_id", "order_id")
 
 
 def payments_of(t: RetailTables, orders: DataFrame) -> DataFrame:
     """The distinct payments of ``orders``."""
-    return drop_repeats(t.payments_raw.join(orders.select("order_id"), "order_id", "left_semi"), "payment_id", "order_id")
+    return drop_repeats(rows_of(t.payments_raw, orders), "payment_id", "order_id")
 
 
 def tables_of(t: RetailTables, orders: DataFrame) -> FrameTables:
     """The tables cut down to ``orders``: only their lines and payments are shuffled and freed of repeats."""
-    ids = orders.select("order_id")
     return FrameTables(t.spark, {
         "products": t.products, "customers": t.customers, "order_headers": orders,
-        "order_items": t.items_raw.join(ids, "order_id", "left_semi"), "payments": t.payments_raw.join(ids, "order_id", "left_semi")})
+        "order_items": rows_of(t.items_raw, orders), "payments": rows_of(t.payments_raw, orders)})

@@ -9,6 +9,7 @@ from fixtures import customer, line, order, payment, product, tables
 from shopledger.operators import growth, quality, ranking
 from shopledger.plans import reports
 from shopledger.plans.views import Views
+from shopledger.sources.tables import lines_of
 
 DAY = dt.date(2026, 1, 31)
 
@@ -106,3 +107,17 @@ def test_stored_view_feeds_the_views_built_on_it(spark, scratch):
     assert views.order_lines.inputFiles() and all("/lines/" in f for f in views.order_lines.inputFiles())
     sold = views.product_performance.first()
     assert (sold.units_sold, sold.orders, sold.distinct_buyers) == (3, 3, 2)
+
+
+def test_lines_of_many_orders_keep_their_partitions(spark):
+    """Where the orders are too many to be broadcast, their lines still spread over all tasks."""
+    t = tables(spark, orders=[order(i, 1, DAY) for i in range(40)], items=[line(i, i, 1) for i in range(40)])
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        lines = lines_of(t, t.orders)
+        assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert lines.count() == 40
+    finally:
+        spark.conf.set(threshold, before)

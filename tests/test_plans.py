@@ -57,12 +57,12 @@ def test_order_lines_are_shuffled_once(spark, sf001):
     scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "order_item_id" in line]
     assert len(scans) == 1
     above = [line for line in lines[:scans[0]] if "Exchange" in line]
-    assert "REPARTITION_BY_COL" in above[-1] and "hashpartitioning(order_id" in above[-1]
+    assert "REPARTITION_BY_NUM" in above[-1] and "hashpartitioning(order_id" in above[-1]
 
 
 def test_recent_orders_are_chosen_before_lines_are_shuffled(spark, sf001):
     for name in ["r12_recent_90_days", "restock_exposure"]:
         lines = _plan(getattr(jobs, name)(spark, sf001)).splitlines()
         scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "order_item_id" in line)
-        exchange = max(i for i in range(scan) if "Exchange" in lines[i] and "REPARTITION_BY_COL" in lines[i])
+        exchange = max(i for i in range(scan) if "Exchange" in lines[i] and "REPARTITION_BY_NUM" in lines[i])
         assert any("LeftSemi" in line for line in lines[exchange:scan]), name

@@ -66,7 +66,7 @@ def cross_sell_offers(t: RetailTables, category: str = "Electronics", min_togeth
     offered = F.expr("is_active AND stock > 0") & (margin > 0)
     goods = t.products.select("product_id", inside.alias("inside"), margin.alias("margin")).where(inside | offered)
     held = (t.items_raw.select("order_id", "product_id").join(goods, "product_id")
-            .transform(deal_out, "order_id").dropDuplicates(["order_id", "product_id"]))
+            .transform(deal_out, "order_id", rows=t.order_rows).dropDuplicates(["order_id", "product_id"]))
     anchors = held.where("inside").select("order_id", "product_id")
     companions = held.where("NOT inside").select("order_id", F.col("product_id").alias("companion_id"), "margin")
     together = (anchors.join(companions, "order_id").groupBy("product_id", "companion_id", "margin")

@@ -27,7 +27,7 @@ def order_balances(t: RetailTables) -> DataFrame:
     due = F.when(F.col("status").isin(OWED), F.col("total_amount")).otherwise(F.lit(0)).cast("decimal(12,2)")
     orders = t.orders.where(F.col("status").isin(OWED + NOT_OWED)).select(
         "order_id", "customer_id", "status", due.alias("amount_due"))
-    money_moved = drop_repeats(t.payments_raw.where(F.col("payment_status").isin("PAID", "REFUNDED")), "payment_id", "order_id")
+    money_moved = drop_repeats(t.payments_raw.where(F.col("payment_status").isin("PAID", "REFUNDED")), "payment_id", "order_id", t.order_rows)
     signed = F.when(F.col("payment_status") == "PAID", F.col("amount")).otherwise(-F.col("amount"))
     collected = money_moved.groupBy("order_id").agg(F.sum(signed).cast(M.DIFF_MONEY).alias("net_collected"))
     return (orders.join(collected, "order_id", "left")

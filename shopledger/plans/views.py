@@ -136,7 +136,7 @@ def v_product_performance(t: RetailTables, lines: DataFrame) -> DataFrame:
     completed = lines.where(F.col("order_status") == "COMPLETED").select(
         "product_id", "customer_id", "order_id", "quantity", "line_revenue", "line_profit", "discount_pct", "order_date")
     # Each buyer's lines meet first, so that a popular product is spread over many tasks; an order has one buyer.
-    by_buyer = (deal_out(completed, "product_id", "customer_id")
+    by_buyer = (deal_out(completed, "product_id", "customer_id", rows=t.order_rows)
                 .groupBy("product_id", "customer_id")
                 .agg(F.sum("quantity").alias("_units"),
                      F.countDistinct("order_id").alias("_orders"),

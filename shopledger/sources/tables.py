@@ -11,6 +11,7 @@ product's movements into one task.
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,10 @@ from pyspark.sql import functions as F
 from shopledger.sources import schemas as S
 
 
+#: So many order lines and payments can be joined, sorted and summed in one task within a few hundred MB.
+ROWS_PER_TASK = 750_000
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -44,25 +49,30 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, table_path(root, name), name)
 
 
-def deal_out(df: DataFrame, *columns: str) -> DataFrame:
-    """Hash-partition ``df`` by ``columns`` into as many partitions as ``spark.sql.shuffle.partitions`` says.
+def deal_out(df: DataFrame, *columns: str, rows: int) -> DataFrame:
+    """Hash-partition ``df`` by ``columns``, so that tasks stay small however large the tables grow.
 
-    With the number given, Spark does not merge partitions by their compressed
-    size: order lines compress so well that a task would get millions of them.
+    There are at least ``spark.sql.shuffle.partitions`` partitions, and more
+    where ``rows``, the size of the tables that meet, would give each over
+    ``ROWS_PER_TASK``. With the number given, Spark does not merge partitions
+    by their compressed size: order lines compress so well that a task would
+    get millions of them.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(configured, math.ceil(rows / ROWS_PER_TASK)), *columns)
 
 
-def drop_repeats(df: DataFrame, key: str, cluster: str | None = None) -> DataFrame:
+def drop_repeats(df: DataFrame, key: str, cluster: str | None = None, rows: int = 0) -> DataFrame:
     """Keep one row per key value (repeated rows are exact copies).
 
-    With ``cluster`` the rows are first hash-partitioned by that column, which
-    is also the de-duplication's distribution, so a later join or grouping on
-    ``cluster`` needs no second shuffle.
+    With ``cluster`` the rows are first dealt out by that column, as
+    ``deal_out`` does for tables of ``rows`` rows. This is also the
+    de-duplication's distribution, so a later join or grouping on ``cluster``
+    needs no second shuffle.
     """
     if cluster is None:
         return df.dropDuplicates([key])
-    return deal_out(df, cluster).dropDuplicates([cluster, key])
+    return deal_out(df, cluster, rows=rows).dropDuplicates([cluster, key])
 
 
 class RetailTables:
@@ -111,20 +121,29 @@ class RetailTables:
     def stock_movements_raw(self) -> DataFrame:
         return self.load("stock_movements")
 
+    @cached_property
+    def order_rows(self) -> int:
+        """Order lines and payments together, repeats included.
+
+        Parquet files state their row counts, so no column is read. Both tables
+        are dealt out by this one figure and meet without another shuffle.
+        """
+        return self.items_raw.select("order_id").unionAll(self.payments_raw.select("order_id")).count()
+
     @cached_property
     def items(self) -> DataFrame:
         """Order lines with exact repeats removed."""
-        return drop_repeats(self.items_raw, "order_item_id", cluster="order_id")
+        return drop_repeats(self.items_raw, "order_item_id", cluster="order_id", rows=self.order_rows)
 
     @cached_property
     def payments(self) -> DataFrame:
         """Payments with exact repeats removed."""
-        return drop_repeats(self.payments_raw, "payment_id", cluster="order_id")
+        return drop_repeats(self.payments_raw, "payment_id", cluster="order_id", rows=self.order_rows)
 
     @cached_property
     def history(self) -> DataFrame:
         """Status audit log with exact repeats removed."""
-        return drop_repeats(self.history_raw, "history_id", cluster="order_id")
+        return drop_repeats(self.history_raw, "history_id", cluster="order_id", rows=self.history_raw.count())
 
     @cached_property
     def stock_movements(self) -> DataFrame:
@@ -133,37 +152,46 @@ class RetailTables:
 
 
 class FrameTables(RetailTables):
-    """RetailTables over DataFrames already in hand (e.g. cleaned or changed tables)."""
+    """RetailTables over DataFrames already in hand (e.g. cleaned or changed tables).
 
-    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+    Frames cut from the tables ``whole`` take their size from there, which saves counting them.
+    """
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame], whole: RetailTables | None = None):
         super().__init__(spark, "")
         self.frames = frames
+        self.whole = whole
+
+    @cached_property
+    def order_rows(self) -> int:
+        return self.whole.order_rows if self.whole else super().order_rows
 
     def load(self, name: str) -> DataFrame:
         return self.frames[name]
 
 
-def rows_of(df: DataFrame, orders: DataFrame) -> DataFrame:
+def rows_of(df: DataFrame, orders: DataFrame, rows: int) -> DataFrame:
     """The rows of ``df`` that belong to ``orders``.
 
     The order ids are dealt out, so that tasks stay small where both tables are
     shuffled for the join. Few orders are broadcast, and no row of ``df`` moves.
     """
-    return df.join(deal_out(orders.select("order_id"), "order_id"), "order_id", "left_semi")
+    return df.join(deal_out(orders.select("order_id"), "order_id", rows=rows), "order_id", "left_semi")
 
 
 def lines_of(t: RetailTables, orders: DataFrame) -> DataFrame:
     """The distinct lines of ``orders``: other orders' lines leave before repeats are removed."""
-    return drop_repeats(rows_of(t.items_raw, orders), "order_item_id", "order_id")
+    return drop_repeats(rows_of(t.items_raw, orders, t.order_rows), "order_item_id", "order_id", t.order_rows)
 
 
 def payments_of(t: RetailTables, orders: DataFrame) -> DataFrame:
     """The distinct payments of ``orders``."""
-    return drop_repeats(rows_of(t.payments_raw, orders), "payment_id", "order_id")
+    return drop_repeats(rows_of(t.payments_raw, orders, t.order_rows), "payment_id", "order_id", t.order_rows)
 
 
 def tables_of(t: RetailTables, orders: DataFrame) -> FrameTables:
     """The tables cut down to ``orders``: only their lines and payments are shuffled and freed of repeats."""
     return FrameTables(t.spark, {
         "products": t.products, "customers": t.customers, "order_headers": orders,
-        "order_items": rows_of(t.items_raw, orders), "payments": rows_of(t.payments_raw, orders)})
+        "order_items": rows_of(t.items_raw, orders, t.order_rows),
+        "payments": rows_of(t.payments_raw, orders, t.order_rows)}, whole=t)

@@ -9,6 +9,7 @@ from fixtures import customer, line, order, payment, product, tables
 from shopledger.operators import growth, quality, ranking
 from shopledger.plans import reports
 from shopledger.plans.views import Views
+from shopledger.sources import tables as source_tables
 from shopledger.sources.tables import lines_of
 
 DAY = dt.date(2026, 1, 31)
@@ -121,3 +122,13 @@ def test_lines_of_many_orders_keep_their_partitions(spark):
         assert lines.count() == 40
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_partitions_grow_with_the_tables(spark, monkeypatch):
+    """A task gets a bounded number of order lines even where few shuffle partitions are configured."""
+    monkeypatch.setattr(source_tables, "ROWS_PER_TASK", 5)
+    t = tables(spark, orders=[order(i, 1, DAY) for i in range(40)], items=[line(i, i, 1) for i in range(40)],
+               payments=[payment(i, i, DAY) for i in range(20)])
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < 12
+    assert t.items.rdd.getNumPartitions() == t.payments.rdd.getNumPartitions() == 12
+    assert (t.items.count(), t.payments.count()) == (40, 20)

@@ -10,7 +10,7 @@ rows, never a giant task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions import money as M
@@ -144,7 +144,6 @@ def geography_revenue(t: RetailTables, min_orders: int = 10) -> DataFrame:
 
 def channel_mix(t: RetailTables) -> DataFrame:
     """Completed orders and revenue per channel with each channel's revenue share."""
-    from pyspark.sql import Window
     c = (completed_orders(t).groupBy("channel")
          .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
               F.sum("total_amount").cast(M.SUM_MONEY).alias("revenue")))
@@ -155,7 +154,6 @@ def channel_mix(t: RetailTables) -> DataFrame:
 
 def status_breakdown(t: RetailTables) -> DataFrame:
     """All orders per stored status: count, share, value and average value."""
-    from pyspark.sql import Window
     s = (t.orders.groupBy("status")
          .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
               F.sum("total_amount").cast(M.SUM_MONEY).alias("order_value")))
@@ -219,12 +217,20 @@ def revenue_rollup(spark: SparkSession, t: RetailTables) -> DataFrame:
 
     The grand total row exists even when there is no completed line.
     """
-    lines = completed_lines(t, ("category",)).select(
-        F.year("order_date").cast("string").alias("year"), "category", "order_id", M.net_amount().alias("_net"))
-    rolled = (lines.rollup("year", "category")
-              .agg(F.countDistinct("order_id").cast("bigint").alias("orders"),
-                   F.sum("_net").alias("_rev"),
-                   F.grouping_id().alias("_gid")))
+    # An order's lines meet first and mark it once per year and once overall, so that counting orders needs no set of ids.
+    per_order = (completed_lines(t, ("category",))
+                 .groupBy("order_id", F.year("order_date").cast("string").alias("year"), "category")
+                 .agg(F.sum(M.net_amount()).alias("_net")))
+    of_order = Window.partitionBy("order_id").orderBy("year", "category")
+    of_year = Window.partitionBy("order_id", "year").orderBy("category")
+    marked = per_order.select("year", "category", "_net", (F.row_number().over(of_order) == 1).alias("_first"),
+                              (F.row_number().over(of_year) == 1).alias("_first_of_year"))
+    rolled = (marked.rollup("year", "category")
+              .agg(F.count(F.lit(1)).alias("_all"), F.count_if("_first_of_year").alias("_of_year"),
+                   F.count_if("_first").alias("_overall"), F.sum("_net").alias("_rev"),
+                   F.grouping_id().alias("_gid"))
+              .withColumn("orders", F.when(F.col("_gid") == 3, F.col("_overall")).when(F.col("_gid") == 1, F.col("_of_year"))
+                          .otherwise(F.col("_all"))))
     labelled = rolled.select(
         F.when(F.col("_gid") == 3, F.lit("ALL YEARS")).otherwise(F.col("year")).alias("year"),
         F.when(F.col("_gid") >= 1, F.lit("ALL CATEGORIES")).otherwise(F.col("category")).alias("category"),

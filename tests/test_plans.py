@@ -66,3 +66,9 @@ def test_recent_orders_are_chosen_before_lines_are_shuffled(spark, sf001):
         scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "order_item_id" in line)
         exchange = max(i for i in range(scan) if "Exchange" in lines[i] and "REPARTITION_BY_NUM" in lines[i])
         assert any("LeftSemi" in line for line in lines[exchange:scan]), name
+
+
+def test_rollup_counts_orders_where_their_lines_are(spark, sf001):
+    # The lines of an order are together already, so no set of order ids is shuffled again.
+    exchanges = [line for line in _plan(jobs.revenue_rollup(spark, sf001)).splitlines() if "ENSURE_REQUIREMENTS" in line]
+    assert exchanges and not any("order_id" in line for line in exchanges)

@@ -17,7 +17,7 @@ from shopledger.functions import money as M
 from shopledger.functions.dates import days_between, month_start
 from shopledger.functions.ordering import top_n
 from shopledger.functions.sqltext import ITEMS, NET, PAYS, money_mean, pct, ratio, rnd
-from shopledger.sources.tables import RetailTables, lines_of
+from shopledger.sources.tables import RetailTables, by_order, lines_of, with_products
 
 COMPLETED = "COMPLETED"
 
@@ -29,8 +29,7 @@ def completed_orders(t: RetailTables) -> DataFrame:
 def completed_lines(t: RetailTables, product_cols=("product_name", "category", "cost_price")) -> DataFrame:
     """Distinct lines of completed orders whose product exists, with order date and product columns."""
     orders = completed_orders(t).select("order_id", "order_date", "customer_id")
-    products = t.products.select("product_id", *product_cols)
-    return t.items.join(orders, "order_id", "inner").join(products, "product_id", "inner")
+    return with_products(t, t.items.join(orders, "order_id", "inner"), *product_cols)
 
 
 def headline_kpis(t: RetailTables) -> DataFrame:
@@ -65,10 +64,13 @@ def revenue_by_month(t: RetailTables) -> DataFrame:
 def category_performance(t: RetailTables) -> DataFrame:
     """Completed lines per category: orders, units, revenue, cost, profit and margin."""
     net, cost = M.net_amount(), M.cost_amount()
-    c = (completed_lines(t).groupBy("category")
-         .agg(F.countDistinct("order_id").cast("bigint").alias("orders"),
-              F.sum("quantity").cast("bigint").alias("units_sold"),
-              F.sum(net).alias("_rev"), F.sum(cost).alias("_cost")))
+    # An order's lines meet first, so that counting orders needs no set of ids.
+    per_order = (by_order(t, completed_lines(t, ("category", "cost_price"))).groupBy("category", "order_id")
+                 .agg(F.sum("quantity").alias("_units"), F.sum(net).alias("_rev"), F.sum(cost).alias("_cost")))
+    c = (per_order.groupBy("category")
+         .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
+              F.sum("_units").cast("bigint").alias("units_sold"),
+              F.sum("_rev").alias("_rev"), F.sum("_cost").alias("_cost")))
     profit = F.col("_rev") - F.col("_cost")
     return c.select("category", "orders", "units_sold",
                     M.round_money("_rev").alias("revenue"),
@@ -218,7 +220,7 @@ def revenue_rollup(spark: SparkSession, t: RetailTables) -> DataFrame:
     The grand total row exists even when there is no completed line.
     """
     # An order's lines meet first and mark it once per year and once overall, so that counting orders needs no set of ids.
-    per_order = (completed_lines(t, ("category",))
+    per_order = (by_order(t, completed_lines(t, ("category",)))
                  .groupBy("order_id", F.year("order_date").cast("string").alias("year"), "category")
                  .agg(F.sum(M.net_amount()).alias("_net")))
     of_order = Window.partitionBy("order_id").orderBy("year", "category")

@@ -22,6 +22,8 @@ from shopledger.sources import schemas as S
 
 #: So many order lines and payments can be joined, sorted and summed in one task within a few hundred MB.
 ROWS_PER_TASK = 750_000
+#: A catalogue or customer list of up to so many rows, a few MB, is sent whole to the tasks that look up its rows.
+SMALL_TABLE = 50_000
 
 
 def table_path(root: str, name: str) -> str:
@@ -130,6 +132,14 @@ class RetailTables:
         """
         return self.items_raw.select("order_id").unionAll(self.payments_raw.select("order_id")).count()
 
+    @cached_property
+    def few_products(self) -> bool:
+        return self.products.count() <= SMALL_TABLE
+
+    @cached_property
+    def few_customers(self) -> bool:
+        return self.customers.count() <= SMALL_TABLE
+
     @cached_property
     def items(self) -> DataFrame:
         """Order lines with exact repeats removed."""
@@ -166,10 +176,38 @@ class FrameTables(RetailTables):
     def order_rows(self) -> int:
         return self.whole.order_rows if self.whole else super().order_rows
 
+    @cached_property
+    def few_products(self) -> bool:
+        return self.whole.few_products if self.whole else super().few_products
+
+    @cached_property
+    def few_customers(self) -> bool:
+        return self.whole.few_customers if self.whole else super().few_customers
+
     def load(self, name: str) -> DataFrame:
         return self.frames[name]
 
 
+def look_up(df: DataFrame, table: DataFrame, key: str, few: bool, how: str = "inner") -> DataFrame:
+    """Join ``df`` with the much smaller ``table`` without sorting or collecting the rows of ``df``.
+
+    With ``few`` rows the table is sent to every task, and no row of ``df``
+    moves. Otherwise both are shuffled and each task hashes its share of the
+    table, while the rows of ``df`` pass by; Spark can split those of a popular key.
+    """
+    return df.join(table.hint("broadcast" if few else "shuffle_hash"), key, how)
+
+
+def with_products(t: RetailTables, lines: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Order lines with columns of their products."""
+    return look_up(lines, t.products.select("product_id", *columns), "product_id", t.few_products, how)
+
+
+def by_order(t: RetailTables, lines: DataFrame) -> DataFrame:
+    """Lines from ``with_products``, dealt out by order again if the look-up has moved them."""
+    return lines if t.few_products else deal_out(lines, "order_id", rows=t.order_rows)
+
+
 def rows_of(df: DataFrame, orders: DataFrame, rows: int) -> DataFrame:
     """The rows of ``df`` that belong to ``orders``.
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from shopledger import jobs
 from shopledger.operators import lookups
+from shopledger.sources import tables as source_tables
 from shopledger.sources.tables import RetailTables
 
 
@@ -72,3 +75,13 @@ def test_rollup_counts_orders_where_their_lines_are(spark, sf001):
     # The lines of an order are together already, so no set of order ids is shuffled again.
     exchanges = [line for line in _plan(jobs.revenue_rollup(spark, sf001)).splitlines() if "ENSURE_REQUIREMENTS" in line]
     assert exchanges and not any("order_id" in line for line in exchanges)
+
+
+@pytest.mark.parametrize("name", ["category_performance"])
+def test_lines_are_not_sorted_for_a_large_catalogue(spark, sf0001, monkeypatch, name):
+    """Where products and customers are too many to be sent whole, tasks hash them and let the lines pass by."""
+    expected = getattr(jobs, name)(spark, sf0001).collect()
+    monkeypatch.setattr(source_tables, "SMALL_TABLE", 0)
+    found = getattr(jobs, name)(spark, sf0001)
+    assert "ShuffledHashJoin [product_id" in _plan(found)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected))

@@ -86,13 +86,16 @@ def category_revenue(t: RetailTables) -> DataFrame:
 
 
 def product_name_sales(t: RetailTables) -> DataFrame:
-    """Completed lines grouped by (product_name, category): units, orders, unrounded revenue."""
-    return (completed_lines(t).groupBy("product_name", "category")
-            .agg(F.sum("quantity").cast("bigint").alias("units_sold"),
-                 F.countDistinct("order_id").cast("bigint").alias("orders"),
-                 F.sum(M.net_amount()).alias("_rev"),
-                 F.sum("discount_pct").alias("_disc"),
-                 F.count(F.lit(1)).alias("_lines")))
+    """Completed lines grouped by (product_name, category): units, orders, unrounded revenue and discounts."""
+    # An order's lines meet first, so that counting orders needs no set of ids.
+    per_order = (by_order(t, completed_lines(t, ("product_name", "category")))
+                 .groupBy("product_name", "category", "order_id")
+                 .agg(F.sum("quantity").alias("_units"), F.sum(M.net_amount()).alias("_rev"),
+                      F.sum("discount_pct").alias("_disc"), F.count(F.lit(1)).alias("_lines")))
+    return (per_order.groupBy("product_name", "category")
+            .agg(F.sum("_units").cast("bigint").alias("units_sold"),
+                 F.count(F.lit(1)).cast("bigint").alias("orders"),
+                 *[F.sum(c).alias(c) for c in ("_rev", "_disc", "_lines")]))
 
 
 def top_products(t: RetailTables, n: int = 10) -> DataFrame:

@@ -21,7 +21,7 @@ from shopledger.functions import money as M
 from shopledger.functions.dates import date_lit, days_between, month_start
 from shopledger.functions.sqltext import ITEMS, NET, PAYS, money_mean, month, pct, rnd
 from shopledger.sources.schemas import DEFAULT_AS_OF
-from shopledger.sources.tables import RetailTables, deal_out
+from shopledger.sources.tables import RetailTables, deal_out, with_products
 
 VIEW_NAMES = ["v_order_lines", "v_order_summary", "v_monthly_revenue",
               "v_product_performance", "v_customer_value", "v_payment_reconciliation"]
@@ -38,8 +38,7 @@ def v_order_lines(t: RetailTables) -> DataFrame:
     orders = orders_with_customer(t).select(
         "order_id", "order_date", month_start("order_date").alias("order_month"),
         F.col("status").alias("order_status"), "channel", "customer_id", "customer_name", "city", "state")
-    products = t.products.select("product_id", "product_name", "category", "cost_price")
-    lines = t.items.join(orders, "order_id", "inner").join(products, "product_id", "inner")
+    lines = with_products(t, t.items.join(orders, "order_id", "inner"), "product_name", "category", "cost_price")
     net = M.net_amount()
     cost = M.cost_amount()
     return lines.select(

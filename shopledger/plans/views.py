@@ -21,7 +21,7 @@ from shopledger.functions import money as M
 from shopledger.functions.dates import date_lit, days_between, month_start
 from shopledger.functions.sqltext import ITEMS, NET, PAYS, money_mean, month, pct, rnd
 from shopledger.sources.schemas import DEFAULT_AS_OF
-from shopledger.sources.tables import RetailTables, deal_out, with_products
+from shopledger.sources.tables import RetailTables, deal_out, look_up, with_products
 
 VIEW_NAMES = ["v_order_lines", "v_order_summary", "v_monthly_revenue",
               "v_product_performance", "v_customer_value", "v_payment_reconciliation"]
@@ -30,7 +30,7 @@ VIEW_NAMES = ["v_order_lines", "v_order_summary", "v_monthly_revenue",
 def orders_with_customer(t: RetailTables) -> DataFrame:
     """Order headers whose customer exists, with the customer's name and place."""
     customers = t.customers.select("customer_id", F.col("name").alias("customer_name"), "city", "state")
-    return t.orders.join(customers, "customer_id", "inner")
+    return look_up(t.orders, customers, "customer_id", t.few_customers)
 
 
 def v_order_lines(t: RetailTables) -> DataFrame:

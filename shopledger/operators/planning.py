@@ -11,7 +11,7 @@ from shopledger.functions import money as M
 from shopledger.functions.dates import as_date, date_lit, days_between
 from shopledger.functions.sqltext import ITEMS, NET
 from shopledger.sources.schemas import DEFAULT_AS_OF
-from shopledger.sources.tables import RetailTables, lines_of
+from shopledger.sources.tables import RetailTables, by_order, lines_of, with_products
 
 
 def replenishment_plan(t: RetailTables, as_of=DEFAULT_AS_OF, smoothing: float = 0.25, short_weeks: int = 4, order_weeks: int = 12) -> DataFrame:
@@ -70,7 +70,7 @@ def revenue_bridge(t: RetailTables, start=dt.date(2026, 1, 1), end=dt.date(2026,
     periods = [(start.replace(year=start.year - 1), end.replace(year=end.year - 1)), (start, end)]
     within = [F.col("order_date").between(F.lit(a), F.lit(b)) for a, b in periods]
     orders = t.orders.where((F.col("status") == "COMPLETED") & (within[0] | within[1])).select("order_id", F.when(within[1], 1).otherwise(0).alias("period"))
-    lines = lines_of(t, orders).where("quantity > 0").join(orders, "order_id").join(t.products.select("product_id", "category"), "product_id", "left")
+    lines = by_order(t, with_products(t, lines_of(t, orders).where("quantity > 0").join(orders, "order_id"), "category", how="left"))
     lines = lines.select("category", "product_id", "period", "order_id", "quantity", M.net_amount().alias("amount"))
 
     def by_period(name: str, value: Column) -> list[Column]:

@@ -205,7 +205,7 @@ def discount_band(c="discount_pct"):
 
 def discount_bands(t: RetailTables) -> DataFrame:
     """Completed lines per discount band: lines, units, revenue, discount given and margin."""
-    g = (completed_lines(t).groupBy(discount_band().alias("discount_band"))
+    g = (completed_lines(t, ("cost_price",)).groupBy(discount_band().alias("discount_band"))
          .agg(F.count(F.lit(1)).cast("bigint").alias("order_lines"),
               F.sum("quantity").cast("bigint").alias("units_sold"),
               F.sum(M.net_amount()).alias("_rev"),

@@ -85,6 +85,17 @@ def category_revenue(t: RetailTables) -> DataFrame:
             .agg(F.sum(M.net_amount()).cast("decimal(38,6)").alias("revenue")))
 
 
+def product_revenue(t: RetailTables, *columns: str) -> DataFrame:
+    """Completed lines grouped by product ``columns``: units and unrounded revenue.
+
+    Lines are summed by product before they meet the catalogue, so that only sums are shuffled.
+    """
+    sold = (t.items.join(completed_orders(t).select("order_id"), "order_id").groupBy("product_id")
+            .agg(F.sum("quantity").alias("_units"), F.sum(M.net_amount()).alias("_net")))
+    return (sold.join(t.products.select("product_id", *columns), "product_id").groupBy(*columns)
+            .agg(F.sum("_units").cast("bigint").alias("units_sold"), F.sum("_net").alias("_rev")))
+
+
 def product_name_sales(t: RetailTables) -> DataFrame:
     """Completed lines grouped by (product_name, category): units, orders, unrounded revenue and discounts."""
     # An order's lines meet first, so that counting orders needs no set of ids.
@@ -109,8 +120,7 @@ def top_products(t: RetailTables, n: int = 10) -> DataFrame:
 
 def slow_movers(t: RetailTables, max_units: int = 30) -> DataFrame:
     """Products (by name, category and stock) with completed sales below ``max_units``."""
-    g = (completed_lines(t, ("product_name", "category", "stock")).groupBy("product_name", "category", "stock")
-         .agg(F.sum("quantity").cast("bigint").alias("units_sold"), F.sum(M.net_amount()).alias("_rev")))
+    g = product_revenue(t, "product_name", "category", "stock")
     return g.where(F.col("units_sold") < max_units).select(
         "product_name", "category", "stock", "units_sold", M.round_money("_rev").alias("revenue"))
 

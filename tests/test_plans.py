@@ -85,3 +85,10 @@ def test_lines_are_not_sorted_for_a_large_catalogue(spark, sf0001, monkeypatch,
     found = getattr(jobs, name)(spark, sf0001)
     assert "ShuffledHashJoin [product_id" in _plan(found)
     assert sorted(map(str, found.collect())) == sorted(map(str, expected))
+
+
+@pytest.mark.parametrize("name", ["slow_movers"])
+def test_lines_are_summed_before_they_meet_the_catalogue(spark, sf0001, name):
+    lines = _plan(getattr(jobs, name)(spark, sf0001)).splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join [product_id" in line)
+    assert any("HashAggregate(keys=[product_id" in line for line in lines[join:])

@@ -14,7 +14,7 @@ from shopledger.functions import money as M
 from shopledger.functions.dates import date_lit, days_between
 from shopledger.functions.ordering import freeze, global_row_number, global_running_sum, tile, top_n
 from shopledger.functions.sqltext import ITEMS, NET, money_mean, pct, ratio, rnd
-from shopledger.operators.sales import completed_orders, product_name_sales
+from shopledger.operators.sales import completed_orders, product_name_sales, product_revenue
 from shopledger.sources.schemas import DEFAULT_AS_OF
 from shopledger.sources.tables import RetailTables
 
@@ -84,7 +84,7 @@ def pareto(t: RetailTables, cutoff=80) -> DataFrame:
     revenue values, joined back to the ranked groups.
     """
     from decimal import Decimal
-    g = freeze(product_name_sales(t).select("product_name", "category", "_rev"))
+    g = freeze(product_revenue(t, "product_name", "category").select("product_name", "category", "_rev"))
     stats = g.agg(F.sum("_rev").alias("total"), F.count(F.lit(1)).alias("groups")).first()
     if not stats["groups"]:
         return t.spark.createDataFrame([], "rank int, product_name string, category string, revenue decimal(22,2), "

@@ -14,7 +14,7 @@ from shopledger.functions import money as M
 from shopledger.functions.dates import date_lit, days_between
 from shopledger.functions.ordering import freeze, global_row_number, global_running_sum, tile, top_n
 from shopledger.functions.sqltext import ITEMS, NET, money_mean, pct, ratio, rnd
-from shopledger.operators.sales import completed_orders, product_name_sales, product_revenue
+from shopledger.operators.sales import completed_orders, product_revenue
 from shopledger.sources.schemas import DEFAULT_AS_OF
 from shopledger.sources.tables import RetailTables
 
@@ -66,7 +66,7 @@ def top_products_per_category(t: RetailTables, k: int = 3) -> DataFrame:
     The rank window holds only the row number, so Spark trims each category
     to k rows before the shuffle; category totals are a separate aggregate.
     """
-    g = product_name_sales(t).select("category", "product_name", F.col("units_sold").alias("units"), "_rev")
+    g = product_revenue(t, "product_name", "category").select("category", "product_name", F.col("units_sold").alias("units"), "_rev")
     w = Window.partitionBy("category").orderBy(F.col("_rev").desc(), F.col("product_name").asc())
     ranked = g.withColumn("rank_in_category", F.row_number().over(w).cast("int")).where(
         F.col("rank_in_category") <= k)

@@ -87,7 +87,7 @@ def test_lines_are_not_sorted_for_a_large_catalogue(spark, sf0001, monkeypatch,
     assert sorted(map(str, found.collect())) == sorted(map(str, expected))
 
 
-@pytest.mark.parametrize("name", ["slow_movers"])
+@pytest.mark.parametrize("name", ["slow_movers", "top_products_per_category"])
 def test_lines_are_summed_before_they_meet_the_catalogue(spark, sf0001, name):
     lines = _plan(getattr(jobs, name)(spark, sf0001)).splitlines()
     join = next(i for i, line in enumerate(lines) if "Join [product_id" in line)

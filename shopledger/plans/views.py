@@ -21,7 +21,7 @@ from shopledger.functions import money as M
 from shopledger.functions.dates import date_lit, days_between, month_start
 from shopledger.functions.sqltext import ITEMS, NET, PAYS, money_mean, month, pct, rnd
 from shopledger.sources.schemas import DEFAULT_AS_OF
-from shopledger.sources.tables import RetailTables, deal_out, look_up, with_products
+from shopledger.sources.tables import RetailTables, by_order, deal_out, look_up, with_products
 
 VIEW_NAMES = ["v_order_lines", "v_order_summary", "v_monthly_revenue",
               "v_product_performance", "v_customer_value", "v_payment_reconciliation"]
@@ -54,8 +54,7 @@ def v_order_lines(t: RetailTables) -> DataFrame:
 
 def order_line_totals(t: RetailTables) -> DataFrame:
     """Per order: line count, units and cost of its distinct lines whose product exists."""
-    products = t.products.select("product_id", "cost_price")
-    return (t.items.join(products, "product_id", "inner")
+    return (by_order(t, with_products(t, t.items, "cost_price"))
             .groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("line_count"),
                  F.sum("quantity").alias("units"),

@@ -113,12 +113,18 @@ def monthly_growth_columns(df: DataFrame, month: str, revenue: str, running: str
             .withColumn(growth, M.pct(F.col(revenue) - prev, prev, 1)))
 
 
-def v_monthly_revenue(summary: DataFrame) -> DataFrame:
+def v_monthly_revenue(t: RetailTables, summary: DataFrame) -> DataFrame:
     """Completed orders per order month with running revenue and month-over-month growth."""
-    monthly = (summary.where(F.col("status") == "COMPLETED")
-               .groupBy("order_month")
-               .agg(F.count(F.lit(1)).alias("orders"),
-                    F.countDistinct("customer_id").alias("customers"),
+    completed = summary.where(F.col("status") == "COMPLETED").select(
+        "order_month", "customer_id", "units", "total_amount", "gross_profit")
+    # A buyer's orders of a month meet first, so that counting buyers needs no set of ids.
+    per_buyer = (deal_out(completed, "order_month", "customer_id", rows=t.order_rows)
+                 .groupBy("order_month", "customer_id")
+                 .agg(F.count(F.lit(1)).alias("_orders"),
+                      *[F.sum(c).alias(c) for c in ("units", "total_amount", "gross_profit")]))
+    monthly = (per_buyer.groupBy("order_month")
+               .agg(F.sum("_orders").alias("orders"),
+                    F.count("customer_id").alias("customers"),
                     F.sum("units").cast("bigint").alias("units"),
                     F.sum("total_amount").cast(M.SUM_MONEY).alias("revenue"),
                     F.sum("gross_profit").cast(M.DIFF_MONEY).alias("gross_profit")))
@@ -228,7 +234,7 @@ class Views:
 
     @property
     def monthly_revenue(self) -> DataFrame:
-        return self._get("v_monthly_revenue", lambda: v_monthly_revenue(self.order_summary))
+        return self._get("v_monthly_revenue", lambda: v_monthly_revenue(self.t, self.order_summary))
 
     @property
     def product_performance(self) -> DataFrame:

@@ -159,7 +159,7 @@ def r10_payment_reconciliation(v: Views) -> DataFrame:
 def r11_loss_analysis(v: Views) -> DataFrame:
     # An order has one status, so after summing lines per (category, order) the
     # distinct order counts are plain conditional counts (no expand of the rows).
-    per_order = (v.order_lines.groupBy("category", "order_id", "order_status")
+    per_order = (v.lines_by_order.groupBy("category", "order_id", "order_status")
                  .agg(F.sum("line_revenue").alias("_rev")))
     st = F.col("order_status")
     cancelled, returned = st == "CANCELLED", st == "RETURNED"

@@ -218,6 +218,7 @@ class Views:
         self.t = t
         self.as_of = as_of
         self._cache: dict[str, DataFrame] = {}
+        self._stored: set[str] = set()
 
     def _get(self, name, build):
         if name not in self._cache:
@@ -228,6 +229,13 @@ class Views:
     def order_lines(self) -> DataFrame:
         return self._get("v_order_lines", lambda: v_order_lines(self.t))
 
+    @property
+    def lines_by_order(self) -> DataFrame:
+        """``order_lines`` with the lines of an order in one task."""
+        if "v_order_lines" in self._stored:
+            return deal_out(self.order_lines, "order_id", rows=self.t.order_rows)
+        return by_order(self.t, self.order_lines)
+
     @property
     def order_summary(self) -> DataFrame:
         return self._get("v_order_summary", lambda: v_order_summary(self.t))
@@ -253,6 +261,7 @@ class Views:
         """Write a view to ``path``; it and whatever builds on it are read from there from now on."""
         self.by_name(name).write.mode("overwrite").parquet(path)
         self._cache[name] = self.t.spark.read.parquet(path)
+        self._stored.add(name)
 
     def by_name(self, name: str) -> DataFrame:
         return getattr(self, name[2:])

@@ -77,7 +77,9 @@ def test_rollup_counts_orders_where_their_lines_are(spark, sf001):
     assert exchanges and not any("order_id" in line for line in exchanges)
 
 
-@pytest.mark.parametrize("name", ["category_performance", "top_products", "r04_top_products", "revenue_bridge", "discount_bands", "r02_monthly_trend", "v_monthly_revenue"])
+@pytest.mark.parametrize("name", [
+    "category_performance", "top_products", "r04_top_products", "r11_loss_analysis", "revenue_bridge", "discount_bands",
+    "r02_monthly_trend", "v_monthly_revenue"])
 def test_lines_are_not_sorted_for_a_large_catalogue(spark, sf0001, monkeypatch, name):
     """Where products and customers are too many to be sent whole, tasks hash them and let the lines pass by."""
     expected = getattr(jobs, name)(spark, sf0001).collect()
